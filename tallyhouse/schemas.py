@@ -7,6 +7,8 @@ zone, and money is ``decimal(18,2)``.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(18, 2)
@@ -21,8 +23,26 @@ MONEY_COLUMNS = [
 ]
 
 
+_SIMPLE_TYPES = {
+    "string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(),
+    "date": T.DateType(), "timestamp_ntz": T.TimestampNTZType(), "double": T.DoubleType(),
+}
+
+
+def _type(name: str) -> T.DataType:
+    if name.startswith("decimal("):
+        precision, scale = name[len("decimal("):-1].split(",")
+        return T.DecimalType(int(precision), int(scale))
+    return _SIMPLE_TYPES[name]
+
+
 def _struct(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    """A schema from ``"name type, name type"`` (no session needed)."""
+    fields = []
+    for part in re.split(r",\s*(?![^()]*\))", spec):
+        name, type_name = part.strip().split(" ", 1)
+        fields.append(T.StructField(name.strip("`"), _type(type_name.strip())))
+    return T.StructType(fields)
 
 
 STORES = _struct(
