@@ -54,3 +54,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
     return base
+
+
+def new_run_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder below :func:`shared_dir` for one run's output tables."""
+    import uuid
+
+    return f"{shared_dir(spark)}/tallyhouse-runs/{name}-{uuid.uuid4().hex[:12]}"
