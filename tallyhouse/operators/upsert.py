@@ -2,7 +2,9 @@
 
 A keyed table is a folder of Hive-style partitions (``date=2024-06-14/``)
 whose rows are unique on a key that determines the partition (the sales id
-contains the business date; the score key contains year and month). An
+contains the business date; the score key contains year and month). A
+small table may have no partition columns; its rows then live in ``data/``
+and every load rewrites that one folder. An
 upsert inserts new keys, overwrites the rows (or named columns) of existing
 keys and keeps every other row; nothing is deleted.
 
@@ -48,6 +50,8 @@ from pyspark.sql import types as T
 from tallyhouse.operators.keys import assert_unique
 
 LOADS = "_loads"
+# Folder holding the rows of a table without partition columns.
+UNPARTITIONED = "data"
 
 
 class PendingLoadError(RuntimeError):
@@ -55,27 +59,34 @@ class PendingLoadError(RuntimeError):
 
 
 def merge_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str],
-               update_cols: Sequence[str] | None = None) -> DataFrame:
+               update_cols: Sequence[str] | None = None,
+               null_safe: bool = False) -> DataFrame:
     """Rows of ``target`` after upserting ``batch`` on ``keys`` (no I/O).
 
     Without ``update_cols`` a batch row replaces the whole target row, NULLs
     included. With ``update_cols`` only those columns are set on matched
     keys and the other target columns are kept; a new key is inserted with
-    all its batch values.
+    all its batch values. With ``null_safe`` a NULL key part matches NULL.
     """
     keys = list(keys)
     columns = target.columns
-    if update_cols is None or set(update_cols) | set(keys) >= set(columns):
-        kept = target.join(batch.select(*keys), keys, "left_anti")
-        return kept.unionByName(batch.select(*columns))
     others = [c for c in columns if c not in keys]
-    updates = batch.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in others],
+    renamed = batch.select(*[F.col(k).alias(f"_key_{k}") for k in keys],
+                           *[F.col(c).alias(f"_new_{c}") for c in others],
                            F.lit(True).alias("_in_batch"))
-    joined = target.withColumn("_in_target", F.lit(True)).join(updates, keys, "full")
+    match = None
+    for k in keys:
+        cond = (F.col(k).eqNullSafe(F.col(f"_key_{k}")) if null_safe
+                else F.col(k) == F.col(f"_key_{k}"))
+        match = cond if match is None else match & cond
+    if update_cols is None or set(update_cols) >= set(others):
+        kept = target.join(renamed, match, "left_anti")
+        return kept.unionByName(batch.select(*columns))
+    joined = target.withColumn("_in_target", F.lit(True)).join(renamed, match, "full")
 
     def value(c: str):
         if c in keys:
-            return F.col(c)
+            return F.when(F.col("_in_target"), F.col(c)).otherwise(F.col(f"_key_{c}"))
         if c in update_cols:
             return F.when(F.col("_in_batch"), F.col(f"_new_{c}")).otherwise(F.col(c))
         return F.when(F.col("_in_target"), F.col(c)).otherwise(F.col(f"_new_{c}"))
@@ -140,8 +151,8 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
                  keys: Sequence[str], partition_by: Sequence[str],
                  update_cols: Sequence[str] | None = None, null_keys: str = "reject"):
-        if null_keys not in ("reject", "distinct"):
-            raise ValueError("null_keys must be 'reject' or 'distinct'")
+        if null_keys not in ("reject", "distinct", "equal"):
+            raise ValueError("null_keys must be 'reject', 'distinct' or 'equal'")
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
@@ -154,6 +165,10 @@ class KeyedTable:
     # reading
 
     def _scan(self) -> DataFrame:
+        if not self.partition_by:
+            if not self._files.exists(f"{self.path}/{UNPARTITIONED}"):
+                return self.spark.createDataFrame([], self.schema)
+            return self.spark.read.schema(self.schema).parquet(f"{self.path}/{UNPARTITIONED}")
         if not self._files.leaf_dirs(self.path, len(self.partition_by)):
             return self.spark.createDataFrame([], self.schema)
         df = self.spark.read.schema(self.schema).option("basePath", self.path) \
@@ -180,12 +195,15 @@ class KeyedTable:
         """Write rows partitioned; a range repartition on (partition, key)
         spreads a hot partition over several tasks and keeps few files each."""
         spread = df.repartitionByRange(*[F.col(c) for c in self.partition_by + self.keys])
+        if not self.partition_by:
+            spread.write.mode("overwrite").parquet(f"{path}/{UNPARTITIONED}")
+            return
         spread.write.mode("overwrite").partitionBy(*self.partition_by).parquet(path)
 
     def create(self, rows: DataFrame) -> None:
         """Create (or replace) the table with ``rows``; keys must be unique."""
         assert_unique(rows, self.keys, f"initial rows of {self.path}",
-                      allow_null_keys=self.null_keys == "distinct")
+                      allow_null_keys=self.null_keys != "reject")
         self._write_partitioned(rows.select(*self.schema.fieldNames()), self.path)
 
     def upsert(self, batch: DataFrame, load_id: str | None = None,
@@ -225,22 +243,31 @@ class KeyedTable:
             self._files.write_text(f"{load}/BATCH", "")
         staged_batch = self.spark.read.schema(self.schema).parquet(batch_path)
         assert_unique(staged_batch, self.keys, f"batch for {self.path}",
-                      allow_null_keys=self.null_keys == "distinct")
+                      allow_null_keys=self.null_keys != "reject")
         # The touched partitions are a short list of partition values (one
         # per day or month), so they can be inlined as a pruning filter.
-        touched = [tuple(r) for r in staged_batch.select(*self.partition_by)
-                   .distinct().collect()]
+        if self.partition_by:
+            touched = [tuple(r) for r in staged_batch.select(*self.partition_by)
+                       .distinct().collect()]
+        else:
+            touched = [] if staged_batch.isEmpty() else [()]
         target = self._scan()
-        if touched:
+        if not touched:
+            target = target.limit(0)
+        if touched and self.partition_by:
             target = target.where(_partition_in(self.partition_by, touched))
-        merged = merge_rows(target, staged_batch, self.keys, self.update_cols)
+        merged = merge_rows(target, staged_batch, self.keys, self.update_cols,
+                            null_safe=self.null_keys == "equal")
         self._write_partitioned(merged, f"{load}/merged")
         self._files.write_text(f"{load}/STAGED", json.dumps({"partitions": len(touched)}))
 
     def _staged_partitions(self, load: str) -> list[str]:
         merged = f"{load}/merged"
         published = set(self._files.children(f"{load}/published"))
-        staged = set(self._files.leaf_dirs(merged, len(self.partition_by)))
+        if self.partition_by:
+            staged = set(self._files.leaf_dirs(merged, len(self.partition_by)))
+        else:
+            staged = {UNPARTITIONED} if self._files.exists(f"{merged}/{UNPARTITIONED}") else set()
         return sorted(staged | {_unmark(p) for p in published})
 
     def _publish(self, load_id: str, on_published) -> list[str]:

@@ -133,3 +133,20 @@ def test_next_load_finishes_a_pending_one_first(spark, keyed):
     table.upsert(rows(spark, [("c", "3", 3, "z")]))
     assert content(table.read()) == [("a", "1", 5, "x"), ("b", "2", 6, "y"), ("c", "3", 3, "z")]
     assert content(table.read().where(F.col("k") == "c")) == [("c", "3", 3, "z")]
+
+
+def test_unpartitioned_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "flat"), SCHEMA, ["k"], [])
+    table.create(rows(spark, [("a", "1", 1, "x")]))
+    table.upsert(rows(spark, [("a", "2", 2, "y"), ("b", "1", 3, "z")]))
+    table.upsert(rows(spark, [("a", "2", 2, "y"), ("b", "1", 3, "z")]))
+    assert content(table.read()) == [("a", "2", 2, "y"), ("b", "1", 3, "z")]
+
+
+def test_null_keys_can_match(spark, keyed):
+    table = keyed(null_keys="equal")
+    table.create(rows(spark, [(None, "1", 1, "x")]))
+    table.upsert(rows(spark, [(None, "1", 2, "y")]))
+    assert content(table.read()) == [(None, "1", 2, "y")]
+    with pytest.raises(KeyConflictError):
+        table.upsert(rows(spark, [(None, "1", 2, "y"), (None, "1", 3, "z")]))
