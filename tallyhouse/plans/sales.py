@@ -16,7 +16,9 @@ three large ones; the three store tables are small (bounded by the number
 of stores), so Spark broadcasts them when its size check
 (``spark.sql.autoBroadcastJoinThreshold``) says so and sort-merges them
 otherwise; the voucher lines are aggregated map-side before their shuffle,
-so the fact never fans out over item lines.
+so the fact never fans out over item lines. Each lookup is reduced to one
+row per join key (with a match count), which lets Catalyst remove the join
+from reports that read none of its columns.
 """
 
 from __future__ import annotations
@@ -31,7 +33,6 @@ from tallyhouse.functions.codes import OWN_BYOD, OWN_DELIVERY
 from tallyhouse.operators.filters import (
     DEFAULT_SALES_SINCE, LOCAL_OFFSET_HOURS, first_order_lines, live_checks,
     sales_since, voucher_lines)
-from tallyhouse.operators.keys import duplicate_keys
 from tallyhouse.schemas import MONEY, MONEY_COLUMNS, SALES_FACT
 from tallyhouse.sources import SourceTables
 
@@ -98,6 +99,51 @@ def voucher_sales(lines: DataFrame, prefix: str = "9988") -> DataFrame:
         F.sum("totalwithoutvat").cast(MONEY).alias("vouchersale"))
 
 
+def _lookup(df: DataFrame, keys: list[str], values: dict[str, str], name: str) -> DataFrame:
+    """One row per lookup key with its values and how many rows share the key.
+
+    Being unique on the join key lets Catalyst drop the whole join from any
+    plan that reads none of its columns; the count keeps a repeated key
+    visible, so it fails the columns that read it instead of being hidden.
+    """
+    return df.groupBy(*keys).agg(
+        *[F.any_value(src).alias(dst) for src, dst in values.items()],
+        F.count(F.lit(1)).alias(f"_{name}_matches"))
+
+
+def _checked(value, name: str, what: str):
+    """``value``, or a job failure when its lookup matched more than once."""
+    matches = F.col(f"_{name}_matches")
+    return F.when(matches > 1, F.raise_error(F.lit(
+        f"{what} lookup matches more than one row for a check"))).otherwise(value)
+
+
+def _enriched_checks(checks: DataFrame, lines: DataFrame, order_lines: DataFrame,
+                     stores: DataFrame, attrs: DataFrame, seats: DataFrame,
+                     since: str, until: str | None, own_delivery: str,
+                     own_byod: str) -> DataFrame:
+    """Checks in the date range joined with every lookup and its match count."""
+    def dated(df: DataFrame) -> DataFrame:
+        df = sales_since(df, since)
+        return df if until is None else df.where(F.col("date") <= F.lit(until))
+
+    headers = dated(checks).withColumn("_code", guest_code(F.col("guestattribute")))
+    store_rows = _lookup(stores, ["storecode"], {"shortname": "shortname", "city": "_city"},
+                         "store")
+    attr_rows = _lookup(attrs.withColumnRenamed("attributecode", "_code"),
+                        ["storecode", "_code"], {"attributename": "attributename"}, "attr")
+    seat_rows = _lookup(seats, ["storecode", "tableno"], {"tabletype": "tabletype"}, "seat")
+    channel_rows = _lookup(first_order_lines(dated(order_lines)), ORDER_KEY,
+                           {"orderby": "orderby"}, "order")
+    vouchers = voucher_sales(dated(lines))
+    return (headers
+            .join(store_rows, "storecode", "left")
+            .join(attr_rows, ["storecode", "_code"], "left")
+            .join(seat_rows, ["storecode", "tableno"], "left")
+            .join(channel_rows, ORDER_KEY, "left")
+            .join(vouchers, VOUCHER_KEY, "left"))
+
+
 def sales_fact(checks: DataFrame, lines: DataFrame, order_lines: DataFrame,
                stores: DataFrame, attrs: DataFrame, seats: DataFrame,
                since: str = DEFAULT_SALES_SINCE, until: str | None = None,
@@ -107,47 +153,33 @@ def sales_fact(checks: DataFrame, lines: DataFrame, order_lines: DataFrame,
     ``until`` (inclusive, open when None), as ``yyyyMMdd`` text.
 
     The date bounds are applied to all three large inputs (they join on the
-    raw date), so each scan reads only the wanted dates. The result is not
-    checked for repeated ids; see :func:`require_unique_ids`.
+    raw date), so each scan reads only the wanted dates. Every lookup is
+    unique on its join key, so a report that reads only check columns plans
+    no lookup join at all. Repeated check ids are not checked here; see
+    :func:`require_unique_ids` and :func:`sales_fact_key_check`.
     """
-    def dated(df: DataFrame) -> DataFrame:
-        df = sales_since(df, since)
-        return df if until is None else df.where(F.col("date") <= F.lit(until))
-
-    headers = dated(checks).withColumn(
-        "_code", guest_code(F.col("guestattribute")))
-    store_cols = stores.select("storecode", "shortname", F.col("city").alias("_city"))
-    lookup = attrs.select("storecode", F.col("attributecode").alias("_code"),
-                          "attributename")
-    seat_types = seats.select("storecode", "tableno", "tabletype")
-    channels = first_order_channel(dated(order_lines), own_delivery, own_byod).select(
-        *ORDER_KEY, "orderbyfirstturn")
-    vouchers = voucher_sales(dated(lines))
-
-    joined = (headers
-              .join(store_cols, "storecode", "left")
-              .join(lookup, ["storecode", "_code"], "left")
-              .join(seat_types, ["storecode", "tableno"], "left")
-              .join(channels, ORDER_KEY, "left")
-              .join(vouchers, VOUCHER_KEY, "left"))
-
+    joined = _enriched_checks(checks, lines, order_lines, stores, attrs, seats, since,
+                              until, own_delivery, own_byod)
     has_attribute = F.col("guestattribute").isNotNull()
     day = business_date(F.col("date"))
     money = {c: F.col(c) for c in MONEY_COLUMNS}
     money["vouchersale"] = F.coalesce(F.col("vouchersale"), F.lit(0).cast(MONEY))
     money_order = MONEY_COLUMNS[:6] + ["vouchersale"] + MONEY_COLUMNS[6:]
+    channel = order_channel(F.col("orderby"), own_delivery, own_byod)
     return joined.select(
         concat_text(F.col("storecode"), F.col("date"), F.col("checkno")).alias("id"),
         "storecode",
-        concat_text(F.col("storecode"), "-", F.col("shortname")).alias("storename"),
-        region(F.col("_city")).alias("city"),
+        _checked(concat_text(F.col("storecode"), "-", F.col("shortname")), "store", "store")
+        .alias("storename"),
+        _checked(region(F.col("_city")), "store", "store").alias("city"),
         day.alias("date"),
         padded_weekday(day).alias("weekday"),
         "tablestarttime",
         F.col("systemtime").alias("cashsaletime"),
         "checkno",
         "guest",
-        F.when(has_attribute, nationality(F.col("_code"), F.col("attributename")))
+        F.when(has_attribute, _checked(
+            nationality(F.col("_code"), F.col("attributename")), "attr", "guest attribute"))
         .alias("nationality"),
         F.when(has_attribute, feedback_id(F.col("storecode"), F.col("orderno"), F.col("date")))
         .alias("feedback_id"),
@@ -155,13 +187,35 @@ def sales_fact(checks: DataFrame, lines: DataFrame, order_lines: DataFrame,
         "orderno",
         "tableno",
         "isdelete",
-        F.coalesce(F.col("orderbyfirstturn"), F.lit("POS")).alias("orderbyfirstturn"),
-        table_type(F.col("tabletype")).alias("tabletype"),
+        F.when(F.col("_order_matches").isNull(), F.lit("POS"))
+        .otherwise(_checked(channel, "order", "first order line")).alias("orderbyfirstturn"),
+        _checked(table_type(F.col("tabletype")), "seat", "seat").alias("tabletype"),
         service_type(F.col("storecode"), F.col("posno")).alias("servicetype"),
         (F.col("update") - F.expr(f"INTERVAL {int(offset_hours)} HOURS")).alias("updated_at"),
     )
 
 
+def sales_fact_key_check(checks: DataFrame, lines: DataFrame, order_lines: DataFrame,
+                         stores: DataFrame, attrs: DataFrame, seats: DataFrame,
+                         since: str = DEFAULT_SALES_SINCE) -> DataFrame:
+    """Ids the fact would hold more than once, with how many rows carry each.
+
+    A check whose lookups match several rows would appear once per
+    combination of matches, so its rows count as the product of its match
+    counts; repeated checks add up. Only the keys and match counts are read.
+    """
+    joined = _enriched_checks(checks, lines, order_lines, stores, attrs, seats, since, None,
+                              OWN_DELIVERY, OWN_BYOD)
+    copies = F.lit(1).cast("bigint")
+    for name in ("store", "attr", "seat", "order"):
+        copies = copies * F.coalesce(F.col(f"_{name}_matches"), F.lit(1))
+    ids = joined.select(
+        concat_text(F.col("storecode"), F.col("date"), F.col("checkno")).alias("id"),
+        copies.alias("_copies"))
+    counted = ids.groupBy("id").agg(F.sum("_copies").alias("n"))
+    return counted.where((F.col("n") > 1) | F.col("id").isNull())
+
+
 def require_unique_ids(fact: DataFrame, key: str = "id") -> DataFrame:
     """Fail the job, before any row is returned or written, if a key repeats.
 
@@ -199,8 +253,9 @@ def sales_fact_job(spark: SparkSession, source_dir: str,
 def sales_fact_key_check_job(spark: SparkSession, source_dir: str,
                              since: str = DEFAULT_SALES_SINCE) -> DataFrame:
     """Ids the fact batch would write more than once (empty when loadable)."""
-    fact = sales_fact_from(SourceTables(spark, source_dir), since)
-    return duplicate_keys(fact.select("id"), ["id"], report_null_keys=True)
+    src = SourceTables(spark, source_dir)
+    return sales_fact_key_check(src.pos_checks, src.check_lines, src.order_lines, src.stores,
+                                src.guest_attributes, src.seats, since)
 
 
 def store_dimension_job(spark: SparkSession, source_dir: str) -> DataFrame:

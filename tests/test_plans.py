@@ -69,3 +69,9 @@ def test_results_do_not_depend_on_partitions_or_time_zone(spark, source_dir):
         spark.conf.set("spark.sql.shuffle.partitions", old[0])
         spark.conf.set("spark.sql.session.timeZone", old[1])
     assert base == other
+
+
+def test_reports_plan_only_the_lookups_they_read(spark, source_dir):
+    plan = plan_text(daily_store_sales_job(spark, source_dir))
+    assert "order_lines" not in plan and "check_lines" not in plan
+    assert "Join" not in plan

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from tallyhouse.operators.keys import KeyConflictError, assert_unique
-from tallyhouse.plans.sales import require_unique_ids, sales_fact
+from tallyhouse.plans.sales import require_unique_ids, sales_fact, sales_fact_key_check
 from tallyhouse.schemas import MONEY_COLUMNS, SALES_FACT
 from tests.builders import table
 
@@ -119,12 +119,22 @@ def test_unmapped_table_type_is_null(spark, dims):
     assert rows["1"]["tabletype"] is None and rows["2"]["tabletype"] is None
 
 
-def test_repeated_ids_fail(spark, dims):
+def test_lookup_matching_twice_fails_and_is_reported(spark, dims):
     stores, attrs, seats = dims
     doubled = seats.unionByName(seats)
-    fact = sales_fact(table(spark, "pos_checks", [check()]),
+    inputs = (table(spark, "pos_checks", [check()]), table(spark, "check_lines", []),
+              table(spark, "order_lines", []), stores, attrs, doubled)
+    with pytest.raises(Exception, match="seat lookup matches more than one row"):
+        sales_fact(*inputs).collect()
+    report = sales_fact_key_check(*inputs).collect()
+    assert [(r["id"], r["n"]) for r in report] == [("0010012024010100000001", 2)]
+
+
+def test_repeated_checks_fail(spark, dims):
+    stores, attrs, seats = dims
+    fact = sales_fact(table(spark, "pos_checks", [check(), check()]),
                       table(spark, "check_lines", []), table(spark, "order_lines", []),
-                      stores, attrs, doubled)
+                      stores, attrs, seats)
     with pytest.raises(Exception, match="repeated id"):
         require_unique_ids(fact).collect()
     with pytest.raises(KeyConflictError):
