@@ -4,12 +4,12 @@ import os
 
 import pytest
 
-from tallyhouse.plans import employees, feedback, sales, sales_quality, sales_reports
+from tallyhouse.plans import baskets, employees, feedback, sales, sales_quality, sales_reports
 from tallyhouse.plans.reference_sql import reference_sql, reference_sql_names
 from tests.compare import compare_bags, duckdb_with_tables
 
 JOBS = {name[:-4]: getattr(module, name)
-        for module in (sales, sales_quality, sales_reports, feedback, employees)
+        for module in (sales, sales_quality, sales_reports, feedback, employees, baskets)
         for name in dir(module) if name.endswith("_job")}
 
 
