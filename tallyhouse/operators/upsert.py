@@ -11,22 +11,23 @@ keys and keeps every other row; nothing is deleted.
 A load runs in steps, each recorded below ``<table>/_loads/<load_id>/``
 (Spark ignores folders starting with ``_`` when it reads the table):
 
-1. ``batch/``: the batch is computed once and written. Its keys are then
-   checked from that copy; a repeated or NULL key rejects the load before
-   the table is touched.
+1. The batch's keys are checked on a plan that reads only the key
+   columns; a repeated or NULL key rejects the load before anything is
+   written.
 2. ``merged/``: only the partitions the batch touches are read from the
    table (partition pruning), merged with the batch and written, followed
    by a ``STAGED`` marker. Up to here the table is unchanged.
 3. Publishing swaps each staged partition into the table: the current
    partition folder moves to ``replaced/`` and the staged one takes its
-   place; a marker in ``published/`` records each step. Untouched partitions
-   are never rewritten.
+   place. A staged folder disappears exactly when it is published, so the
+   staging folder records the progress. Untouched partitions are never
+   rewritten.
 4. A ``DONE`` marker ends the load.
 
 If a load stops after step 2 it is *pending*: reading the table raises
 :class:`PendingLoadError`, so a partly published state is never taken as
 final, and the next :meth:`KeyedTable.upsert` or :meth:`KeyedTable.resume`
-finishes publishing from the markers before anything else. Every step is
+finishes publishing what is still staged before anything else. Every step is
 idempotent, so loading the same batch again leaves the same table.
 ``replaced/`` keeps the previous version of every swapped partition for
 rollback until a retention job removes old loads.
@@ -117,12 +118,20 @@ class _Files:
     def exists(self, path: str) -> bool:
         return self._fs(path).exists(self._path(path))
 
-    def rename(self, src: str, dst: str) -> None:
-        parent = dst.rsplit("/", 1)[0]
-        self._fs(dst).mkdirs(self._path(parent))
+    def mkdirs(self, path: str) -> None:
+        self._fs(path).mkdirs(self._path(path))
+
+    def move(self, src: str, dst: str) -> None:
         if not self._fs(src).rename(self._path(src), self._path(dst)):
             raise OSError(f"could not move {src} to {dst}")
 
+    def move_if_present(self, src: str, dst: str) -> bool:
+        """Move ``src`` to ``dst``; False when ``src`` does not exist."""
+        if not self.exists(src):
+            return False
+        self.move(src, dst)
+        return True
+
     def write_text(self, path: str, text: str) -> None:
         out = self._fs(path).create(self._path(path), True)
         try:
@@ -201,10 +210,21 @@ class KeyedTable:
         spread.write.mode("overwrite").partitionBy(*self.partition_by).parquet(path)
 
     def create(self, rows: DataFrame) -> None:
-        """Create (or replace) the table with ``rows``; keys must be unique."""
+        """Write a new table from ``rows`` (keys must be unique).
+
+        The keys are checked first, on a plan that reads only the key
+        columns; the rows are then written straight into the new folder,
+        where Spark's commit protocol makes files visible only when the job
+        succeeds.
+        """
+        if self._files.exists(self.path) and (
+                self._files.leaf_dirs(self.path, len(self.partition_by)) if self.partition_by
+                else self._files.exists(f"{self.path}/{UNPARTITIONED}")):
+            raise FileExistsError(f"{self.path} already holds a table")
+        rows = rows.select(*self.schema.fieldNames())
         assert_unique(rows, self.keys, f"initial rows of {self.path}",
                       allow_null_keys=self.null_keys != "reject")
-        self._write_partitioned(rows.select(*self.schema.fieldNames()), self.path)
+        self._write_partitioned(rows, self.path)
 
     def upsert(self, batch: DataFrame, load_id: str | None = None,
                on_published: Callable[[str], None] | None = None) -> LoadReport:
@@ -219,7 +239,7 @@ class KeyedTable:
         load_id = load_id or uuid.uuid4().hex
         load = f"{self.path}/{LOADS}/{load_id}"
         if self._files.exists(f"{load}/DONE"):
-            return LoadReport(load_id, self._staged_partitions(load), resumed=True)
+            return LoadReport(load_id, [], resumed=True)
         resumed = self._files.exists(f"{load}/STAGED")
         if not resumed:
             self._stage(batch, load)
@@ -236,55 +256,59 @@ class KeyedTable:
     # steps
 
     def _stage(self, batch: DataFrame, load: str) -> None:
-        columns = self.schema.fieldNames()
-        batch_path = f"{load}/batch"
-        if not self._files.exists(f"{load}/BATCH"):
-            batch.select(*columns).write.mode("overwrite").parquet(batch_path)
-            self._files.write_text(f"{load}/BATCH", "")
-        staged_batch = self.spark.read.schema(self.schema).parquet(batch_path)
-        assert_unique(staged_batch, self.keys, f"batch for {self.path}",
+        batch = batch.select(*self.schema.fieldNames())
+        # Reads only the key columns: Catalyst prunes every other input, so
+        # for the sales fact this is a scan of the check keys alone.
+        assert_unique(batch, self.keys, f"batch for {self.path}",
                       allow_null_keys=self.null_keys != "reject")
         # The touched partitions are a short list of partition values (one
         # per day or month), so they can be inlined as a pruning filter.
         if self.partition_by:
-            touched = [tuple(r) for r in staged_batch.select(*self.partition_by)
+            touched = [tuple(r) for r in batch.select(*self.partition_by)
                        .distinct().collect()]
         else:
-            touched = [] if staged_batch.isEmpty() else [()]
+            touched = [] if batch.isEmpty() else [()]
         target = self._scan()
         if not touched:
             target = target.limit(0)
-        if touched and self.partition_by:
+        elif self.partition_by:
             target = target.where(_partition_in(self.partition_by, touched))
-        merged = merge_rows(target, staged_batch, self.keys, self.update_cols,
+        merged = merge_rows(target, batch, self.keys, self.update_cols,
                             null_safe=self.null_keys == "equal")
         self._write_partitioned(merged, f"{load}/merged")
         self._files.write_text(f"{load}/STAGED", json.dumps({"partitions": len(touched)}))
 
     def _staged_partitions(self, load: str) -> list[str]:
+        """Partitions of a load still waiting in its staging folder."""
         merged = f"{load}/merged"
-        published = set(self._files.children(f"{load}/published"))
         if self.partition_by:
-            staged = set(self._files.leaf_dirs(merged, len(self.partition_by)))
-        else:
-            staged = {UNPARTITIONED} if self._files.exists(f"{merged}/{UNPARTITIONED}") else set()
-        return sorted(staged | {_unmark(p) for p in published})
+            return self._files.leaf_dirs(merged, len(self.partition_by))
+        return [UNPARTITIONED] if self._files.exists(f"{merged}/{UNPARTITIONED}") else []
 
     def _publish(self, load_id: str, on_published) -> list[str]:
+        """Swap every staged partition into the table, then mark the load done.
+
+        A staged partition folder disappears exactly when it is published,
+        so the staging folder itself records the progress: after a stop,
+        the partitions still staged are the ones left to publish. A stop
+        between moving the old partition out and the new one in leaves the
+        old one in ``replaced/`` and the new one staged; the move in then
+        simply happens on resume.
+        """
         load = f"{self.path}/{LOADS}/{load_id}"
         partitions = self._staged_partitions(load)
+        parents = set()
         for part in partitions:
-            marker = f"{load}/published/{_mark(part)}"
-            if self._files.exists(marker):
-                continue
             staged = f"{load}/merged/{part}"
             live = f"{self.path}/{part}"
             backup = f"{load}/replaced/{part}"
-            if self._files.exists(staged):
-                if self._files.exists(live) and not self._files.exists(backup):
-                    self._files.rename(live, backup)
-                self._files.rename(staged, live)
-            self._files.write_text(marker, "")
+            for folder in (live, backup):
+                parent = folder.rsplit("/", 1)[0]
+                if parent not in parents:
+                    self._files.mkdirs(parent)
+                    parents.add(parent)
+            self._files.move_if_present(live, backup)
+            self._files.move(staged, live)
             if on_published is not None:
                 on_published(part)
         self._files.write_text(f"{load}/DONE", "")
@@ -297,11 +321,3 @@ def _partition_in(columns: Sequence[str], values: list[tuple]):
         return F.col(columns[0]).isin([v[0] for v in values])
     return F.struct(*[F.col(c) for c in columns]).isin(
         [F.struct(*[F.lit(x).alias(c) for c, x in zip(columns, v)]) for v in values])
-
-
-def _mark(partition: str) -> str:
-    return partition.replace("/", "__")
-
-
-def _unmark(marker: str) -> str:
-    return marker.replace("__", "/")
