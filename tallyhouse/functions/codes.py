@@ -75,6 +75,12 @@ def order_channel(orderby: Column, own_delivery: str = OWN_DELIVERY,
     return decode(F.coalesce(orderby, F.lit("0")), mapping, UNKNOWN_CHANNEL)
 
 
+def order_channel_labels(own_delivery: str = OWN_DELIVERY, own_byod: str = OWN_BYOD) -> list[str]:
+    """Every label :func:`order_channel` can return, in code-table order."""
+    mapping = {**ORDER_CHANNELS, "8": own_delivery, "9": own_delivery, "O": own_byod}
+    return list(dict.fromkeys([*mapping.values(), UNKNOWN_CHANNEL]))
+
+
 def table_type(code: Column, mapping: Mapping[str, str] = TABLE_TYPES) -> Column:
     """Table type label; NULL for unmapped codes or unmatched tables."""
     return decode(code, mapping)

@@ -29,10 +29,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import (
     business_date, concat_text, order_channel, padded_weekday, region, service_type,
     table_type)
-from tallyhouse.functions.codes import OWN_BYOD, OWN_DELIVERY
+from tallyhouse.functions.codes import OWN_BYOD, OWN_DELIVERY, decode, order_channel_labels
 from tallyhouse.operators.filters import (
     DEFAULT_SALES_SINCE, LOCAL_OFFSET_HOURS, first_order_lines, live_checks,
     sales_since, voucher_lines)
+from tallyhouse.operators.keys import assert_unique
 from tallyhouse.schemas import MONEY, MONEY_COLUMNS, SALES_FACT
 from tallyhouse.sources import SourceTables
 
@@ -133,15 +134,46 @@ def _enriched_checks(checks: DataFrame, lines: DataFrame, order_lines: DataFrame
     attr_rows = _lookup(attrs.withColumnRenamed("attributecode", "_code"),
                         ["storecode", "_code"], {"attributename": "attributename"}, "attr")
     seat_rows = _lookup(seats, ["storecode", "tableno"], {"tabletype": "tabletype"}, "seat")
-    channel_rows = _lookup(first_order_lines(dated(order_lines)), ORDER_KEY,
-                           {"orderby": "orderby"}, "order")
-    vouchers = voucher_sales(dated(lines))
+    channel_rows = _channel_lookup(dated(order_lines), own_delivery, own_byod)
+    vouchers = voucher_sales_by_order(dated(lines))
     return (headers
             .join(store_rows, "storecode", "left")
             .join(attr_rows, ["storecode", "_code"], "left")
             .join(seat_rows, ["storecode", "tableno"], "left")
             .join(channel_rows, ORDER_KEY, "left")
-            .join(vouchers, VOUCHER_KEY, "left"))
+            .join(vouchers, ORDER_KEY, "left")
+            .withColumn("vouchersale", F.try_element_at(F.col("_vouchers"), F.col("checkno"))))
+
+
+def voucher_sales_by_order(lines: DataFrame, prefix: str = "9988") -> DataFrame:
+    """Voucher sales of each order as a map from check number to amount.
+
+    Keying the totals by order lets the fact join them on the same key as
+    the order channel, so the checks are shuffled once for both joins. The
+    voucher lines are a small share of all lines and are moved once, on the
+    order key; both aggregations then run without another shuffle.
+    """
+    per_check = voucher_lines(lines, prefix).where(F.col("checkno").isNotNull()) \
+        .repartition(*ORDER_KEY).groupBy(*VOUCHER_KEY).agg(
+        F.sum("totalwithoutvat").cast(MONEY).alias("vouchersale"))
+    return per_check.groupBy(*ORDER_KEY).agg(F.map_from_entries(F.collect_list(
+        F.struct("checkno", "vouchersale"))).alias("_vouchers"))
+
+
+def _channel_lookup(order_lines: DataFrame, own_delivery: str, own_byod: str) -> DataFrame:
+    """First-order-line channel per order, unique per order key.
+
+    The decoded label is carried as its position in a fixed label list, so
+    the per-order aggregation is a hash aggregation on integers.
+    """
+    labels = order_channel_labels(own_delivery, own_byod)
+    position = decode(order_channel(F.col("orderby"), own_delivery, own_byod),
+                      {label: str(i) for i, label in enumerate(labels)}).cast("int")
+    grouped = first_order_lines(order_lines).groupBy(*ORDER_KEY).agg(
+        F.min(position).alias("_channel"), F.count(F.lit(1)).alias("_order_matches"))
+    return grouped.select(*ORDER_KEY, F.element_at(
+        F.array(*[F.lit(x) for x in labels]), F.col("_channel") + 1).alias("_channel_label"),
+        "_order_matches")
 
 
 def sales_fact(checks: DataFrame, lines: DataFrame, order_lines: DataFrame,
@@ -165,7 +197,6 @@ def sales_fact(checks: DataFrame, lines: DataFrame, order_lines: DataFrame,
     money = {c: F.col(c) for c in MONEY_COLUMNS}
     money["vouchersale"] = F.coalesce(F.col("vouchersale"), F.lit(0).cast(MONEY))
     money_order = MONEY_COLUMNS[:6] + ["vouchersale"] + MONEY_COLUMNS[6:]
-    channel = order_channel(F.col("orderby"), own_delivery, own_byod)
     return joined.select(
         concat_text(F.col("storecode"), F.col("date"), F.col("checkno")).alias("id"),
         "storecode",
@@ -188,7 +219,8 @@ def sales_fact(checks: DataFrame, lines: DataFrame, order_lines: DataFrame,
         "tableno",
         "isdelete",
         F.when(F.col("_order_matches").isNull(), F.lit("POS"))
-        .otherwise(_checked(channel, "order", "first order line")).alias("orderbyfirstturn"),
+        .otherwise(_checked(F.col("_channel_label"), "order", "first order line"))
+        .alias("orderbyfirstturn"),
         _checked(table_type(F.col("tabletype")), "seat", "seat").alias("tabletype"),
         service_type(F.col("storecode"), F.col("posno")).alias("servicetype"),
         (F.col("update") - F.expr(f"INTERVAL {int(offset_hours)} HOURS")).alias("updated_at"),
@@ -217,12 +249,10 @@ def sales_fact_key_check(checks: DataFrame, lines: DataFrame, order_lines: DataF
 
 
 def require_unique_ids(fact: DataFrame, key: str = "id") -> DataFrame:
-    """Fail the job, before any row is returned or written, if a key repeats.
-
-    The check runs inside the same job: rows are counted per key in a
-    window, and a count above one raises. The result comes out hash
-    partitioned by the key, which a following keyed merge reuses.
-    """
+    """Lazy variant of the id check, for pipelines that must not run an
+    extra job: ids are counted in a window inside the same job and a count
+    above one raises before any row is returned or written. The result is
+    hash partitioned by the key."""
     counted = fact.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(key)))
     guard = F.when(F.col("_n") > 1, F.raise_error(F.concat(
         F.lit(f"repeated {key}: "), F.col(key).cast("string")))).otherwise(F.lit(True))
@@ -246,8 +276,17 @@ def live_sales(src: SourceTables, since: str = DEFAULT_SALES_SINCE) -> DataFrame
 
 def sales_fact_job(spark: SparkSession, source_dir: str,
                    since: str = DEFAULT_SALES_SINCE) -> DataFrame:
-    """The sales fact since the cutoff; fails if any id occurs twice."""
-    return require_unique_ids(sales_fact_from(SourceTables(spark, source_dir), since))
+    """The sales fact since the cutoff; fails before returning if an id repeats.
+
+    The check reads only what the id is made of (three key columns of the
+    checks: every lookup join drops out of that plan), which is far cheaper
+    than counting ids over the finished 35-column rows. Lookups cannot
+    repeat a check, since each is unique per key; one that matches twice
+    fails the columns that read it.
+    """
+    fact = sales_fact_from(SourceTables(spark, source_dir), since)
+    assert_unique(fact, ["id"], "sales fact")
+    return fact
 
 
 def sales_fact_key_check_job(spark: SparkSession, source_dir: str,

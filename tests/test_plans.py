@@ -75,3 +75,20 @@ def test_reports_plan_only_the_lookups_they_read(spark, source_dir):
     plan = plan_text(daily_store_sales_job(spark, source_dir))
     assert "order_lines" not in plan and "check_lines" not in plan
     assert "Join" not in plan
+
+
+def test_order_level_joins_share_one_shuffle_of_the_checks(spark, source_dir):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    old = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        plan = plan_text(sales_fact_from(SourceTables(spark, source_dir)))
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    order_shuffles = [line for line in plan.splitlines()
+                      if "Exchange hashpartitioning(storecode" in line and "orderno" in line]
+    # checks, first order lines and voucher lines: one shuffle each on the order key
+    assert len(order_shuffles) == 3
+    assert not any("checkno" in line for line in order_shuffles)
