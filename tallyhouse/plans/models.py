@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.filters import LOCAL_OFFSET_HOURS, local_time, timestamp_literal
 from tallyhouse.plans.feedback import unique_responses
 from tallyhouse.plans.sales import live_sales
+from tallyhouse.session import ensure_checkpoint_dir
 from tallyhouse.sources import SourceTables
 
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
@@ -62,6 +63,7 @@ def store_clustering(profiles: DataFrame, k: int = 6, seed: int = 7,
     point, where every store is at least as close to its own cluster's mean
     profile as to any other cluster's.
     """
+    ensure_checkpoint_dir(profiles.sparkSession)
     features = [c for c in profiles.columns if c != "storecode"]
     vectors = VectorAssembler(inputCols=features, outputCol="_features").transform(profiles)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="_features",

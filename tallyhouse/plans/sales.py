@@ -150,12 +150,14 @@ def voucher_sales_by_order(lines: DataFrame, prefix: str = "9988") -> DataFrame:
 
     Keying the totals by order lets the fact join them on the same key as
     the order channel, so the checks are shuffled once for both joins. The
-    voucher lines are a small share of all lines and are moved once, on the
-    order key; both aggregations then run without another shuffle.
+    lines are summed per check with a map-side partial step first, so even
+    an order holding a large share of the lines is combined before any
+    shuffle; only the per-check totals move again, to the order key. Lines
+    without an order number can never match a check and are skipped.
     """
-    per_check = voucher_lines(lines, prefix).where(F.col("checkno").isNotNull()) \
-        .repartition(*ORDER_KEY).groupBy(*VOUCHER_KEY).agg(
-        F.sum("totalwithoutvat").cast(MONEY).alias("vouchersale"))
+    per_check = voucher_lines(lines, prefix).where(
+        F.col("checkno").isNotNull() & F.col("orderno").isNotNull()
+    ).groupBy(*VOUCHER_KEY).agg(F.sum("totalwithoutvat").cast(MONEY).alias("vouchersale"))
     return per_check.groupBy(*ORDER_KEY).agg(F.map_from_entries(F.collect_list(
         F.struct("checkno", "vouchersale"))).alias("_vouchers"))
 

@@ -87,8 +87,14 @@ def test_order_level_joins_share_one_shuffle_of_the_checks(spark, source_dir):
     finally:
         for k, v in old.items():
             spark.conf.set(k, v)
-    order_shuffles = [line for line in plan.splitlines()
-                      if "Exchange hashpartitioning(storecode" in line and "orderno" in line]
-    # checks, first order lines and voucher lines: one shuffle each on the order key
+    lines = plan.splitlines()
+    order_shuffles = [line for line in lines
+                      if "Exchange hashpartitioning(storecode" in line and "orderno" in line
+                      and "checkno" not in line]
+    # checks, first order lines and voucher totals: one shuffle each on the order key
     assert len(order_shuffles) == 3
-    assert not any("checkno" in line for line in order_shuffles)
+    # the only shuffle on the check key carries voucher lines already summed map-side
+    check_shuffles = [i for i, line in enumerate(lines)
+                      if "Exchange hashpartitioning(storecode" in line and "checkno" in line]
+    assert len(check_shuffles) == 1
+    assert "partial_sum" in lines[check_shuffles[0] + 1]
