@@ -42,6 +42,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -159,7 +160,8 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
                  keys: Sequence[str], partition_by: Sequence[str],
-                 update_cols: Sequence[str] | None = None, null_keys: str = "reject"):
+                 update_cols: Sequence[str] | None = None, null_keys: str = "reject",
+                 publish_threads: int = 8):
         if null_keys not in ("reject", "distinct", "equal"):
             raise ValueError("null_keys must be 'reject', 'distinct' or 'equal'")
         self.spark = spark
@@ -169,6 +171,7 @@ class KeyedTable:
         self.partition_by = list(partition_by)
         self.update_cols = list(update_cols) if update_cols else None
         self.null_keys = null_keys
+        self.publish_threads = publish_threads
         self._files = _Files(spark)
 
     # reading
@@ -297,20 +300,26 @@ class KeyedTable:
         """
         load = f"{self.path}/{LOADS}/{load_id}"
         partitions = self._staged_partitions(load)
-        parents = set()
-        for part in partitions:
-            staged = f"{load}/merged/{part}"
-            live = f"{self.path}/{part}"
-            backup = f"{load}/replaced/{part}"
-            for folder in (live, backup):
-                parent = folder.rsplit("/", 1)[0]
-                if parent not in parents:
-                    self._files.mkdirs(parent)
-                    parents.add(parent)
-            self._files.move_if_present(live, backup)
-            self._files.move(staged, live)
-            if on_published is not None:
-                on_published(part)
+        parents = {folder.rsplit("/", 1)[0] for part in partitions
+                   for folder in (f"{self.path}/{part}", f"{load}/replaced/{part}")}
+        for parent in sorted(parents):
+            self._files.mkdirs(parent)
+
+        def swap(part: str) -> str:
+            self._files.move_if_present(f"{self.path}/{part}", f"{load}/replaced/{part}")
+            self._files.move(f"{load}/merged/{part}", f"{self.path}/{part}")
+            return part
+
+        # Partitions are independent, so their swaps run concurrently, in
+        # waves of ``publish_threads``; each swap is a pair of metadata
+        # operations (copies on object stores). A stop ends after the
+        # current wave, leaving the rest staged.
+        step = max(1, self.publish_threads)
+        with ThreadPoolExecutor(max_workers=step) as pool:
+            for start in range(0, len(partitions), step):
+                for part in pool.map(swap, partitions[start:start + step]):
+                    if on_published is not None:
+                        on_published(part)
         self._files.write_text(f"{load}/DONE", "")
         return partitions
 

@@ -102,7 +102,8 @@ def test_interrupted_load_resumes_to_the_uninterrupted_result(spark, keyed, tmp_
     reference.create(initial)
     reference.upsert(batch)
 
-    table = keyed()
+    table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["k"], ["day"],
+                       publish_threads=1)
     table.create(initial)
     published = []
 
@@ -114,6 +115,7 @@ def test_interrupted_load_resumes_to_the_uninterrupted_result(spark, keyed, tmp_
     with pytest.raises(Stop):
         table.upsert(batch, load_id="first", on_published=stop_after_two)
     assert table.pending_loads() == ["first"]
+    assert len(list((tmp_path / "table" / "_loads" / "first" / "merged").glob("day=*"))) > 0
     with pytest.raises(PendingLoadError):
         table.read()
     report = table.upsert(batch, load_id="first")
