@@ -36,6 +36,13 @@ def voucher_lines(lines: DataFrame, prefix: str = "9988") -> DataFrame:
     return lines.where(F.col("itemcode").startswith(prefix))
 
 
+def by_guest_code(checks: DataFrame, sentinel: str = "00", match: bool = True) -> DataFrame:
+    """Checks whose guest code (first two characters of the guest attribute)
+    is the sentinel (``match=True``) or is not; a NULL attribute is in neither."""
+    code = F.substring(F.col("guestattribute"), 1, 2)
+    return checks.where(code == sentinel if match else code != sentinel)
+
+
 def is_live(isdelete: Column | None = None) -> Column:
     """True unless the check is flagged deleted (``'1'``); NULL counts as live."""
     flag = F.col("isdelete") if isdelete is None else isdelete

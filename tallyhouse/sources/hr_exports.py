@@ -49,4 +49,17 @@ def employee_records(pages: DataFrame,
         *[F.col("record")[name].alias(name) for name in fields])
 
 
-__all__ = ["EMPLOYEE_FIELDS", "PAGE_COLUMNS", "employee_records", "successful_pages"]
+def employee_records_from_files(spark, path: str,
+                                record_schema: T.StructType = EMPLOYEE_RECORD):
+    """One row per employee object of landed export files.
+
+    Each file holds one JSON array of employee objects (an export as
+    fetched); Spark splits the files across tasks, so any number of exports
+    can be read at once. A malformed file fails the job.
+    """
+    return (spark.read.schema(record_schema).option("multiLine", True)
+            .option("mode", "FAILFAST").json(path))
+
+
+__all__ = ["EMPLOYEE_FIELDS", "PAGE_COLUMNS", "employee_records",
+           "employee_records_from_files", "successful_pages"]
