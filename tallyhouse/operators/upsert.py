@@ -325,8 +325,21 @@ class KeyedTable:
 
 
 def _partition_in(columns: Sequence[str], values: list[tuple]):
-    """Predicate on partition columns only, so Spark prunes the other partitions."""
+    """Predicate on partition columns only, so Spark prunes the other partitions.
+
+    NULL partition values (Spark's default partition) match NULL.
+    """
+    complete = [v for v in values if None not in v]
+    with_null = [v for v in values if None in v]
     if len(columns) == 1:
-        return F.col(columns[0]).isin([v[0] for v in values])
-    return F.struct(*[F.col(c) for c in columns]).isin(
-        [F.struct(*[F.lit(x).alias(c) for c, x in zip(columns, v)]) for v in values])
+        predicate = F.col(columns[0]).isin([v[0] for v in complete])
+    else:
+        predicate = F.struct(*[F.col(c) for c in columns]).isin(
+            [F.struct(*[F.lit(x).alias(c) for c, x in zip(columns, v)]) for v in complete])
+    for v in with_null:
+        exact = None
+        for c, x in zip(columns, v):
+            cond = F.col(c).eqNullSafe(F.lit(x))
+            exact = cond if exact is None else exact & cond
+        predicate = predicate | exact
+    return predicate

@@ -44,15 +44,9 @@ def store_profiles(live: DataFrame, min_checks: int = 20) -> DataFrame:
 
 def _nearest(features: list[str], centroids: list[list[float]]) -> Column:
     """Index of the nearest centroid (squared Euclidean distance; first on ties)."""
-    distances = [sum((F.col(f) - F.lit(c)) ** 2 for f, c in zip(features, centre))
-                 for centre in centroids]
-    best = F.lit(0)
-    best_distance = distances[0]
-    for i, distance in enumerate(distances[1:], start=1):
-        closer = distance < best_distance
-        best = F.when(closer, F.lit(i)).otherwise(best)
-        best_distance = F.when(closer, distance).otherwise(best_distance)
-    return best
+    distances = F.array(*[sum((F.col(f) - F.lit(c)) ** 2 for f, c in zip(features, centre))
+                          for centre in centroids])
+    return F.array_position(distances, F.array_min(distances)) - 1
 
 
 def store_clustering(profiles: DataFrame, k: int = 6, seed: int = 7,
@@ -75,7 +69,7 @@ def store_clustering(profiles: DataFrame, k: int = 6, seed: int = 7,
         centroids = [[row[f] for f in features] for row in means]
         labels = [row["cluster"] for row in means]
         nearest = _nearest(features, centroids)
-        relabel = F.element_at(F.array(*[F.lit(x) for x in labels]), nearest + 1)
+        relabel = F.element_at(F.array(*[F.lit(x) for x in labels]), (nearest + 1).cast("int"))
         moved = assigned.withColumn("_next", relabel)
         if moved.where(F.col("_next") != F.col("cluster")).isEmpty():
             break

@@ -58,7 +58,7 @@ def start_partner_scores_stream(feedback_stream: DataFrame, table_path: str,
 
 
 HOURLY = _struct("store_code string, hour_start timestamp_ntz, responses bigint, "
-                 "rated bigint, day date")
+                 "rated bigint, month date")
 
 
 def store_feedback_hourly(feedback: DataFrame, max_delay_hours: int = 48,
@@ -85,14 +85,14 @@ def store_feedback_hourly(feedback: DataFrame, max_delay_hours: int = 48,
     counts = keyed.groupBy(*group).agg(
         F.count(F.lit(1)).alias("responses"), F.count("rating").alias("rated"))
     return counts.select("store_code", "hour_start", "responses", "rated",
-                         F.to_date(F.col("hour_start")).alias("day"))
+                         F.trunc(F.to_date(F.col("hour_start")), "month").alias("month"))
 
 
 def start_store_feedback_hourly_stream(feedback_stream: DataFrame, table_path: str,
                                        checkpoint_path: str, trigger: dict | None = None,
                                        watermark: str | None = None) -> StreamingQuery:
     spark = feedback_stream.sparkSession
-    table = KeyedTable(spark, table_path, HOURLY, ["store_code", "hour_start"], ["day"],
+    table = KeyedTable(spark, table_path, HOURLY, ["store_code", "hour_start"], ["month"],
                        null_keys="equal")
     return start_upsert_stream(store_feedback_hourly(feedback_stream, watermark=watermark),
                                table, "store_feedback_hourly", checkpoint_path,

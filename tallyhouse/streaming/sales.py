@@ -13,7 +13,7 @@ from tallyhouse.plans.loads import sales_fact_table
 from tallyhouse.plans.sales import CHECK_KEY, sales_fact
 from tallyhouse.schemas import _struct
 from tallyhouse.sources import SourceTables
-from tallyhouse.streaming.common import start_upsert_stream
+from tallyhouse.streaming.common import EPOCH, start_upsert_stream
 
 
 def fact_of_checks(checks: DataFrame, src: SourceTables,
@@ -52,27 +52,37 @@ def start_sales_fact_stream(checks_stream: DataFrame, source_dir: str, table_pat
 
 
 CHECK_WINDOWS = _struct("storecode string, window_start timestamp_ntz, checks bigint, "
-                        "totalamount decimal(38,2), day date")
+                        "totalamount decimal(38,2), month date")
+
+
+def window_start(ts, minutes: int):
+    """``ts`` truncated down to a multiple of ``minutes`` (NULL stays NULL)."""
+    epoch = F.to_timestamp_ntz(F.lit(EPOCH))
+    elapsed = F.timestamp_diff("MINUTE", epoch, ts)
+    return F.timestamp_add("MINUTE", F.floor(elapsed / minutes) * minutes, epoch)
 
 
 def check_windows(checks: DataFrame, minutes: int = 15) -> DataFrame:
     """Checks and takings per store and ``minutes``-long window of last update.
 
     Every check counts however late it arrives, so no watermark is set and
-    the running totals of all windows stay in the state store.
+    the running totals of all windows stay in the state store. A check
+    without an update time counts in a window of its own (NULL).
     """
-    start = F.window(F.col("update"), f"{int(minutes)} minutes").start
+    start = window_start(F.col("update"), minutes)
     counts = checks.groupBy("storecode", start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("checks"),
         F.sum("totalamount").cast("decimal(38,2)").alias("totalamount"))
-    return counts.withColumn("day", F.to_date(F.col("window_start")))
+    return counts.withColumn("month", F.trunc(F.to_date(F.col("window_start")), "month"))
 
 
 def start_check_windows_stream(checks_stream: DataFrame, table_path: str,
                                checkpoint_path: str, trigger: dict | None = None,
                                minutes: int = 15) -> StreamingQuery:
     spark = checks_stream.sparkSession
+    # A month of fifteen-minute windows is a few million rows even for a
+    # large chain, so the table is partitioned by month.
     table = KeyedTable(spark, table_path, CHECK_WINDOWS, ["storecode", "window_start"],
-                       ["day"])
+                       ["month"], null_keys="equal")
     return start_upsert_stream(check_windows(checks_stream, minutes), table,
                                "check_windows", checkpoint_path, trigger=trigger)

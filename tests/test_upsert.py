@@ -152,3 +152,10 @@ def test_null_keys_can_match(spark, keyed):
     assert content(table.read()) == [(None, "1", 2, "y")]
     with pytest.raises(KeyConflictError):
         table.upsert(rows(spark, [(None, "1", 2, "y"), (None, "1", 3, "z")]))
+
+
+def test_null_partition_value_is_merged(spark, keyed):
+    table = keyed(null_keys="equal")
+    table.create(rows(spark, [("a", None, 1, "x"), ("b", "1", 2, "y")]))
+    table.upsert(rows(spark, [("a", None, 5, "z")]))
+    assert content(table.read()) == [("a", None, 5, "z"), ("b", "1", 2, "y")]
