@@ -44,6 +44,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -176,17 +177,34 @@ class KeyedTable:
 
     # reading
 
-    def _scan(self) -> DataFrame:
+    def _scan(self, partitions: list[str] | None = None) -> DataFrame:
+        """The published rows, optionally only of the given partition folders."""
         if not self.partition_by:
             if not self._files.exists(f"{self.path}/{UNPARTITIONED}"):
                 return self.spark.createDataFrame([], self.schema)
             return self.spark.read.schema(self.schema).parquet(f"{self.path}/{UNPARTITIONED}")
-        if not self._files.leaf_dirs(self.path, len(self.partition_by)):
+        if partitions is None:
+            partitions = self._files.leaf_dirs(self.path, len(self.partition_by))
+        if not partitions:
             return self.spark.createDataFrame([], self.schema)
         df = self.spark.read.schema(self.schema).option("basePath", self.path) \
-            .parquet(self.path)
+            .parquet(*[f"{self.path}/{p}" for p in partitions])
         return df.select(*self.schema.fieldNames())
 
+    def _plain_partition_types(self) -> bool:
+        plain = (T.DateType, T.StringType, T.IntegerType, T.LongType, T.ShortType)
+        return all(isinstance(self.schema[c].dataType, plain) for c in self.partition_by)
+
+    def _touched_folders(self, touched: list[tuple]) -> list[str]:
+        """Existing partition folders whose values are among ``touched``."""
+        wanted = {tuple(_partition_text(v) for v in values) for values in touched}
+        folders = []
+        for folder in self._files.leaf_dirs(self.path, len(self.partition_by)):
+            values = tuple(unquote(part.split("=", 1)[1]) for part in folder.split("/"))
+            if values in wanted:
+                folders.append(folder)
+        return folders
+
     def pending_loads(self) -> list[str]:
         loads = f"{self.path}/{LOADS}"
         return [name for name in self._files.children(loads)
@@ -271,11 +289,16 @@ class KeyedTable:
                        .distinct().collect()]
         else:
             touched = [] if batch.isEmpty() else [()]
-        target = self._scan()
         if not touched:
-            target = target.limit(0)
+            target = self._scan([]) if self.partition_by else self._scan().limit(0)
         elif self.partition_by:
-            target = target.where(_partition_in(self.partition_by, touched))
+            # For dates, text and integers the folder names are known, so only
+            # the touched folders are listed and read; otherwise Spark prunes
+            # the partitions with the same predicate.
+            folders = self._touched_folders(touched) if self._plain_partition_types() else None
+            target = self._scan(folders).where(_partition_in(self.partition_by, touched))
+        else:
+            target = self._scan()
         merged = merge_rows(target, batch, self.keys, self.update_cols,
                             null_safe=self.null_keys == "equal")
         self._write_partitioned(merged, f"{load}/merged")
@@ -324,6 +347,17 @@ class KeyedTable:
         return partitions
 
 
+# Spark's folder name for a NULL partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _partition_text(value) -> str:
+    """A partition value as Spark writes it in a folder name (before escaping)."""
+    if value is None:
+        return NULL_PARTITION
+    return value.isoformat() if hasattr(value, "isoformat") else str(value)
+
+
 def _partition_in(columns: Sequence[str], values: list[tuple]):
     """Predicate on partition columns only, so Spark prunes the other partitions.
 
