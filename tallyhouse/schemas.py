@@ -36,7 +36,7 @@ def _type(name: str) -> T.DataType:
     return _SIMPLE_TYPES[name]
 
 
-def _struct(spec: str) -> T.StructType:
+def schema_of(spec: str) -> T.StructType:
     """A schema from ``"name type, name type"`` (no session needed)."""
     fields = []
     for part in re.split(r",\s*(?![^()]*\))", spec):
@@ -45,39 +45,39 @@ def _struct(spec: str) -> T.StructType:
     return T.StructType(fields)
 
 
-STORES = _struct(
+STORES = schema_of(
     "storecode string, storename string, shortname string, city string, "
     "brand string, opened_on date")
 
-GUEST_ATTRIBUTES = _struct(
+GUEST_ATTRIBUTES = schema_of(
     "storecode string, attributecode string, attributename string")
 
-SEATS = _struct("storecode string, tableno string, tabletype string, capacity int")
+SEATS = schema_of("storecode string, tableno string, tabletype string, capacity int")
 
-POS_CHECKS = _struct(
+POS_CHECKS = schema_of(
     "storecode string, date string, checkno string, orderno string, "
     "posno string, tableno string, guestattribute string, "
     "tablestarttime string, systemtime string, isdelete string, guest int, "
     "`update` timestamp_ntz, "
     + ", ".join(f"{c} decimal(18,2)" for c in MONEY_COLUMNS))
 
-CHECK_LINES = _struct(
+CHECK_LINES = schema_of(
     "storecode string, date string, checkno string, orderno string, "
     "lineno int, itemcode string, itemname string, qty int, "
     "unitprice decimal(18,2), discount decimal(18,2), "
     "totalbyprice decimal(18,2), totalwithoutvat decimal(18,2)")
 
-ORDER_LINES = _struct(
+ORDER_LINES = schema_of(
     "storecode string, date string, orderno string, orderturn string, "
     "orderline string, orderby string, itemcode string, qty int, "
     "ordertime string")
 
-FEEDBACK = _struct(
+FEEDBACK = schema_of(
     "response_id bigint, date timestamp_ntz, received_at timestamp_ntz, "
     "store_code string, partner_code string, rating string, status string, "
     "channel string, order_ref string, comment string, device string")
 
-HR_EXPORTS = _struct(
+HR_EXPORTS = schema_of(
     "page_id bigint, export_id bigint, page int, exported_at timestamp_ntz, "
     "interface_code string, http_status int, payload string")
 
@@ -104,7 +104,7 @@ SOURCE_SCHEMAS = {
     "hr_exports": HR_EXPORTS,
 }
 
-SALES_FACT = _struct(
+SALES_FACT = schema_of(
     "id string, storecode string, storename string, city string, date date, "
     "weekday string, tablestarttime string, cashsaletime string, "
     "checkno string, guest int, nationality string, feedback_id string, "
@@ -120,7 +120,7 @@ SALES_FACT = _struct(
     "updated_at timestamp_ntz")
 SALES_FACT_KEY = ["id"]
 
-PARTNER_SCORES = _struct(
+PARTNER_SCORES = schema_of(
     "result_month string, result_year string, store_code string, "
     "partner_code string, p_score decimal(5,2), five_star bigint, "
     "four_star bigint, three_star bigint, two_star bigint, one_star bigint")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +12,7 @@ from tallyhouse.operators.filters import (
 from tallyhouse.operators.upsert import KeyedTable
 from tallyhouse.plans.feedback import STAR_COLUMNS, clean_partner_code
 from tallyhouse.plans.loads import partner_scores_table
-from tallyhouse.schemas import PARTNER_SCORES_KEY, _struct
+from tallyhouse.schemas import PARTNER_SCORES_KEY, schema_of
 from tallyhouse.streaming.common import start_upsert_stream, utc_instant
 
 
@@ -57,7 +57,7 @@ def start_partner_scores_stream(feedback_stream: DataFrame, table_path: str,
                                trigger=trigger)
 
 
-HOURLY = _struct("store_code string, hour_start timestamp_ntz, responses bigint, "
+HOURLY = schema_of("store_code string, hour_start timestamp_ntz, responses bigint, "
                  "rated bigint, month date")
 
 

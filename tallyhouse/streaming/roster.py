@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.upsert import KeyedTable
 from tallyhouse.plans.employees import DEFAULT_AS_OF, ROSTER_FIELDS, employee_roster
-from tallyhouse.schemas import _struct
+from tallyhouse.schemas import schema_of
 from tallyhouse.sources import employee_records
 from tallyhouse.streaming.common import start_upsert_stream
 
-LATEST_ROSTER = _struct(
+LATEST_ROSTER = schema_of(
     "export_id bigint, EmployeeCode string, AltLangName string, FirstName string, "
     "LastName string, CreateOn string, UpdateOn string, AddressLine1 string, Age bigint, "
     "BirthDate string, BirthPlace string, DateJoin string, DateResign timestamp_ntz, "

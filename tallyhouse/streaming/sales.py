@@ -11,7 +11,7 @@ from tallyhouse.operators.keys import latest_per_key
 from tallyhouse.operators.upsert import KeyedTable
 from tallyhouse.plans.loads import sales_fact_table
 from tallyhouse.plans.sales import CHECK_KEY, sales_fact
-from tallyhouse.schemas import _struct
+from tallyhouse.schemas import schema_of
 from tallyhouse.sources import SourceTables
 from tallyhouse.streaming.common import EPOCH, start_upsert_stream
 
@@ -51,7 +51,7 @@ def start_sales_fact_stream(checks_stream: DataFrame, source_dir: str, table_pat
                                output_mode="append", trigger=trigger)
 
 
-CHECK_WINDOWS = _struct("storecode string, window_start timestamp_ntz, checks bigint, "
+CHECK_WINDOWS = schema_of("storecode string, window_start timestamp_ntz, checks bigint, "
                         "totalamount decimal(38,2), month date")
 
 

@@ -10,7 +10,7 @@ import pytest
 from tallyhouse.operators.filters import by_guest_code
 from tallyhouse.plans.employees import employee_roster
 from tallyhouse.sources import employee_records, employee_records_from_files, read_source
-from tallyhouse.schemas import SOURCE_SCHEMAS, _struct
+from tallyhouse.schemas import SOURCE_SCHEMAS, schema_of
 from tests.builders import table
 
 RECORDS = [
@@ -73,5 +73,5 @@ def test_guest_code_filter(spark):
 
 
 def test_schema_helper_parses_decimals():
-    schema = _struct("a decimal(18,2), b string")
+    schema = schema_of("a decimal(18,2), b string")
     assert schema.simpleString() == "struct<a:decimal(18,2),b:string>"

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.keys import KeyConflictError
 from tallyhouse.operators.upsert import KeyedTable, PendingLoadError, merge_rows
-from tallyhouse.schemas import _struct
+from tallyhouse.schemas import schema_of
 
-SCHEMA = _struct("k string, day string, v int, note string")
+SCHEMA = schema_of("k string, day string, v int, note string")
 
 
 def rows(spark, data):
