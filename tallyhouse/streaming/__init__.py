@@ -10,6 +10,6 @@ repeats the same idempotent load, and a restarted query continues from the
 checkpoint without counting anything twice.
 """
 
-from tallyhouse.streaming.common import start_upsert_stream, utc_instant
+from tallyhouse.streaming.common import floor_to_minutes, start_upsert_stream, utc_instant
 
-__all__ = ["start_upsert_stream", "utc_instant"]
+__all__ = ["floor_to_minutes", "start_upsert_stream", "utc_instant"]

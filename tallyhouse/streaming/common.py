@@ -10,17 +10,35 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.upsert import KeyedTable
 
-EPOCH = "1970-01-01 00:00:00"
+EPOCH_DAY = "1970-01-01"
 
 
 def utc_instant(local: Column) -> Column:
     """The zoned timestamp whose UTC wall clock equals a timestamp_ntz value.
 
-    Watermarks need zoned timestamps; this conversion does not depend on the
-    session time zone.
+    Watermarks need zoned timestamps. The value is assembled from its
+    fields with an explicit UTC zone, so the session time zone plays no
+    part (arithmetic on timestamp_ntz would pass through it).
     """
-    micros = F.timestamp_diff("MICROSECOND", F.to_timestamp_ntz(F.lit(EPOCH)), local)
-    return F.timestamp_micros(micros)
+    return F.make_timestamp(F.year(local), F.month(local), F.dayofmonth(local),
+                            F.hour(local), F.minute(local),
+                            F.date_part(F.lit("SECOND"), local), F.lit("UTC"))
+
+
+def floor_to_minutes(local: Column, minutes: int) -> Column:
+    """A timestamp_ntz truncated down to a multiple of ``minutes`` since the epoch.
+
+    Computed on calendar fields (day number, hour, minute) only, so it does
+    not depend on the session time zone or its daylight-saving gaps. NULL
+    stays NULL.
+    """
+    day_number = F.datediff(F.to_date(local), F.to_date(F.lit(EPOCH_DAY)))
+    elapsed = day_number.cast("bigint") * 1440 + F.hour(local) * 60 + F.minute(local)
+    start = F.floor(elapsed / minutes) * minutes
+    start_day = F.date_add(F.to_date(F.lit(EPOCH_DAY)), F.floor(start / 1440).cast("int"))
+    minute_of_day = (start - F.floor(start / 1440) * 1440).cast("int")
+    return F.make_timestamp_ntz(F.year(start_day), F.month(start_day), F.dayofmonth(start_day),
+                                (minute_of_day / 60).cast("int"), minute_of_day % 60, F.lit(0))
 
 
 def start_upsert_stream(stream: DataFrame, table: KeyedTable, name: str,

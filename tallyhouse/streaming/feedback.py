@@ -13,7 +13,7 @@ from tallyhouse.operators.upsert import KeyedTable
 from tallyhouse.plans.feedback import STAR_COLUMNS, clean_partner_code
 from tallyhouse.plans.loads import partner_scores_table
 from tallyhouse.schemas import PARTNER_SCORES_KEY, schema_of
-from tallyhouse.streaming.common import start_upsert_stream, utc_instant
+from tallyhouse.streaming.common import floor_to_minutes, start_upsert_stream, utc_instant
 
 
 def partner_score_totals(feedback: DataFrame, since_local: str = DEFAULT_FEEDBACK_SINCE,
@@ -73,8 +73,8 @@ def store_feedback_hourly(feedback: DataFrame, max_delay_hours: int = 48,
     """
     on_time = feedback.where(
         F.col("received_at") <= F.col("date") + F.expr(f"INTERVAL {int(max_delay_hours)} HOURS"))
-    hour_start = F.date_trunc("hour", local_time(F.col("date"), offset_hours))
-    keyed = on_time.withColumn("hour_start", hour_start.cast("timestamp_ntz"))
+    hour_start = floor_to_minutes(local_time(F.col("date"), offset_hours), 60)
+    keyed = on_time.withColumn("hour_start", hour_start)
     if watermark:
         keyed = keyed.withColumn("_event", utc_instant(F.col("hour_start"))) \
             .withWatermark("_event", watermark).dropDuplicatesWithinWatermark(["response_id"])

@@ -13,7 +13,7 @@ from tallyhouse.plans.loads import sales_fact_table
 from tallyhouse.plans.sales import CHECK_KEY, sales_fact
 from tallyhouse.schemas import schema_of
 from tallyhouse.sources import SourceTables
-from tallyhouse.streaming.common import EPOCH, start_upsert_stream
+from tallyhouse.streaming.common import floor_to_minutes, start_upsert_stream
 
 
 def fact_of_checks(checks: DataFrame, src: SourceTables,
@@ -55,13 +55,6 @@ CHECK_WINDOWS = schema_of("storecode string, window_start timestamp_ntz, checks
                         "totalamount decimal(38,2), month date")
 
 
-def window_start(ts, minutes: int):
-    """``ts`` truncated down to a multiple of ``minutes`` (NULL stays NULL)."""
-    epoch = F.to_timestamp_ntz(F.lit(EPOCH))
-    elapsed = F.timestamp_diff("MINUTE", epoch, ts)
-    return F.timestamp_add("MINUTE", F.floor(elapsed / minutes) * minutes, epoch)
-
-
 def check_windows(checks: DataFrame, minutes: int = 15) -> DataFrame:
     """Checks and takings per store and ``minutes``-long window of last update.
 
@@ -69,7 +62,7 @@ def check_windows(checks: DataFrame, minutes: int = 15) -> DataFrame:
     the running totals of all windows stay in the state store. A check
     without an update time counts in a window of its own (NULL).
     """
-    start = window_start(F.col("update"), minutes)
+    start = floor_to_minutes(F.col("update"), minutes)
     counts = checks.groupBy("storecode", start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("checks"),
         F.sum("totalamount").cast("decimal(38,2)").alias("totalamount"))

@@ -98,3 +98,41 @@ def test_order_level_joins_share_one_shuffle_of_the_checks(spark, source_dir):
                       if "Exchange hashpartitioning(storecode" in line and "checkno" in line]
     assert len(check_shuffles) == 1
     assert "partial_sum" in lines[check_shuffles[0] + 1]
+
+
+def test_time_buckets_do_not_depend_on_the_session_time_zone(spark, source_dir):
+    from tallyhouse.sources import read_source
+    from tallyhouse.streaming.feedback import store_feedback_hourly
+    from tallyhouse.streaming.sales import check_windows
+
+    def buckets():
+        checks = read_source(spark, source_dir, "pos_checks")
+        responses = read_source(spark, source_dir, "feedback")
+        return (sorted(map(repr, map(tuple, check_windows(checks).collect()))),
+                sorted(map(repr, map(tuple, store_feedback_hourly(responses).collect()))))
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        base = buckets()
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert buckets() == base
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_window_floor_in_a_daylight_saving_gap(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from tallyhouse.streaming.common import floor_to_minutes
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        # 02:20 on this day does not exist in New York; as a wall-clock value it still floors
+        df = spark.createDataFrame([(dt.datetime(2024, 3, 10, 2, 20),)], "t timestamp_ntz")
+        assert df.select(floor_to_minutes(F.col("t"), 15)).first()[0] == \
+            dt.datetime(2024, 3, 10, 2, 15)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
