@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import (
     business_date, concat_text, order_channel, padded_weekday, region, service_type,
     table_type)
-from tallyhouse.functions.codes import OWN_BYOD, OWN_DELIVERY, decode, order_channel_labels
+from tallyhouse.functions.codes import (
+    ORDER_CHANNELS, OWN_BYOD, OWN_DELIVERY, UNKNOWN_CHANNEL, decode, order_channel_labels)
 from tallyhouse.operators.filters import (
     DEFAULT_SALES_SINCE, LOCAL_OFFSET_HOURS, first_order_lines, live_checks,
     sales_since, voucher_lines)
@@ -119,32 +120,6 @@ def _checked(value, name: str, what: str):
         f"{what} lookup matches more than one row for a check"))).otherwise(value)
 
 
-def _enriched_checks(checks: DataFrame, lines: DataFrame, order_lines: DataFrame,
-                     stores: DataFrame, attrs: DataFrame, seats: DataFrame,
-                     since: str, until: str | None, own_delivery: str,
-                     own_byod: str) -> DataFrame:
-    """Checks in the date range joined with every lookup and its match count."""
-    def dated(df: DataFrame) -> DataFrame:
-        df = sales_since(df, since)
-        return df if until is None else df.where(F.col("date") <= F.lit(until))
-
-    headers = dated(checks).withColumn("_code", guest_code(F.col("guestattribute")))
-    store_rows = _lookup(stores, ["storecode"], {"shortname": "shortname", "city": "_city"},
-                         "store")
-    attr_rows = _lookup(attrs.withColumnRenamed("attributecode", "_code"),
-                        ["storecode", "_code"], {"attributename": "attributename"}, "attr")
-    seat_rows = _lookup(seats, ["storecode", "tableno"], {"tabletype": "tabletype"}, "seat")
-    channel_rows = _channel_lookup(dated(order_lines), own_delivery, own_byod)
-    vouchers = voucher_sales_by_order(dated(lines))
-    return (headers
-            .join(store_rows, "storecode", "left")
-            .join(attr_rows, ["storecode", "_code"], "left")
-            .join(seat_rows, ["storecode", "tableno"], "left")
-            .join(channel_rows, ORDER_KEY, "left")
-            .join(vouchers, ORDER_KEY, "left")
-            .withColumn("vouchersale", F.try_element_at(F.col("_vouchers"), F.col("checkno"))))
-
-
 def voucher_sales_by_order(lines: DataFrame, prefix: str = "9988") -> DataFrame:
     """Voucher sales of each order as a map from check number to amount.
 
@@ -165,12 +140,14 @@ def voucher_sales_by_order(lines: DataFrame, prefix: str = "9988") -> DataFrame:
 def _channel_lookup(order_lines: DataFrame, own_delivery: str, own_byod: str) -> DataFrame:
     """First-order-line channel per order, unique per order key.
 
-    The decoded label is carried as its position in a fixed label list, so
-    the per-order aggregation is a hash aggregation on integers.
+    Codes are mapped straight to the position of their label, so the
+    per-order aggregation is a hash aggregation on integers.
     """
     labels = order_channel_labels(own_delivery, own_byod)
-    position = decode(order_channel(F.col("orderby"), own_delivery, own_byod),
-                      {label: str(i) for i, label in enumerate(labels)}).cast("int")
+    mapping = {**ORDER_CHANNELS, "8": own_delivery, "9": own_delivery, "O": own_byod}
+    position = decode(F.coalesce(F.col("orderby"), F.lit("0")),
+                      {code: str(labels.index(label)) for code, label in mapping.items()},
+                      str(labels.index(UNKNOWN_CHANNEL))).cast("int")
     grouped = first_order_lines(order_lines).groupBy(*ORDER_KEY).agg(
         F.min(position).alias("_channel"), F.count(F.lit(1)).alias("_order_matches"))
     return grouped.select(*ORDER_KEY, F.element_at(
@@ -178,6 +155,32 @@ def _channel_lookup(order_lines: DataFrame, own_delivery: str, own_byod: str) ->
         "_order_matches")
 
 
+def _enriched_checks(checks: DataFrame, lines: DataFrame, order_lines: DataFrame,
+                     stores: DataFrame, attrs: DataFrame, seats: DataFrame,
+                     since: str, until: str | None, own_delivery: str,
+                     own_byod: str) -> DataFrame:
+    """Checks in the date range joined with every lookup and its match count."""
+    def dated(df: DataFrame) -> DataFrame:
+        df = sales_since(df, since)
+        return df if until is None else df.where(F.col("date") <= F.lit(until))
+
+    headers = dated(checks).withColumn("_code", guest_code(F.col("guestattribute")))
+    store_rows = _lookup(stores, ["storecode"], {"shortname": "shortname", "city": "_city"},
+                         "store")
+    attr_rows = _lookup(attrs.withColumnRenamed("attributecode", "_code"),
+                        ["storecode", "_code"], {"attributename": "attributename"}, "attr")
+    seat_rows = _lookup(seats, ["storecode", "tableno"], {"tabletype": "tabletype"}, "seat")
+    channel_rows = _channel_lookup(dated(order_lines), own_delivery, own_byod)
+    vouchers = voucher_sales_by_order(dated(lines))
+    return (headers
+            .join(store_rows, "storecode", "left")
+            .join(attr_rows, ["storecode", "_code"], "left")
+            .join(seat_rows, ["storecode", "tableno"], "left")
+            .join(channel_rows, ORDER_KEY, "left")
+            .join(vouchers, ORDER_KEY, "left")
+            .withColumn("vouchersale", F.try_element_at(F.col("_vouchers"), F.col("checkno"))))
+
+
 def sales_fact(checks: DataFrame, lines: DataFrame, order_lines: DataFrame,
                stores: DataFrame, attrs: DataFrame, seats: DataFrame,
                since: str = DEFAULT_SALES_SINCE, until: str | None = None,
