@@ -18,7 +18,9 @@ of stores), so Spark broadcasts them when its size check
 otherwise; the voucher lines are aggregated map-side before their shuffle,
 so the fact never fans out over item lines. Each lookup is reduced to one
 row per join key (with a match count), which lets Catalyst remove the join
-from reports that read none of its columns.
+from reports that read none of its columns. No lookup collects values into
+a list, so a hot store, day or order is never gathered into one row; skewed
+join partitions are split by adaptive execution.
 """
 
 from __future__ import annotations
@@ -120,23 +122,6 @@ def _checked(value, name: str, what: str):
         f"{what} lookup matches more than one row for a check"))).otherwise(value)
 
 
-def voucher_sales_by_order(lines: DataFrame, prefix: str = "9988") -> DataFrame:
-    """Voucher sales of each order as a map from check number to amount.
-
-    Keying the totals by order lets the fact join them on the same key as
-    the order channel, so the checks are shuffled once for both joins. The
-    lines are summed per check with a map-side partial step first, so even
-    an order holding a large share of the lines is combined before any
-    shuffle; only the per-check totals move again, to the order key. Lines
-    without an order number can never match a check and are skipped.
-    """
-    per_check = voucher_lines(lines, prefix).where(
-        F.col("checkno").isNotNull() & F.col("orderno").isNotNull()
-    ).groupBy(*VOUCHER_KEY).agg(F.sum("totalwithoutvat").cast(MONEY).alias("vouchersale"))
-    return per_check.groupBy(*ORDER_KEY).agg(F.map_from_entries(F.collect_list(
-        F.struct("checkno", "vouchersale"))).alias("_vouchers"))
-
-
 def _channel_lookup(order_lines: DataFrame, own_delivery: str, own_byod: str) -> DataFrame:
     """First-order-line channel per order, unique per order key.
 
@@ -171,14 +156,16 @@ def _enriched_checks(checks: DataFrame, lines: DataFrame, order_lines: DataFrame
                         ["storecode", "_code"], {"attributename": "attributename"}, "attr")
     seat_rows = _lookup(seats, ["storecode", "tableno"], {"tabletype": "tabletype"}, "seat")
     channel_rows = _channel_lookup(dated(order_lines), own_delivery, own_byod)
-    vouchers = voucher_sales_by_order(dated(lines))
+    # One row per check and order: summed map-side before its shuffle, and
+    # unique on the join key, so it neither fans out nor survives in plans
+    # that do not read it.
+    vouchers = voucher_sales(dated(lines))
     return (headers
             .join(store_rows, "storecode", "left")
             .join(attr_rows, ["storecode", "_code"], "left")
             .join(seat_rows, ["storecode", "tableno"], "left")
             .join(channel_rows, ORDER_KEY, "left")
-            .join(vouchers, ORDER_KEY, "left")
-            .withColumn("vouchersale", F.try_element_at(F.col("_vouchers"), F.col("checkno"))))
+            .join(vouchers, VOUCHER_KEY, "left"))
 
 
 def sales_fact(checks: DataFrame, lines: DataFrame, order_lines: DataFrame,

@@ -77,7 +77,7 @@ def test_reports_plan_only_the_lookups_they_read(spark, source_dir):
     assert "Join" not in plan
 
 
-def test_order_level_joins_share_one_shuffle_of_the_checks(spark, source_dir):
+def test_large_lookups_are_combined_before_their_shuffles(spark, source_dir):
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     old = {k: spark.conf.get(k) for k in settings}
     try:
@@ -88,16 +88,12 @@ def test_order_level_joins_share_one_shuffle_of_the_checks(spark, source_dir):
         for k, v in old.items():
             spark.conf.set(k, v)
     lines = plan.splitlines()
-    order_shuffles = [line for line in lines
-                      if "Exchange hashpartitioning(storecode" in line and "orderno" in line
-                      and "checkno" not in line]
-    # checks, first order lines and voucher totals: one shuffle each on the order key
-    assert len(order_shuffles) == 3
-    # the only shuffle on the check key carries voucher lines already summed map-side
-    check_shuffles = [i for i, line in enumerate(lines)
-                      if "Exchange hashpartitioning(storecode" in line and "checkno" in line]
-    assert len(check_shuffles) == 1
-    assert "partial_sum" in lines[check_shuffles[0] + 1]
+    below_shuffles = [lines[i + 1] for i, line in enumerate(lines)
+                      if "Exchange hashpartitioning" in line and "orderno" in line]
+    lookups = [line for line in below_shuffles if "Aggregate" in line]
+    # first order lines and voucher lines: each combined map-side before its shuffle
+    assert len(lookups) == 2 and all("partial_" in line for line in lookups)
+    assert "collect_list" not in plan
 
 
 def test_time_buckets_do_not_depend_on_the_session_time_zone(spark, source_dir):
