@@ -25,6 +25,7 @@ from tallyhouse.operators.quarantine import rule_violations
 from tallyhouse.operators.ranking import top_n
 from tallyhouse.plans.sales import sales_fact_from
 from tallyhouse.schemas import PARTNER_SCORES_KEY
+from tallyhouse.session import new_run_folder
 from tallyhouse.sources import SourceTables
 from tallyhouse.operators.filters import DEFAULT_SALES_SINCE
 
@@ -234,7 +235,22 @@ def partner_scores_job(spark: SparkSession, source_dir: str,
 
 
 def partner_scores_merged_partners_job(spark: SparkSession, source_dir: str,
-                                       since_local: str = DEFAULT_FEEDBACK_SINCE) -> DataFrame:
+                                       since_local: str = DEFAULT_FEEDBACK_SINCE,
+                                       table_path: str | None = None) -> DataFrame:
+    """Merged-partner scores, upserted into the keyed score table at
+    ``table_path`` (default: a new table below the shared folder); returns
+    the table."""
+    from tallyhouse.plans.loads import partner_scores_table
+
+    scores = merged_partner_scores(spark, source_dir, since_local)
+    table = partner_scores_table(spark, table_path or new_run_folder(spark, "partner_scores"))
+    table.upsert(scores)
+    return table.read()
+
+
+def merged_partner_scores(spark: SparkSession, source_dir: str,
+                          since_local: str = DEFAULT_FEEDBACK_SINCE) -> DataFrame:
+    """Merged-partner scores over a source folder, without loading them."""
     return partner_scores(SourceTables(spark, source_dir).feedback, since_local,
                           merge_partner_variants=True)
 
@@ -245,22 +261,24 @@ def partner_scores_key_check_job(spark: SparkSession, source_dir: str) -> DataFr
 
 def feedback_dedup_job(spark: SparkSession, source_dir: str,
                        output_path: str | None = None) -> DataFrame:
-    """Each response once; with ``output_path`` written there and read back."""
+    """Write each response once to ``output_path`` (default: a new folder
+    below the shared folder) and return the written table."""
     clean = unique_responses(SourceTables(spark, source_dir).feedback)
-    if output_path is None:
-        return clean
+    output_path = output_path or new_run_folder(spark, "feedback_clean")
     clean.write.mode("overwrite").parquet(output_path)
-    return spark.read.parquet(output_path)
+    return spark.read.schema(clean.schema).parquet(output_path)
 
 
 def feedback_validation_job(spark: SparkSession, source_dir: str,
                             quarantine_path: str | None = None) -> DataFrame:
+    """Write the quarantined responses (one row per response and failed rule)
+    to a side table (default: a new folder below the shared folder) and
+    return it."""
     src = SourceTables(spark, source_dir)
     violations = feedback_validation(src.feedback, src.stores)
-    if quarantine_path is None:
-        return violations
+    quarantine_path = quarantine_path or new_run_folder(spark, "feedback_quarantine")
     violations.write.mode("overwrite").parquet(quarantine_path)
-    return spark.read.parquet(quarantine_path)
+    return spark.read.schema(violations.schema).parquet(quarantine_path)
 
 
 def late_feedback_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -268,7 +286,7 @@ def late_feedback_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def partner_score_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return partner_score_trend(partner_scores_merged_partners_job(spark, source_dir))
+    return partner_score_trend(merged_partner_scores(spark, source_dir))
 
 
 def store_feedback_monthly_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -276,7 +294,7 @@ def store_feedback_monthly_job(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def partner_leaderboard_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return partner_leaderboard(partner_scores_merged_partners_job(spark, source_dir))
+    return partner_leaderboard(merged_partner_scores(spark, source_dir))
 
 
 def feedback_status_channel_mix_job(spark: SparkSession, source_dir: str) -> DataFrame:

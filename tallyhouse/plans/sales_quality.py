@@ -18,6 +18,7 @@ from tallyhouse.functions.codes import ORDER_CHANNELS, REGION_BY_CITY, TABLE_TYP
 from tallyhouse.operators.filters import first_order_lines
 from tallyhouse.operators.quarantine import clean_rows, rule_violations
 from tallyhouse.plans.sales import CHECK_KEY
+from tallyhouse.session import new_run_folder
 from tallyhouse.sources import SourceTables
 
 TOTAL = "decimal(38,2)"
@@ -170,14 +171,11 @@ def late_check_updates_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def raw_checks_validation_job(spark: SparkSession, source_dir: str,
                               quarantine_path: str | None = None) -> DataFrame:
-    """Rule violations of the raw checks.
-
-    With ``quarantine_path`` the violations are written there as a side table
-    and read back from it.
-    """
+    """Write the rule violations of the raw checks to a side table (default:
+    a new folder below the shared folder) and return it; :func:`valid_checks`
+    passes the clean rows on."""
     src = SourceTables(spark, source_dir)
     violations = raw_checks_validation(src.pos_checks, src.stores)
-    if quarantine_path is None:
-        return violations
+    quarantine_path = quarantine_path or new_run_folder(spark, "checks_quarantine")
     violations.write.mode("overwrite").parquet(quarantine_path)
-    return spark.read.parquet(quarantine_path)
+    return spark.read.schema(violations.schema).parquet(quarantine_path)
