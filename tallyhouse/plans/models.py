@@ -55,12 +55,18 @@ def store_clustering(profiles: DataFrame, k: int = 6, seed: int = 7,
 
     Spark ML's k-means gives the start; Lloyd steps then run to a fixed
     point, where every store is at least as close to its own cluster's mean
-    profile as to any other cluster's.
+    profile as to any other cluster's. With fewer distinct profiles than
+    ``k`` there are as many clusters as distinct profiles.
     """
     ensure_checkpoint_dir(profiles.sparkSession)
     features = [c for c in profiles.columns if c != "storecode"]
+    # k distinct profiles are needed for k non-empty clusters
+    distinct_profiles = profiles.select(*features).distinct().count()
+    if distinct_profiles == 0:
+        return profiles.select("storecode", F.lit(None).cast("int").alias("cluster")).limit(0)
+    k = min(k, distinct_profiles)
     vectors = VectorAssembler(inputCols=features, outputCol="_features").transform(profiles)
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="_features",
+    model = KMeans(k=max(k, 2), seed=seed, maxIter=100, tol=0.0, featuresCol="_features",
                    predictionCol="cluster").fit(vectors)
     assigned = model.transform(vectors).select("storecode", *features, "cluster")
     for _ in range(max_refinements):

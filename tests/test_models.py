@@ -67,3 +67,12 @@ def test_rating_prediction_beats_store_means(spark, source_dir):
     error = test.join(predicted, "response_id").agg(
         F.avg(F.abs(F.col("predicted") - F.col("label")))).first()[0]
     assert error <= 0.97 * baseline
+
+
+def test_few_stores_give_fewer_clusters(spark):
+    from tallyhouse.plans.models import store_clustering
+    # three made-up store profiles, two of them equal
+    rows = [("s1", 0.5, 0.5), ("s2", 0.5, 0.5), ("s3", 0.9, 0.1)]
+    profiles = spark.createDataFrame(rows, "storecode string, day_0 double, type_0 double")
+    labels = {r["storecode"]: r["cluster"] for r in store_clustering(profiles, k=6).collect()}
+    assert labels["s1"] == labels["s2"] != labels["s3"]

@@ -159,3 +159,19 @@ def test_null_partition_value_is_merged(spark, keyed):
     table.create(rows(spark, [("a", None, 1, "x"), ("b", "1", 2, "y")]))
     table.upsert(rows(spark, [("a", None, 5, "z")]))
     assert content(table.read()) == [("a", None, 5, "z"), ("b", "1", 2, "y")]
+
+
+def test_daily_refresh_rewrites_only_that_day(spark, data_root, tmp_path):
+    from tallyhouse.plans.loads import refresh_sales_day, sales_fact_table
+    from tallyhouse.plans.sales import sales_fact_from
+    from tallyhouse.sources import SourceTables
+    raw = f"{data_root}/sf0.001"
+    path = tmp_path / "fact"
+    table = sales_fact_table(spark, str(path))
+    table.create(sales_fact_from(SourceTables(spark, raw), since="20240610", until="20240620"))
+    before = {p.name: sorted(f.name for f in p.iterdir()) for p in path.glob("date=*")}
+    report = refresh_sales_day(spark, str(path), raw, "2024-06-15")
+    after = {p.name: sorted(f.name for f in p.iterdir()) for p in path.glob("date=*")}
+    assert report.partitions == ["date=2024-06-14"]
+    changed = {name for name in before if before[name] != after[name]}
+    assert changed <= {"date=2024-06-14"} and set(after) == set(before)
