@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import business_date, is_time_of_day, month_start
-from tallyhouse.operators.filters import DEFAULT_SALES_SINCE
+from tallyhouse.operators.filters import DEFAULT_SALES_SINCE, live_checks
 from tallyhouse.operators.ranking import competition_rank, top_n
-from tallyhouse.plans.sales import live_sales, sales_fact_from
+from tallyhouse.plans.sales import sales_fact_from
 from tallyhouse.sources import SourceTables
 
 TOTAL = "decimal(38,2)"
@@ -231,82 +231,95 @@ def item_daily_sales(lines: DataFrame) -> DataFrame:
         F.sum("totalbyprice").cast(TOTAL).alias("revenue"))
 
 
-# Jobs over a source folder.
+# Jobs over a source folder. With ``fact_path`` they read the loaded sales
+# fact table instead of recomputing the fact.
 
-def _live(spark: SparkSession, source_dir: str, since: str) -> DataFrame:
-    return live_sales(SourceTables(spark, source_dir), since)
+def fact_rows(spark: SparkSession, source_dir: str, since: str = DEFAULT_SALES_SINCE,
+              fact_path: str | None = None) -> DataFrame:
+    """Fact rows since the cutoff: from the loaded fact table at ``fact_path``
+    (pruned to the dates needed) or, without it, computed from the raw tables."""
+    if fact_path is None:
+        return sales_fact_from(SourceTables(spark, source_dir), since)
+    from tallyhouse.plans.loads import sales_fact_table
+    first_day = F.to_date(F.lit(since), "yyyyMMdd")
+    return sales_fact_table(spark, fact_path).read().where(F.col("date") >= first_day)
 
 
-def daily_store_sales_job(spark, source_dir, since=DEFAULT_SALES_SINCE):
-    return daily_store_sales(_live(spark, source_dir, since))
+def _live(spark: SparkSession, source_dir: str, since: str,
+          fact_path: str | None = None) -> DataFrame:
+    return live_checks(fact_rows(spark, source_dir, since, fact_path))
 
 
-def region_daily_sales_job(spark, source_dir, since=DEFAULT_SALES_SINCE):
-    return region_daily_sales(_live(spark, source_dir, since))
+def daily_store_sales_job(spark, source_dir, since=DEFAULT_SALES_SINCE, fact_path=None):
+    return daily_store_sales(_live(spark, source_dir, since, fact_path))
 
 
-def service_type_monthly_sales_job(spark, source_dir, since=DEFAULT_SALES_SINCE):
-    return service_type_monthly_sales(_live(spark, source_dir, since))
+def region_daily_sales_job(spark, source_dir, since=DEFAULT_SALES_SINCE, fact_path=None):
+    return region_daily_sales(_live(spark, source_dir, since, fact_path))
 
 
-def channel_mix_monthly_job(spark, source_dir, since=DEFAULT_SALES_SINCE):
-    return channel_mix_monthly(_live(spark, source_dir, since))
+def service_type_monthly_sales_job(spark, source_dir, since=DEFAULT_SALES_SINCE, fact_path=None):
+    return service_type_monthly_sales(_live(spark, source_dir, since, fact_path))
 
 
-def nationality_mix_monthly_job(spark, source_dir, since=DEFAULT_SALES_SINCE):
-    return nationality_mix_monthly(_live(spark, source_dir, since))
+def channel_mix_monthly_job(spark, source_dir, since=DEFAULT_SALES_SINCE, fact_path=None):
+    return channel_mix_monthly(_live(spark, source_dir, since, fact_path))
 
 
-def weekday_sales_profile_job(spark, source_dir, since=DEFAULT_SALES_SINCE):
-    return weekday_sales_profile(_live(spark, source_dir, since))
+def nationality_mix_monthly_job(spark, source_dir, since=DEFAULT_SALES_SINCE, fact_path=None):
+    return nationality_mix_monthly(_live(spark, source_dir, since, fact_path))
 
 
-def voucher_share_monthly_job(spark, source_dir, since=DEFAULT_SALES_SINCE):
-    return voucher_share_monthly(_live(spark, source_dir, since))
+def weekday_sales_profile_job(spark, source_dir, since=DEFAULT_SALES_SINCE, fact_path=None):
+    return weekday_sales_profile(_live(spark, source_dir, since, fact_path))
 
 
-def hourly_check_counts_job(spark, source_dir, since=DEFAULT_SALES_SINCE):
-    return hourly_check_counts(_live(spark, source_dir, since))
+def voucher_share_monthly_job(spark, source_dir, since=DEFAULT_SALES_SINCE, fact_path=None):
+    return voucher_share_monthly(_live(spark, source_dir, since, fact_path))
 
 
-def guest_spend_monthly_job(spark, source_dir, since=DEFAULT_SALES_SINCE):
-    return guest_spend_monthly(_live(spark, source_dir, since))
+def hourly_check_counts_job(spark, source_dir, since=DEFAULT_SALES_SINCE, fact_path=None):
+    return hourly_check_counts(_live(spark, source_dir, since, fact_path))
 
 
-def discount_ratio_monthly_job(spark, source_dir, since=DEFAULT_SALES_SINCE):
-    return discount_ratio_monthly(_live(spark, source_dir, since))
+def guest_spend_monthly_job(spark, source_dir, since=DEFAULT_SALES_SINCE, fact_path=None):
+    return guest_spend_monthly(_live(spark, source_dir, since, fact_path))
 
 
-def payment_mix_monthly_job(spark, source_dir, since=DEFAULT_SALES_SINCE):
-    return payment_mix_monthly(_live(spark, source_dir, since))
+def discount_ratio_monthly_job(spark, source_dir, since=DEFAULT_SALES_SINCE, fact_path=None):
+    return discount_ratio_monthly(_live(spark, source_dir, since, fact_path))
 
 
-def table_type_mix_job(spark, source_dir, since=DEFAULT_SALES_SINCE):
-    return table_type_mix(_live(spark, source_dir, since))
+def payment_mix_monthly_job(spark, source_dir, since=DEFAULT_SALES_SINCE, fact_path=None):
+    return payment_mix_monthly(_live(spark, source_dir, since, fact_path))
 
 
-def deleted_check_rate_job(spark, source_dir, since=DEFAULT_SALES_SINCE):
-    return deleted_check_rate(sales_fact_from(SourceTables(spark, source_dir), since))
+def table_type_mix_job(spark, source_dir, since=DEFAULT_SALES_SINCE, fact_path=None):
+    return table_type_mix(_live(spark, source_dir, since, fact_path))
 
 
-def top_stores_per_region_month_job(spark, source_dir, since=DEFAULT_SALES_SINCE):
-    return top_stores_per_region_month(_live(spark, source_dir, since))
+def deleted_check_rate_job(spark, source_dir, since=DEFAULT_SALES_SINCE, fact_path=None):
+    return deleted_check_rate(fact_rows(spark, source_dir, since, fact_path))
 
 
-def store_rank_in_region_job(spark, source_dir, since=DEFAULT_SALES_SINCE):
-    return store_rank_in_region(_live(spark, source_dir, since))
+def top_stores_per_region_month_job(spark, source_dir, since=DEFAULT_SALES_SINCE, fact_path=None):
+    return top_stores_per_region_month(_live(spark, source_dir, since, fact_path))
 
 
-def store_sales_month_over_month_job(spark, source_dir, since=DEFAULT_SALES_SINCE):
-    return store_sales_month_over_month(_live(spark, source_dir, since))
+def store_rank_in_region_job(spark, source_dir, since=DEFAULT_SALES_SINCE, fact_path=None):
+    return store_rank_in_region(_live(spark, source_dir, since, fact_path))
 
 
-def rolling_7day_store_sales_job(spark, source_dir, since=DEFAULT_SALES_SINCE):
-    return rolling_7day_store_sales(_live(spark, source_dir, since))
+def store_sales_month_over_month_job(spark, source_dir, since=DEFAULT_SALES_SINCE, fact_path=None):
+    return store_sales_month_over_month(_live(spark, source_dir, since, fact_path))
 
 
-def month_to_date_sales_job(spark, source_dir, since=DEFAULT_SALES_SINCE):
-    return month_to_date_sales(_live(spark, source_dir, since))
+def rolling_7day_store_sales_job(spark, source_dir, since=DEFAULT_SALES_SINCE, fact_path=None):
+    return rolling_7day_store_sales(_live(spark, source_dir, since, fact_path))
+
+
+def month_to_date_sales_job(spark, source_dir, since=DEFAULT_SALES_SINCE, fact_path=None):
+    return month_to_date_sales(_live(spark, source_dir, since, fact_path))
 
 
 def top_items_monthly_job(spark, source_dir, since=DEFAULT_SALES_SINCE):

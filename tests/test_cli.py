@@ -1,5 +1,7 @@
 """The command line runs jobs and loads end to end."""
 
+import re
+
 import pyspark.sql
 
 from tallyhouse import __main__ as cli
@@ -19,3 +21,18 @@ def test_job_and_loads(spark, data_root, tmp_path, monkeypatch):
     loaded = sales_fact_table(spark, table).read()
     assert loaded.count() == loaded.select("id").distinct().count() > 0
     cli.main(["load-scores", raw, str(tmp_path / "scores"), "--merge-partner-variants"])
+
+
+def test_reports_read_the_loaded_fact(spark, data_root, tmp_path):
+    from tallyhouse.plans.loads import sales_fact_table
+    from tallyhouse.plans.sales import sales_fact_from
+    from tallyhouse.plans.sales_reports import daily_store_sales_job
+    from tallyhouse.sources import SourceTables
+    raw = f"{data_root}/sf0.001"
+    table = str(tmp_path / "fact")
+    sales_fact_table(spark, table).create(sales_fact_from(SourceTables(spark, raw)))
+    from_raw = sorted(map(tuple, daily_store_sales_job(spark, raw).collect()))
+    from_table = daily_store_sales_job(spark, raw, fact_path=table)
+    assert sorted(map(tuple, from_table.collect())) == from_raw
+    plan = from_table._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*\(date#\d+ >= 2024-01-01\)", plan)
