@@ -23,7 +23,7 @@ from tallyhouse.operators.filters import (
 from tallyhouse.operators.keys import duplicate_keys, one_row_per_key
 from tallyhouse.operators.quarantine import rule_violations
 from tallyhouse.operators.ranking import top_n
-from tallyhouse.plans.sales import sales_fact_from
+from tallyhouse.plans.sales_reports import fact_rows
 from tallyhouse.schemas import PARTNER_SCORES_KEY
 from tallyhouse.session import new_run_folder
 from tallyhouse.sources import SourceTables
@@ -302,18 +302,21 @@ def feedback_status_channel_mix_job(spark: SparkSession, source_dir: str) -> Dat
 
 
 def feedback_check_link_job(spark: SparkSession, source_dir: str,
-                            since: str = DEFAULT_SALES_SINCE) -> DataFrame:
-    src = SourceTables(spark, source_dir)
-    return feedback_check_link(src.feedback, sales_fact_from(src, since))
+                            since: str = DEFAULT_SALES_SINCE,
+                            fact_path: str | None = None) -> DataFrame:
+    fact = fact_rows(spark, source_dir, since, fact_path)
+    return feedback_check_link(SourceTables(spark, source_dir).feedback, fact)
 
 
 def response_rate_by_store_job(spark: SparkSession, source_dir: str,
-                               since: str = DEFAULT_SALES_SINCE) -> DataFrame:
-    src = SourceTables(spark, source_dir)
-    return response_rate_by_store(src.feedback, sales_fact_from(src, since).where(is_live()))
+                               since: str = DEFAULT_SALES_SINCE,
+                               fact_path: str | None = None) -> DataFrame:
+    live = fact_rows(spark, source_dir, since, fact_path).where(is_live())
+    return response_rate_by_store(SourceTables(spark, source_dir).feedback, live)
 
 
 def rating_by_nationality_job(spark: SparkSession, source_dir: str,
-                              since: str = DEFAULT_SALES_SINCE) -> DataFrame:
-    src = SourceTables(spark, source_dir)
-    return rating_by_nationality(src.feedback, sales_fact_from(src, since).where(is_live()))
+                              since: str = DEFAULT_SALES_SINCE,
+                              fact_path: str | None = None) -> DataFrame:
+    live = fact_rows(spark, source_dir, since, fact_path).where(is_live())
+    return rating_by_nationality(SourceTables(spark, source_dir).feedback, live)
