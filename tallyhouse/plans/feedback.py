@@ -18,16 +18,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import exact_mean, month_start, parse_rating
 from tallyhouse.operators.filters import (
-    DEFAULT_FEEDBACK_SINCE, LOCAL_OFFSET_HOURS, completed_dine_in, feedback_since,
-    is_live, local_time)
+    DEFAULT_FEEDBACK_SINCE, DEFAULT_SALES_SINCE, LOCAL_OFFSET_HOURS, completed_dine_in,
+    feedback_since, is_live, local_time)
 from tallyhouse.operators.keys import duplicate_keys, one_row_per_key
 from tallyhouse.operators.quarantine import rule_violations
 from tallyhouse.operators.ranking import top_n
+from tallyhouse.plans.loads import partner_scores_table
 from tallyhouse.plans.sales_reports import fact_rows
 from tallyhouse.schemas import PARTNER_SCORES_KEY
 from tallyhouse.session import new_run_folder
 from tallyhouse.sources import SourceTables
-from tallyhouse.operators.filters import DEFAULT_SALES_SINCE
 
 STAR_COLUMNS = ["five_star", "four_star", "three_star", "two_star", "one_star"]
 UNKNOWN_PARTNER = "Unknown"
@@ -240,8 +240,6 @@ def partner_scores_merged_partners_job(spark: SparkSession, source_dir: str,
     """Merged-partner scores, upserted into the keyed score table at
     ``table_path`` (default: a new table below the shared folder); returns
     the table."""
-    from tallyhouse.plans.loads import partner_scores_table
-
     scores = merged_partner_scores(spark, source_dir, since_local)
     table = partner_scores_table(spark, table_path or new_run_folder(spark, "partner_scores"))
     table.upsert(scores)
