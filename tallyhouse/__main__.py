@@ -38,6 +38,8 @@ def main(argv: list[str] | None = None) -> None:
     job.add_argument("source_dir")
     job.add_argument("output")
     job.add_argument("--fact", help="read the loaded sales fact table here (sales reports)")
+    job.add_argument("--mode", default="errorifexists",
+                     help="write mode for OUT (errorifexists, overwrite, append)")
     sales = commands.add_parser("load-sales", help="upsert the sales fact since a cutoff")
     sales.add_argument("source_dir")
     sales.add_argument("table")
@@ -56,7 +58,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "job":
         options = {"fact_path": args.fact} if args.fact else {}
         result = find_job(args.name)(spark, args.source_dir, **options)
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode(args.mode).parquet(args.output)
     elif args.command == "load-sales":
         from tallyhouse.plans.loads import sales_fact_table
         from tallyhouse.plans.sales import sales_fact_from

@@ -14,9 +14,10 @@ A load runs in steps, each recorded below ``<table>/_loads/<load_id>/``
 1. The batch's keys are checked on a plan that reads only the key
    columns; a repeated or NULL key rejects the load before anything is
    written.
-2. ``merged/``: only the partitions the batch touches are read from the
-   table (partition pruning), merged with the batch and written, followed
-   by a ``STAGED`` marker. Up to here the table is unchanged.
+2. ``merged-<attempt>/``: only the partitions the batch touches are read
+   from the table (partition pruning), merged with the batch and written
+   into a folder of this attempt, followed by a ``STAGED-<attempt>`` marker.
+   Up to here the table is unchanged, and nothing is ever overwritten.
 3. Publishing swaps each staged partition into the table: the current
    partition folder moves to ``replaced/`` and the staged one takes its
    place. A staged folder disappears exactly when it is published, so the
@@ -208,7 +209,7 @@ class KeyedTable:
     def pending_loads(self) -> list[str]:
         loads = f"{self.path}/{LOADS}"
         return [name for name in self._files.children(loads)
-                if self._files.exists(f"{loads}/{name}/STAGED")
+                if self._staged_folder(f"{loads}/{name}") is not None
                 and not self._files.exists(f"{loads}/{name}/DONE")]
 
     def read(self) -> DataFrame:
@@ -222,13 +223,17 @@ class KeyedTable:
     # writing
 
     def _write_partitioned(self, df: DataFrame, path: str) -> None:
-        """Write rows partitioned; a range repartition on (partition, key)
-        spreads a hot partition over several tasks and keeps few files each."""
+        """Add rows to a new or empty folder, partitioned.
+
+        A range repartition on (partition, key) spreads a hot partition over
+        several tasks and keeps few files each. Nothing already there is
+        replaced: callers write only into folders that hold no rows.
+        """
         spread = df.repartitionByRange(*[F.col(c) for c in self.partition_by + self.keys])
         if not self.partition_by:
-            spread.write.mode("overwrite").parquet(f"{path}/{UNPARTITIONED}")
+            spread.write.mode("append").parquet(f"{path}/{UNPARTITIONED}")
             return
-        spread.write.mode("overwrite").partitionBy(*self.partition_by).parquet(path)
+        spread.write.mode("append").partitionBy(*self.partition_by).parquet(path)
 
     def create(self, rows: DataFrame) -> None:
         """Write a new table from ``rows`` (keys must be unique).
@@ -261,7 +266,7 @@ class KeyedTable:
         load = f"{self.path}/{LOADS}/{load_id}"
         if self._files.exists(f"{load}/DONE"):
             return LoadReport(load_id, [], resumed=True)
-        resumed = self._files.exists(f"{load}/STAGED")
+        resumed = self._staged_folder(load) is not None
         if not resumed:
             self._stage(batch, load)
         partitions = self._publish(load_id, on_published)
@@ -301,12 +306,22 @@ class KeyedTable:
             target = self._scan()
         merged = merge_rows(target, batch, self.keys, self.update_cols,
                             null_safe=self.null_keys == "equal")
-        self._write_partitioned(merged, f"{load}/merged")
-        self._files.write_text(f"{load}/STAGED", json.dumps({"partitions": len(touched)}))
+        # Each attempt stages into a folder of its own, so an attempt that
+        # stopped halfway is left as it is and never overwritten.
+        attempt = f"merged-{uuid.uuid4().hex[:12]}"
+        self._write_partitioned(merged, f"{load}/{attempt}")
+        self._files.write_text(f"{load}/STAGED-{attempt}", json.dumps({"partitions": len(touched)}))
+
+    def _staged_folder(self, load: str) -> str | None:
+        """The staging folder of the attempt that completed, if any."""
+        markers = [c for c in self._files.children(load) if c.startswith("STAGED-")]
+        return f"{load}/{markers[0][len('STAGED-'):]}" if markers else None
 
     def _staged_partitions(self, load: str) -> list[str]:
         """Partitions of a load still waiting in its staging folder."""
-        merged = f"{load}/merged"
+        merged = self._staged_folder(load)
+        if merged is None:
+            return []
         if self.partition_by:
             return self._files.leaf_dirs(merged, len(self.partition_by))
         return [UNPARTITIONED] if self._files.exists(f"{merged}/{UNPARTITIONED}") else []
@@ -323,6 +338,7 @@ class KeyedTable:
         """
         load = f"{self.path}/{LOADS}/{load_id}"
         partitions = self._staged_partitions(load)
+        staged = self._staged_folder(load)
         parents = {folder.rsplit("/", 1)[0] for part in partitions
                    for folder in (f"{self.path}/{part}", f"{load}/replaced/{part}")}
         for parent in sorted(parents):
@@ -330,7 +346,7 @@ class KeyedTable:
 
         def swap(part: str) -> str:
             self._files.move_if_present(f"{self.path}/{part}", f"{load}/replaced/{part}")
-            self._files.move(f"{load}/merged/{part}", f"{self.path}/{part}")
+            self._files.move(f"{staged}/{part}", f"{self.path}/{part}")
             return part
 
         # Partitions are independent, so their swaps run concurrently, in

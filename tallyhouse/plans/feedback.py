@@ -258,24 +258,26 @@ def partner_scores_key_check_job(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def feedback_dedup_job(spark: SparkSession, source_dir: str,
-                       output_path: str | None = None) -> DataFrame:
+                       output_path: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Write each response once to ``output_path`` (default: a new folder
-    below the shared folder) and return the written table."""
+    below the shared folder) and return the written table. An existing table
+    is kept unless ``mode`` says otherwise."""
     clean = unique_responses(SourceTables(spark, source_dir).feedback)
     output_path = output_path or new_run_folder(spark, "feedback_clean")
-    clean.write.mode("overwrite").parquet(output_path)
+    clean.write.mode(mode).parquet(output_path)
     return spark.read.schema(clean.schema).parquet(output_path)
 
 
 def feedback_validation_job(spark: SparkSession, source_dir: str,
-                            quarantine_path: str | None = None) -> DataFrame:
+                            quarantine_path: str | None = None,
+                            mode: str = "errorifexists") -> DataFrame:
     """Write the quarantined responses (one row per response and failed rule)
     to a side table (default: a new folder below the shared folder) and
     return it."""
     src = SourceTables(spark, source_dir)
     violations = feedback_validation(src.feedback, src.stores)
     quarantine_path = quarantine_path or new_run_folder(spark, "feedback_quarantine")
-    violations.write.mode("overwrite").parquet(quarantine_path)
+    violations.write.mode(mode).parquet(quarantine_path)
     return spark.read.schema(violations.schema).parquet(quarantine_path)
 
 

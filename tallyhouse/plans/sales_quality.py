@@ -128,9 +128,14 @@ def valid_checks(checks: DataFrame, stores: DataFrame) -> DataFrame:
     return clean_rows(flagged, rules).select(*checks.columns)
 
 
-def quarantine_checks(checks: DataFrame, stores: DataFrame, quarantine_path: str) -> DataFrame:
-    """Write rule violations to a side table and return the clean checks."""
-    raw_checks_validation(checks, stores).write.mode("overwrite").parquet(quarantine_path)
+def quarantine_checks(checks: DataFrame, stores: DataFrame, quarantine_path: str,
+                      mode: str = "errorifexists") -> DataFrame:
+    """Write rule violations to a side table and return the clean checks.
+
+    ``mode`` is the write mode; an existing side table is kept unless the
+    caller asks for ``"overwrite"`` or ``"append"``.
+    """
+    raw_checks_validation(checks, stores).write.mode(mode).parquet(quarantine_path)
     return valid_checks(checks, stores)
 
 
@@ -170,12 +175,13 @@ def late_check_updates_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def raw_checks_validation_job(spark: SparkSession, source_dir: str,
-                              quarantine_path: str | None = None) -> DataFrame:
+                              quarantine_path: str | None = None,
+                              mode: str = "errorifexists") -> DataFrame:
     """Write the rule violations of the raw checks to a side table (default:
     a new folder below the shared folder) and return it; :func:`valid_checks`
     passes the clean rows on."""
     src = SourceTables(spark, source_dir)
     violations = raw_checks_validation(src.pos_checks, src.stores)
     quarantine_path = quarantine_path or new_run_folder(spark, "checks_quarantine")
-    violations.write.mode("overwrite").parquet(quarantine_path)
+    violations.write.mode(mode).parquet(quarantine_path)
     return spark.read.schema(violations.schema).parquet(quarantine_path)

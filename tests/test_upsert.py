@@ -115,7 +115,7 @@ def test_interrupted_load_resumes_to_the_uninterrupted_result(spark, keyed, tmp_
     with pytest.raises(Stop):
         table.upsert(batch, load_id="first", on_published=stop_after_two)
     assert table.pending_loads() == ["first"]
-    assert len(list((tmp_path / "table" / "_loads" / "first" / "merged").glob("day=*"))) > 0
+    assert len(list((tmp_path / "table" / "_loads" / "first").glob("merged-*/day=*"))) > 0
     with pytest.raises(PendingLoadError):
         table.read()
     report = table.upsert(batch, load_id="first")
@@ -175,3 +175,21 @@ def test_daily_refresh_rewrites_only_that_day(spark, data_root, tmp_path):
     assert report.partitions == ["date=2024-06-14"]
     changed = {name for name in before if before[name] != after[name]}
     assert changed <= {"date=2024-06-14"} and set(after) == set(before)
+
+
+def test_outputs_are_not_overwritten_unless_asked(spark, data_root, tmp_path):
+    from tallyhouse.plans.feedback import feedback_dedup_job
+    raw = f"{data_root}/sf0.001"
+    out = str(tmp_path / "clean")
+    first = feedback_dedup_job(spark, raw, out).count()
+    with pytest.raises(Exception):
+        feedback_dedup_job(spark, raw, out)
+    assert feedback_dedup_job(spark, raw, out, mode="overwrite").count() == first
+
+
+def test_create_keeps_existing_load_history(spark, keyed, tmp_path):
+    table = keyed()
+    (tmp_path / "table" / "_loads" / "earlier").mkdir(parents=True)
+    table.create(rows(spark, [("a", "1", 1, "x")]))
+    assert (tmp_path / "table" / "_loads" / "earlier").exists()
+    assert content(table.read()) == [("a", "1", 1, "x")]
