@@ -91,6 +91,25 @@ def unmapped_code_counts(stores: DataFrame, order_lines: DataFrame,
             .unionByName(counts(seats, "tabletype", "tabletype", list(TABLE_TYPES), False)))
 
 
+TENDER_COLUMNS = ["cash", "credit", "emoney", "voucher", "accountreceivable", "other"]
+
+
+def payment_reconciliation(checks: DataFrame) -> DataFrame:
+    """Checks whose tenders do not add up to their total, a till-control signal.
+
+    The tender total adds cash, credit, e-money, voucher, account receivable
+    and other payments, a missing tender counting 0. A check is reported when
+    that total differs from ``totalamount`` or the total itself is missing;
+    ``difference`` is total minus tenders. One narrow pass, no shuffle.
+    """
+    tenders = sum((F.coalesce(F.col(c), F.lit(0)) for c in TENDER_COLUMNS[1:]),
+                  F.coalesce(F.col(TENDER_COLUMNS[0]), F.lit(0))).cast(TOTAL)
+    total = F.col("totalamount")
+    return checks.select(*CHECK_KEY, "isdelete", tenders.alias("tender_total"), "totalamount",
+                         (total - tenders).cast(TOTAL).alias("difference")) \
+        .where(F.col("totalamount").isNull() | (F.col("difference") != 0))
+
+
 def late_check_updates(checks: DataFrame, min_lag_days: int = 2) -> DataFrame:
     """Checks last changed ``min_lag_days`` or more days after their business day."""
     day = business_date(F.col("date"))
@@ -170,6 +189,10 @@ def unmapped_code_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return unmapped_code_counts(src.stores, src.order_lines, src.seats)
 
 
+def payment_reconciliation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return payment_reconciliation(SourceTables(spark, source_dir).pos_checks)
+
+
 def late_check_updates_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return late_check_updates(SourceTables(spark, source_dir).pos_checks)
 
