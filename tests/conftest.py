@@ -23,3 +23,14 @@ def spark(tmp_path_factory):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def source_folder(data_root):
+    """Path of a test folder below TEST_DATA_DIR; skips when it is absent."""
+    def resolve(name: str) -> str:
+        path = f"{data_root}/{name}"
+        if not os.path.exists(f"{path}/pos_checks.parquet"):
+            pytest.skip(f"no tables in {path}")
+        return path
+    return resolve

@@ -46,15 +46,15 @@ def test_named_column_merge_keeps_other_columns(spark, target, batch):
     assert {r["k"]: (r["v"], r["note"]) for r in merged.collect()} == expected
 
 
-def test_fact_has_one_row_per_kept_check(spark, data_root):
-    src = SourceTables(spark, f"{data_root}/odd")
-    fact = sales_fact_from(src)
-    kept = read_source(spark, f"{data_root}/odd", "pos_checks").where("date >= '20240101'")
+def test_fact_has_one_row_per_kept_check(spark, source_folder):
+    odd = source_folder("odd")
+    fact = sales_fact_from(SourceTables(spark, odd))
+    kept = read_source(spark, odd, "pos_checks").where("date >= '20240101'")
     assert fact.count() == kept.count() == fact.select("id").distinct().count()
 
 
-def test_star_counts_never_exceed_the_group(spark, data_root):
-    source_dir = f"{data_root}/odd"
+def test_star_counts_never_exceed_the_group(spark, source_folder):
+    source_dir = source_folder("odd")
     scored = scored_feedback(read_source(spark, source_dir, "feedback"))
     sizes = scored.groupBy("result_month", "result_year", "store_code", "partner_code").count()
     scores = partner_scores_job(spark, source_dir).withColumn(

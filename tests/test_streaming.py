@@ -22,8 +22,8 @@ def bag(df):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_transformations_match_reference_sql(spark, data_root, folder):
-    source_dir = f"{data_root}/{folder}"
+def test_transformations_match_reference_sql(spark, source_folder, folder):
+    source_dir = source_folder(folder)
     con = duckdb_with_tables(source_dir)
     results = {
         "streaming_check_windows": check_windows(read_source(spark, source_dir, "pos_checks")),
