@@ -201,8 +201,8 @@ def sales_fact(checks: DataFrame, lines: DataFrame, order_lines: DataFrame,
         F.col("systemtime").alias("cashsaletime"),
         "checkno",
         "guest",
-        F.when(has_attribute, _checked(
-            nationality(F.col("_code"), F.col("attributename")), "attr", "guest attribute"))
+        F.when(has_attribute, nationality(
+            F.col("_code"), _checked(F.col("attributename"), "attr", "guest attribute")))
         .alias("nationality"),
         F.when(has_attribute, feedback_id(F.col("storecode"), F.col("orderno"), F.col("date")))
         .alias("feedback_id"),
@@ -232,7 +232,11 @@ def sales_fact_key_check(checks: DataFrame, lines: DataFrame, order_lines: DataF
                               OWN_DELIVERY, OWN_BYOD)
     copies = F.lit(1).cast("bigint")
     for name in ("store", "attr", "seat", "order"):
-        copies = copies * F.coalesce(F.col(f"_{name}_matches"), F.lit(1))
+        matches = F.coalesce(F.col(f"_{name}_matches"), F.lit(1))
+        if name == "attr":
+            # the sentinel code is "Other" without consulting the lookup
+            matches = F.when(F.col("_code") == NATIONALITY_SENTINEL, F.lit(1)).otherwise(matches)
+        copies = copies * matches
     ids = joined.select(
         concat_text(F.col("storecode"), F.col("date"), F.col("checkno")).alias("id"),
         copies.alias("_copies"))

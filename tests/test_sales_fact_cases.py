@@ -139,3 +139,14 @@ def test_repeated_checks_fail(spark, dims):
         require_unique_ids(fact).collect()
     with pytest.raises(KeyConflictError):
         assert_unique(fact, ["id"])
+
+
+def test_repeated_sentinel_lookup_is_not_read(spark, dims):
+    stores, attrs, seats = dims
+    doubled = attrs.unionByName(attrs.where("attributecode = '00'"))
+    inputs = (table(spark, "pos_checks", [check(guestattribute="0011")]),
+              table(spark, "check_lines", []), table(spark, "order_lines", []),
+              stores, doubled, seats)
+    (row,) = sales_fact(*inputs).collect()
+    assert row["nationality"] == "Other"
+    assert sales_fact_key_check(*inputs).count() == 0
