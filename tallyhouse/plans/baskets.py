@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.filters import DEFAULT_SALES_SINCE
 from tallyhouse.plans.sales import CHECK_KEY, live_sales
+from tallyhouse.session import ensure_checkpoint_dir
 from tallyhouse.sources import SourceTables
 
 
@@ -33,7 +34,10 @@ def baskets(live: DataFrame, lines: DataFrame) -> DataFrame:
 def item_pair_affinity(basket_items: DataFrame, min_support: float = 0.001) -> DataFrame:
     """Pairs of items on at least ``min_support`` of the baskets."""
     check = F.concat_ws("|", *[F.col(c) for c in CHECK_KEY]).alias("check")
-    items = basket_items.select(check, "itemcode")
+    # The baskets feed three aggregations; they are computed once and kept in
+    # the shared checkpoint folder, which also cuts the lineage.
+    ensure_checkpoint_dir(basket_items.sparkSession)
+    items = basket_items.select(check, "itemcode").checkpoint()
     n_baskets = items.select("check").distinct().count()
     threshold = max(1, math.ceil(min_support * n_baskets - 1e-9))
     item_counts = items.groupBy("itemcode").agg(F.count(F.lit(1)).alias("n"))
