@@ -59,6 +59,9 @@ def store_clustering(profiles: DataFrame, k: int = 6, seed: int = 7,
     ``k`` there are as many clusters as distinct profiles.
     """
     ensure_checkpoint_dir(profiles.sparkSession)
+    # One row per store, built from a scan of the whole fact: computed once
+    # and kept in the shared checkpoint folder for the passes below.
+    profiles = profiles.checkpoint()
     features = [c for c in profiles.columns if c != "storecode"]
     # k distinct profiles are needed for k non-empty clusters
     distinct_profiles = profiles.select(*features).distinct().count()
@@ -170,9 +173,13 @@ def rating_prediction(feedback: DataFrame, cutoff_local: str = "2024-10-01 00:00
     with no real signal does not win. The chosen predictor is then refitted
     on all earlier responses.
     """
-    responses = unique_responses(feedback).withColumn(
-        "_local", local_time(F.col("date"), offset_hours)).withColumn(
-        "label", F.col("rating").try_cast("double"))
+    ensure_checkpoint_dir(feedback.sparkSession)
+    # Several fits and evaluations read the de-duplicated responses; they are
+    # computed once and kept in the shared checkpoint folder.
+    responses = unique_responses(feedback).select(
+        "response_id", "date", *[f for f in features if f != "response_id"], "rating") \
+        .withColumn("_local", local_time(F.col("date"), offset_hours)) \
+        .withColumn("label", F.col("rating").try_cast("double")).checkpoint()
     cutoff = timestamp_literal(cutoff_local)
     labelled = responses.where((F.col("_local") < cutoff) & F.col("label").isNotNull())
     holdout_start = timestamp_literal(
