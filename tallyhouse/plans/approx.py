@@ -16,11 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import business_date, month_start
-from tallyhouse.operators.filters import DEFAULT_SALES_SINCE
+from tallyhouse.operators.filters import DEFAULT_SALES_SINCE, live_checks
 from tallyhouse.operators.ranking import top_n
 from tallyhouse.plans.feedback import unique_responses
-from tallyhouse.plans.sales import live_sales
-from tallyhouse.plans.sales_reports import item_lines_since
+from tallyhouse.plans.sales_reports import fact_rows, item_lines_since
 from tallyhouse.sources import SourceTables
 
 
@@ -85,8 +84,10 @@ def approx_distinct_orders_job(spark: SparkSession, source_dir: str,
 
 
 def approx_check_amount_quantiles_job(spark: SparkSession, source_dir: str,
-                                      since: str = DEFAULT_SALES_SINCE) -> DataFrame:
-    return approx_check_amount_quantiles(live_sales(SourceTables(spark, source_dir), since))
+                                      since: str = DEFAULT_SALES_SINCE,
+                                      fact_path: str | None = None) -> DataFrame:
+    live = live_checks(fact_rows(spark, source_dir, since, fact_path))
+    return approx_check_amount_quantiles(live)
 
 
 def approx_top_items_job(spark: SparkSession, source_dir: str,

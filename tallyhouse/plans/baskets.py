@@ -17,8 +17,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.filters import DEFAULT_SALES_SINCE
-from tallyhouse.plans.sales import CHECK_KEY, live_sales
+from tallyhouse.operators.filters import DEFAULT_SALES_SINCE, live_checks
+from tallyhouse.plans.sales import CHECK_KEY
+from tallyhouse.plans.sales_reports import fact_rows
 from tallyhouse.session import ensure_checkpoint_dir
 from tallyhouse.sources import SourceTables
 
@@ -59,7 +60,8 @@ def item_pair_affinity(basket_items: DataFrame, min_support: float = 0.001) -> D
 
 
 def item_pair_affinity_job(spark: SparkSession, source_dir: str,
-                           since: str = DEFAULT_SALES_SINCE,
-                           min_support: float = 0.001) -> DataFrame:
-    src = SourceTables(spark, source_dir)
-    return item_pair_affinity(baskets(live_sales(src, since), src.check_lines), min_support)
+                           since: str = DEFAULT_SALES_SINCE, min_support: float = 0.001,
+                           fact_path: str | None = None) -> DataFrame:
+    live = live_checks(fact_rows(spark, source_dir, since, fact_path))
+    return item_pair_affinity(baskets(live, SourceTables(spark, source_dir).check_lines),
+                              min_support)

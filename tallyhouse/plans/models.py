@@ -15,9 +15,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.filters import LOCAL_OFFSET_HOURS, local_time, timestamp_literal
+from tallyhouse.operators.filters import (
+    LOCAL_OFFSET_HOURS, live_checks, local_time, timestamp_literal)
 from tallyhouse.plans.feedback import unique_responses
-from tallyhouse.plans.sales import live_sales
+from tallyhouse.plans.sales_reports import fact_rows
 from tallyhouse.session import ensure_checkpoint_dir
 from tallyhouse.sources import SourceTables
 
@@ -214,12 +215,15 @@ def rating_prediction(feedback: DataFrame, cutoff_local: str = "2024-10-01 00:00
 
 # Jobs over a source folder.
 
-def store_clustering_job(spark: SparkSession, source_dir: str, k: int = 6) -> DataFrame:
-    return store_clustering(store_profiles(live_sales(SourceTables(spark, source_dir))), k)
+def store_clustering_job(spark: SparkSession, source_dir: str, k: int = 6,
+                         fact_path: str | None = None) -> DataFrame:
+    live = live_checks(fact_rows(spark, source_dir, fact_path=fact_path))
+    return store_clustering(store_profiles(live), k)
 
 
-def sales_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sales_forecast(live_sales(SourceTables(spark, source_dir)))
+def sales_forecast_job(spark: SparkSession, source_dir: str,
+                       fact_path: str | None = None) -> DataFrame:
+    return sales_forecast(live_checks(fact_rows(spark, source_dir, fact_path=fact_path)))
 
 
 def rating_prediction_job(spark: SparkSession, source_dir: str) -> DataFrame:
