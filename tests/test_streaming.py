@@ -55,3 +55,11 @@ def test_stream_resumes_from_its_checkpoint(spark, data_root, tmp_path):
         assert query.exception() is None
     expected = partner_scores(unique_responses(feedback), merge_partner_variants=True)
     assert bag(partner_scores_table(spark, table).read()) == bag(expected)
+
+
+def test_watermarked_hourly_counts_agree_on_ordered_input(spark, data_root):
+    feedback = read_source(spark, f"{data_root}/sf0.001", "feedback")
+    plain = store_feedback_hourly(feedback)
+    watermarked = store_feedback_hourly(feedback, watermark="48 hours")
+    assert watermarked.columns == plain.columns
+    assert bag(watermarked) == bag(plain)
