@@ -28,10 +28,17 @@ def utc_instant(local: Column) -> Column:
 def floor_to_minutes(local: Column, minutes: int) -> Column:
     """A timestamp_ntz truncated down to a multiple of ``minutes`` since the epoch.
 
-    Computed on calendar fields (day number, hour, minute) only, so it does
-    not depend on the session time zone or its daylight-saving gaps. NULL
-    stays NULL.
+    Computed on calendar fields (day, hour, minute) only, so it does not
+    depend on the session time zone or its daylight-saving gaps. NULL stays
+    NULL.
     """
+    if 1440 % minutes == 0:
+        # windows that divide a day never cross midnight
+        minute_of_day = F.hour(local) * 60 + F.minute(local)
+        start = (F.floor(minute_of_day / minutes) * minutes).cast("int")
+        day = F.to_date(local)
+        return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day),
+                                    (start / 60).cast("int"), start % 60, F.lit(0))
     day_number = F.datediff(F.to_date(local), F.to_date(F.lit(EPOCH_DAY)))
     elapsed = day_number.cast("bigint") * 1440 + F.hour(local) * 60 + F.minute(local)
     start = F.floor(elapsed / minutes) * minutes

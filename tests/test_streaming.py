@@ -57,9 +57,30 @@ def test_stream_resumes_from_its_checkpoint(spark, data_root, tmp_path):
     assert bag(partner_scores_table(spark, table).read()) == bag(expected)
 
 
-def test_watermarked_hourly_counts_agree_on_ordered_input(spark, data_root):
+def test_watermarked_hourly_stream_on_ordered_input(spark, data_root, tmp_path):
+    from tallyhouse.operators.upsert import KeyedTable
+    from tallyhouse.streaming.feedback import HOURLY, start_store_feedback_hourly_stream
     feedback = read_source(spark, f"{data_root}/sf0.001", "feedback")
-    plain = store_feedback_hourly(feedback)
-    watermarked = store_feedback_hourly(feedback, watermark="48 hours")
-    assert watermarked.columns == plain.columns
-    assert bag(watermarked) == bag(plain)
+    landing, table, checkpoint = (str(tmp_path / n) for n in ("landing", "table", "ck"))
+    # land the responses in order of receipt, in two files
+    ordered = feedback.orderBy("received_at", "response_id")
+    middle = ordered.select(F.percentile_approx("received_at", 0.5)).first()[0]
+    for part in (feedback.where(F.col("received_at") <= middle),
+                 feedback.where(F.col("received_at") > middle)):
+        part.coalesce(1).write.mode("append").parquet(landing)
+    stream = spark.readStream.schema(FEEDBACK).option("maxFilesPerTrigger", 1).parquet(landing)
+    query = start_store_feedback_hourly_stream(stream, table, checkpoint, watermark="48 hours")
+    query.awaitTermination()
+    assert query.exception() is None
+    result = KeyedTable(spark, table, HOURLY, ["store_code", "hour_start"], ["month"],
+                        null_keys="equal").read()
+    assert bag(result) == bag(store_feedback_hourly(feedback))
+
+
+def test_window_floor_for_windows_that_cross_midnight(spark):
+    import datetime as dt
+
+    from tallyhouse.streaming.common import floor_to_minutes
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 2, 0, 10),)], "t timestamp_ntz")
+    # 7-hour windows counted from the epoch: the last one to start before the value
+    assert df.select(floor_to_minutes(F.col("t"), 420)).first()[0] == dt.datetime(2024, 1, 1, 23, 0)
