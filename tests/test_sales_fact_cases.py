@@ -150,3 +150,18 @@ def test_repeated_sentinel_lookup_is_not_read(spark, dims):
     (row,) = sales_fact(*inputs).collect()
     assert row["nationality"] == "Other"
     assert sales_fact_key_check(*inputs).count() == 0
+
+
+def test_load_with_a_doubled_seat_fails_and_keeps_the_table(spark, dims, tmp_path):
+    from tallyhouse.plans.loads import sales_fact_table
+    stores, attrs, seats = dims
+    no_lines = (table(spark, "check_lines", []), table(spark, "order_lines", []))
+    fact_table = sales_fact_table(spark, str(tmp_path / "fact"))
+    fact_table.create(sales_fact(table(spark, "pos_checks", [check()]), *no_lines,
+                                 stores, attrs, seats))
+    before = sorted(map(tuple, fact_table.read().collect()))
+    bad = sales_fact(table(spark, "pos_checks", [check(totalamount=Decimal("1.00"))]),
+                     *no_lines, stores, attrs, seats.unionByName(seats))
+    with pytest.raises(Exception, match="seat lookup matches more than one row"):
+        fact_table.upsert(bad)
+    assert sorted(map(tuple, fact_table.read().collect())) == before

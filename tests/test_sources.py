@@ -75,3 +75,13 @@ def test_guest_code_filter(spark):
 def test_schema_helper_parses_decimals():
     schema = schema_of("a decimal(18,2), b string")
     assert schema.simpleString() == "struct<a:decimal(18,2),b:string>"
+
+
+@pytest.mark.parametrize("resigned,active", [
+    ("2024-12-31T23:59:59", "No"), ("2025-01-01T00:00:00", "No"), ("2025-01-01", "No"),
+    ("2025-01-01T00:00:01", "Yes"), (None, "Yes"), ("", "Yes")])
+def test_active_flag_around_as_of(spark, resigned, active):
+    record = [{"EmployeeCode": "E9", "DateResign": resigned}]
+    roster = employee_roster(employee_records(pages(spark, [(200, json.dumps(record))])),
+                             "2025-01-01 00:00:00").first()
+    assert roster["Active"] == active
