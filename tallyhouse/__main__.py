@@ -3,7 +3,9 @@
     spark-submit --py-files tallyhouse.zip -m tallyhouse job daily_store_sales RAW OUT
     python -m tallyhouse load-sales RAW TABLE [--since 20240101]
     python -m tallyhouse refresh-sales-day RAW TABLE 2024-06-15
+    python -m tallyhouse refresh-sales-changed RAW TABLE "2024-06-15 00:00:00"
     python -m tallyhouse load-scores RAW TABLE [--merge-partner-variants]
+    python -m tallyhouse refresh-scores RAW TABLE "2024-06-15 00:00:00"
 
 ``RAW`` is the folder of raw tables (one Parquet dataset per table). Job
 results are written as Parquet to ``OUT``; nothing is collected to the
@@ -48,6 +50,16 @@ def main(argv: list[str] | None = None) -> None:
     day.add_argument("source_dir")
     day.add_argument("table")
     day.add_argument("run_date")
+    changed = commands.add_parser("refresh-sales-changed",
+                                  help="re-derive the days of checks changed since a time")
+    changed.add_argument("source_dir")
+    changed.add_argument("table")
+    changed.add_argument("updated_since")
+    landed = commands.add_parser("refresh-scores",
+                                 help="recompute the months that received feedback since a time")
+    landed.add_argument("source_dir")
+    landed.add_argument("table")
+    landed.add_argument("received_since")
     scores = commands.add_parser("load-scores", help="upsert the partner scores")
     scores.add_argument("source_dir")
     scores.add_argument("table")
@@ -68,6 +80,12 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "refresh-sales-day":
         from tallyhouse.plans.loads import refresh_sales_day
         refresh_sales_day(spark, args.table, args.source_dir, args.run_date)
+    elif args.command == "refresh-sales-changed":
+        from tallyhouse.plans.loads import refresh_sales_updated_since
+        refresh_sales_updated_since(spark, args.table, args.source_dir, args.updated_since)
+    elif args.command == "refresh-scores":
+        from tallyhouse.plans.loads import refresh_partner_scores
+        refresh_partner_scores(spark, args.table, args.source_dir, args.received_since)
     elif args.command == "load-scores":
         from tallyhouse.plans.feedback import partner_scores
         from tallyhouse.plans.loads import partner_scores_table

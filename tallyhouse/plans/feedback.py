@@ -23,7 +23,7 @@ from tallyhouse.operators.filters import (
 from tallyhouse.operators.keys import duplicate_keys, one_row_per_key
 from tallyhouse.operators.quarantine import rule_violations
 from tallyhouse.operators.ranking import top_n
-from tallyhouse.plans.loads import partner_scores_table
+from tallyhouse.plans.tables import partner_scores_table
 from tallyhouse.plans.sales_reports import fact_rows
 from tallyhouse.schemas import PARTNER_SCORES_KEY
 from tallyhouse.session import new_run_folder

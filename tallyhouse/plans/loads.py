@@ -10,31 +10,19 @@ partitions a batch touches, and resume after an interruption.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.upsert import KeyedTable, LoadReport
-from tallyhouse.plans.sales import sales_fact_from
-from tallyhouse.schemas import (
-    PARTNER_SCORES, PARTNER_SCORES_KEY, PARTNER_SCORES_MEASURES, SALES_FACT, SALES_FACT_KEY)
+from tallyhouse.operators.filters import LOCAL_OFFSET_HOURS, local_time, timestamp_literal
+from tallyhouse.operators.upsert import LoadReport
+from tallyhouse.plans.feedback import partner_scores
+from tallyhouse.plans.sales import sales_fact, sales_fact_from
+from tallyhouse.plans.tables import partner_scores_table, sales_fact_table
 from tallyhouse.sources import SourceTables
 
 
-def sales_fact_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The sales fact table: keyed by id, partitioned by business date."""
-    return KeyedTable(spark, path, SALES_FACT, SALES_FACT_KEY, ["date"])
-
-
-def partner_scores_table(spark: SparkSession, path: str,
-                         null_keys: str = "reject") -> KeyedTable:
-    """The score table: the six measures are updated per four-column key."""
-    return KeyedTable(spark, path, PARTNER_SCORES, PARTNER_SCORES_KEY,
-                      ["result_year", "result_month"],
-                      update_cols=PARTNER_SCORES_MEASURES, null_keys=null_keys)
-
-
 def refreshed_day(run_date: str | date) -> str:
     """The business day a daily run refreshes: the day before the run, as yyyyMMdd."""
     run = date.fromisoformat(str(run_date)[:10])
@@ -74,3 +62,60 @@ def change_log(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
         .when(F.size(diffs) > 0, F.lit("update")).otherwise(F.lit("same")).alias("change"),
         F.when(in_target, diffs).otherwise(F.array().cast("array<string>"))
         .alias("changed_columns"))
+
+
+def changed_values(df: DataFrame, column: str) -> list:
+    """Distinct values of ``column`` (a short list: days or months touched)."""
+    return [r[0] for r in df.select(column).distinct().collect() if r[0] is not None]
+
+
+def refresh_sales_updated_since(spark: SparkSession, table_path: str, source_dir: str,
+                                updated_since: str, since: str = "20240101",
+                                load_id: str | None = None) -> LoadReport:
+    """Re-derive the fact for every business day with a check changed since
+    ``updated_since`` (local time) and upsert those days.
+
+    Checks edited weeks after their day land in their own day's partition;
+    only the touched days are read (the list of days becomes a pushed
+    filter) and rewritten.
+    """
+    src = SourceTables(spark, source_dir)
+    changed = src.pos_checks.where(
+        (F.col("update") >= F.to_timestamp_ntz(F.lit(updated_since)))
+        & (F.col("date") >= F.lit(since)))
+    days = changed_values(changed, "date")
+    table = sales_fact_table(spark, table_path)
+    if not days:
+        return LoadReport(load_id or "", [])
+    checks = src.pos_checks.where(F.col("date").isin(days))
+    lines = src.check_lines.where(F.col("date").isin(days))
+    orders = src.order_lines.where(F.col("date").isin(days))
+    batch = sales_fact(checks, lines, orders, src.stores, src.guest_attributes, src.seats,
+                       since=since)
+    return table.upsert(batch, load_id=load_id)
+
+
+def refresh_partner_scores(spark: SparkSession, table_path: str, source_dir: str,
+                           received_since: str, load_id: str | None = None) -> LoadReport:
+    """Recompute the merged-partner scores of every local month that received
+    feedback since ``received_since`` and upsert them.
+
+    Feedback can land weeks after it was given, so the months are found from
+    ``received_at``; each touched month is then recomputed from all of its
+    feedback, read through a pushed range on the stored ``date``.
+    """
+    feedback = SourceTables(spark, source_dir).feedback
+    landed = feedback.where(F.col("received_at") >= F.to_timestamp_ntz(F.lit(received_since)))
+    local = local_time(F.col("date"))
+    months = changed_values(landed.select(F.trunc(F.to_date(local), "month").alias("m")), "m")
+    if not months:
+        return LoadReport(load_id or "", [])
+    first, last = min(months), max(months)
+    stored_from = datetime.combine(first, datetime.min.time()) - timedelta(hours=LOCAL_OFFSET_HOURS)
+    next_month = (last.replace(day=28) + timedelta(days=4)).replace(day=1)
+    stored_to = datetime.combine(next_month, datetime.min.time()) - timedelta(hours=LOCAL_OFFSET_HOURS)
+    in_range = feedback.where((F.col("date") >= timestamp_literal(stored_from))
+                              & (F.col("date") < timestamp_literal(stored_to)))
+    in_months = in_range.where(F.trunc(F.to_date(local), "month").isin(months))
+    scores = partner_scores(in_months, merge_partner_variants=True)
+    return partner_scores_table(spark, table_path).upsert(scores, load_id=load_id)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import business_date, is_time_of_day, month_start
 from tallyhouse.operators.filters import DEFAULT_SALES_SINCE, live_checks
 from tallyhouse.operators.ranking import competition_rank, top_n
-from tallyhouse.plans.loads import sales_fact_table
+from tallyhouse.plans.tables import sales_fact_table
 from tallyhouse.plans.sales import sales_fact_from
 from tallyhouse.sources import SourceTables
 

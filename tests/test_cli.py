@@ -20,7 +20,9 @@ def test_job_and_loads(spark, data_root, tmp_path, monkeypatch):
     from tallyhouse.plans.loads import sales_fact_table
     loaded = sales_fact_table(spark, table).read()
     assert loaded.count() == loaded.select("id").distinct().count() > 0
+    cli.main(["refresh-sales-changed", raw, table, "2024-12-01 00:00:00"])
     cli.main(["load-scores", raw, str(tmp_path / "scores"), "--merge-partner-variants"])
+    cli.main(["refresh-scores", raw, str(tmp_path / "scores"), "2024-12-01 00:00:00"])
 
 
 def test_reports_read_the_loaded_fact(spark, data_root, tmp_path):
