@@ -62,7 +62,13 @@ def start_upsert_stream(stream: DataFrame, table: KeyedTable, name: str,
     """
     def load(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch) if prepare is not None else batch
-        table.upsert(rows, load_id=f"{name}-{batch_id}")
+        # The load reads the rows several times (key check, touched
+        # partitions, merge); keep them for the duration of this load.
+        rows = rows.persist()
+        try:
+            table.upsert(rows, load_id=f"{name}-{batch_id}")
+        finally:
+            rows.unpersist()
 
     return (stream.writeStream.queryName(name).outputMode(output_mode)
             .foreachBatch(load).option("checkpointLocation", checkpoint_path)
