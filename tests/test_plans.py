@@ -132,3 +132,30 @@ def test_window_floor_in_a_daylight_saving_gap(spark):
             dt.datetime(2024, 3, 10, 2, 15)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_results_and_failures_do_not_depend_on_ansi_mode(spark, source_dir):
+    from pyspark.sql import functions as F
+
+    from tallyhouse.functions import business_date, exact_mean, parse_rating
+    from tallyhouse.plans.employees import employee_roster_job
+    from tallyhouse.plans.feedback import partner_scores_job
+
+    def results():
+        return [sorted(map(repr, map(tuple, job(spark, source_dir).collect())))
+                for job in (sales_fact_job, partner_scores_job, employee_roster_job)]
+
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        strict = results()
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        assert results() == strict
+        ratings = spark.createDataFrame([("4",), ("x",)], "rating string")
+        with pytest.raises(Exception, match="rating is not a number"):
+            ratings.agg(exact_mean(parse_rating(F.col("rating")))).collect()
+        dates = spark.createDataFrame([("20240230",)], "d string")
+        with pytest.raises(Exception, match="invalid business date"):
+            dates.select(business_date(F.col("d"))).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
