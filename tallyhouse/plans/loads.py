@@ -110,10 +110,12 @@ def refresh_partner_scores(spark: SparkSession, table_path: str, source_dir: str
     months = changed_values(landed.select(F.trunc(F.to_date(local), "month").alias("m")), "m")
     if not months:
         return LoadReport(load_id or "", [])
+    # stored time runs LOCAL_OFFSET_HOURS behind local time
+    shift = timedelta(hours=LOCAL_OFFSET_HOURS)
     first, last = min(months), max(months)
-    stored_from = datetime.combine(first, datetime.min.time()) - timedelta(hours=LOCAL_OFFSET_HOURS)
     next_month = (last.replace(day=28) + timedelta(days=4)).replace(day=1)
-    stored_to = datetime.combine(next_month, datetime.min.time()) - timedelta(hours=LOCAL_OFFSET_HOURS)
+    stored_from = datetime.combine(first, datetime.min.time()) - shift
+    stored_to = datetime.combine(next_month, datetime.min.time()) - shift
     in_range = feedback.where((F.col("date") >= timestamp_literal(stored_from))
                               & (F.col("date") < timestamp_literal(stored_to)))
     in_months = in_range.where(F.trunc(F.to_date(local), "month").isin(months))

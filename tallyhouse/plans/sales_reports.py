@@ -250,81 +250,119 @@ def _live(spark: SparkSession, source_dir: str, since: str,
     return live_checks(fact_rows(spark, source_dir, since, fact_path))
 
 
-def daily_store_sales_job(spark, source_dir, since=DEFAULT_SALES_SINCE, fact_path=None):
+def daily_store_sales_job(
+        spark: SparkSession, source_dir: str, since: str = DEFAULT_SALES_SINCE,
+        fact_path: str | None = None) -> DataFrame:
     return daily_store_sales(_live(spark, source_dir, since, fact_path))
 
 
-def region_daily_sales_job(spark, source_dir, since=DEFAULT_SALES_SINCE, fact_path=None):
+def region_daily_sales_job(
+        spark: SparkSession, source_dir: str, since: str = DEFAULT_SALES_SINCE,
+        fact_path: str | None = None) -> DataFrame:
     return region_daily_sales(_live(spark, source_dir, since, fact_path))
 
 
-def service_type_monthly_sales_job(spark, source_dir, since=DEFAULT_SALES_SINCE, fact_path=None):
+def service_type_monthly_sales_job(
+        spark: SparkSession, source_dir: str, since: str = DEFAULT_SALES_SINCE,
+        fact_path: str | None = None) -> DataFrame:
     return service_type_monthly_sales(_live(spark, source_dir, since, fact_path))
 
 
-def channel_mix_monthly_job(spark, source_dir, since=DEFAULT_SALES_SINCE, fact_path=None):
+def channel_mix_monthly_job(
+        spark: SparkSession, source_dir: str, since: str = DEFAULT_SALES_SINCE,
+        fact_path: str | None = None) -> DataFrame:
     return channel_mix_monthly(_live(spark, source_dir, since, fact_path))
 
 
-def nationality_mix_monthly_job(spark, source_dir, since=DEFAULT_SALES_SINCE, fact_path=None):
+def nationality_mix_monthly_job(
+        spark: SparkSession, source_dir: str, since: str = DEFAULT_SALES_SINCE,
+        fact_path: str | None = None) -> DataFrame:
     return nationality_mix_monthly(_live(spark, source_dir, since, fact_path))
 
 
-def weekday_sales_profile_job(spark, source_dir, since=DEFAULT_SALES_SINCE, fact_path=None):
+def weekday_sales_profile_job(
+        spark: SparkSession, source_dir: str, since: str = DEFAULT_SALES_SINCE,
+        fact_path: str | None = None) -> DataFrame:
     return weekday_sales_profile(_live(spark, source_dir, since, fact_path))
 
 
-def voucher_share_monthly_job(spark, source_dir, since=DEFAULT_SALES_SINCE, fact_path=None):
+def voucher_share_monthly_job(
+        spark: SparkSession, source_dir: str, since: str = DEFAULT_SALES_SINCE,
+        fact_path: str | None = None) -> DataFrame:
     return voucher_share_monthly(_live(spark, source_dir, since, fact_path))
 
 
-def hourly_check_counts_job(spark, source_dir, since=DEFAULT_SALES_SINCE, fact_path=None):
+def hourly_check_counts_job(
+        spark: SparkSession, source_dir: str, since: str = DEFAULT_SALES_SINCE,
+        fact_path: str | None = None) -> DataFrame:
     return hourly_check_counts(_live(spark, source_dir, since, fact_path))
 
 
-def guest_spend_monthly_job(spark, source_dir, since=DEFAULT_SALES_SINCE, fact_path=None):
+def guest_spend_monthly_job(
+        spark: SparkSession, source_dir: str, since: str = DEFAULT_SALES_SINCE,
+        fact_path: str | None = None) -> DataFrame:
     return guest_spend_monthly(_live(spark, source_dir, since, fact_path))
 
 
-def discount_ratio_monthly_job(spark, source_dir, since=DEFAULT_SALES_SINCE, fact_path=None):
+def discount_ratio_monthly_job(
+        spark: SparkSession, source_dir: str, since: str = DEFAULT_SALES_SINCE,
+        fact_path: str | None = None) -> DataFrame:
     return discount_ratio_monthly(_live(spark, source_dir, since, fact_path))
 
 
-def payment_mix_monthly_job(spark, source_dir, since=DEFAULT_SALES_SINCE, fact_path=None):
+def payment_mix_monthly_job(
+        spark: SparkSession, source_dir: str, since: str = DEFAULT_SALES_SINCE,
+        fact_path: str | None = None) -> DataFrame:
     return payment_mix_monthly(_live(spark, source_dir, since, fact_path))
 
 
-def table_type_mix_job(spark, source_dir, since=DEFAULT_SALES_SINCE, fact_path=None):
+def table_type_mix_job(
+        spark: SparkSession, source_dir: str, since: str = DEFAULT_SALES_SINCE,
+        fact_path: str | None = None) -> DataFrame:
     return table_type_mix(_live(spark, source_dir, since, fact_path))
 
 
-def deleted_check_rate_job(spark, source_dir, since=DEFAULT_SALES_SINCE, fact_path=None):
+def deleted_check_rate_job(
+        spark: SparkSession, source_dir: str, since: str = DEFAULT_SALES_SINCE,
+        fact_path: str | None = None) -> DataFrame:
     return deleted_check_rate(fact_rows(spark, source_dir, since, fact_path))
 
 
-def top_stores_per_region_month_job(spark, source_dir, since=DEFAULT_SALES_SINCE, fact_path=None):
+def top_stores_per_region_month_job(
+        spark: SparkSession, source_dir: str, since: str = DEFAULT_SALES_SINCE,
+        fact_path: str | None = None) -> DataFrame:
     return top_stores_per_region_month(_live(spark, source_dir, since, fact_path))
 
 
-def store_rank_in_region_job(spark, source_dir, since=DEFAULT_SALES_SINCE, fact_path=None):
+def store_rank_in_region_job(
+        spark: SparkSession, source_dir: str, since: str = DEFAULT_SALES_SINCE,
+        fact_path: str | None = None) -> DataFrame:
     return store_rank_in_region(_live(spark, source_dir, since, fact_path))
 
 
-def store_sales_month_over_month_job(spark, source_dir, since=DEFAULT_SALES_SINCE, fact_path=None):
+def store_sales_month_over_month_job(
+        spark: SparkSession, source_dir: str, since: str = DEFAULT_SALES_SINCE,
+        fact_path: str | None = None) -> DataFrame:
     return store_sales_month_over_month(_live(spark, source_dir, since, fact_path))
 
 
-def rolling_7day_store_sales_job(spark, source_dir, since=DEFAULT_SALES_SINCE, fact_path=None):
+def rolling_7day_store_sales_job(
+        spark: SparkSession, source_dir: str, since: str = DEFAULT_SALES_SINCE,
+        fact_path: str | None = None) -> DataFrame:
     return rolling_7day_store_sales(_live(spark, source_dir, since, fact_path))
 
 
-def month_to_date_sales_job(spark, source_dir, since=DEFAULT_SALES_SINCE, fact_path=None):
+def month_to_date_sales_job(
+        spark: SparkSession, source_dir: str, since: str = DEFAULT_SALES_SINCE,
+        fact_path: str | None = None) -> DataFrame:
     return month_to_date_sales(_live(spark, source_dir, since, fact_path))
 
 
-def top_items_monthly_job(spark, source_dir, since=DEFAULT_SALES_SINCE):
+def top_items_monthly_job(
+        spark: SparkSession, source_dir: str,
+        since: str = DEFAULT_SALES_SINCE) -> DataFrame:
     return top_items_monthly(SourceTables(spark, source_dir).check_lines, since)
 
 
-def item_daily_sales_job(spark, source_dir):
+def item_daily_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return item_daily_sales(SourceTables(spark, source_dir).check_lines)
