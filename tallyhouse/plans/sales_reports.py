@@ -224,6 +224,32 @@ def top_items_monthly(lines: DataFrame, since: str = DEFAULT_SALES_SINCE,
     return ranked.select("month", "rank", "itemcode", "qty", "revenue")
 
 
+# Item code of a gift-voucher redemption line (vouchers sold start with "9988").
+VOUCHER_REDEMPTION_CODE = "99000060"
+
+
+def voucher_flow_monthly(lines: DataFrame, since: str = DEFAULT_SALES_SINCE,
+                         sale_prefix: str = "9988",
+                         redemption_code: str = VOUCHER_REDEMPTION_CODE) -> DataFrame:
+    """Gift vouchers sold and redeemed per store and month, net of VAT.
+
+    Sold sums the lines whose item code starts with ``sale_prefix``,
+    redeemed the lines with ``redemption_code``; net = sold - redeemed, with
+    a missing side counting 0. Every line counts, repeats included. The item
+    filter reaches the scan, so only voucher lines are read.
+    """
+    code = F.col("itemcode")
+    is_sale = code.startswith(sale_prefix)
+    is_redemption = code == redemption_code
+    voucher = lines.where((F.col("date") >= F.lit(since)) & (is_sale | is_redemption))
+    monthly = voucher.groupBy(
+        "storecode", month_start(business_date(F.col("date"))).alias("month")).agg(
+        F.sum(F.when(is_sale, F.col("totalwithoutvat"))).cast(TOTAL).alias("sold"),
+        F.sum(F.when(is_redemption, F.col("totalwithoutvat"))).cast(TOTAL).alias("redeemed"))
+    net = F.coalesce(F.col("sold"), F.lit(0)) - F.coalesce(F.col("redeemed"), F.lit(0))
+    return monthly.withColumn("net", net.cast(TOTAL))
+
+
 def item_daily_sales(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("itemcode").isNotNull()).groupBy(
         "storecode", business_date(F.col("date")).alias("date"), "itemcode").agg(
@@ -364,5 +390,11 @@ def top_items_monthly_job(
     return top_items_monthly(SourceTables(spark, source_dir).check_lines, since)
 
 
+def voucher_flow_monthly_job(
+        spark: SparkSession, source_dir: str,
+        since: str = DEFAULT_SALES_SINCE) -> DataFrame:
+    return voucher_flow_monthly(SourceTables(spark, source_dir).check_lines, since)
+
+
 def item_daily_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return item_daily_sales(SourceTables(spark, source_dir).check_lines)
