@@ -40,8 +40,12 @@ def employee_records(pages: DataFrame,
         F.lit("HR export payload is not a JSON array (page_id "),
         F.col("page_id").cast("string"), F.lit(")"))))
     parsed = F.from_json(checked, T.ArrayType(record_schema), {"mode": "FAILFAST"})
+    # a JSON null element is not an employee object either
+    objects_only = F.when(F.exists(parsed, lambda record: record.isNull()), F.raise_error(
+        F.concat(F.lit("HR export payload holds a non-object element (page_id "),
+                 F.col("page_id").cast("string"), F.lit(")")))).otherwise(parsed)
     exploded = successful_pages(pages).select(
-        *PAGE_COLUMNS, F.posexplode(parsed).alias("pos", "record"))
+        *PAGE_COLUMNS, F.posexplode(objects_only).alias("pos", "record"))
     fields = [c for c in record_schema.fieldNames()]
     return exploded.select(
         *PAGE_COLUMNS,

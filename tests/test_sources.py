@@ -33,6 +33,10 @@ def test_every_source_reads_with_its_declared_schema(spark, data_root):
         assert df.schema.simpleString() == schema.simpleString()
 
 
+def test_empty_export_page_gives_no_rows(spark):
+    assert employee_records(pages(spark, [(200, "[]"), (200, " [ ] ")])).count() == 0
+
+
 def test_payload_records_keep_position_and_skip_failed_pages(spark):
     df = employee_records(pages(spark, [(200, json.dumps(RECORDS)), (500, None),
                                         (200, json.dumps(RECORDS[:1]))]))
@@ -40,7 +44,8 @@ def test_payload_records_keep_position_and_skip_failed_pages(spark):
     assert rows == [(0, 1, "E1", 30), (0, 2, "E2", None), (0, 3, "E3", None), (2, 1, "E1", 30)]
 
 
-@pytest.mark.parametrize("payload", ['{"EmployeeCode": "E1"}', "[1, 2]", "[{]"])
+@pytest.mark.parametrize("payload", ['{"EmployeeCode": "E1"}', "[1, 2]", "[{]",
+                                     '[{"EmployeeCode": "E1"}, null]'])
 def test_malformed_payload_fails(spark, payload):
     with pytest.raises(Exception):
         employee_records(pages(spark, [(200, payload)])).collect()
