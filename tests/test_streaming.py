@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.feedback import partner_scores, unique_responses
 from tallyhouse.plans.loads import partner_scores_table
 from tallyhouse.plans.reference_sql import reference_sql
-from tallyhouse.schemas import FEEDBACK
+from tallyhouse.schemas import FEEDBACK, POS_CHECKS
 from tallyhouse.sources import read_source
 from tallyhouse.streaming.feedback import (
     partner_score_totals, scores_from_totals, start_partner_scores_stream,
@@ -84,3 +84,42 @@ def test_window_floor_for_windows_that_cross_midnight(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 1, 2, 0, 10),)], "t timestamp_ntz")
     # 7-hour windows counted from the epoch: the last one to start before the value
     assert df.select(floor_to_minutes(F.col("t"), 420)).first()[0] == dt.datetime(2024, 1, 1, 23, 0)
+
+
+class Crash(Exception):
+    pass
+
+
+def test_stream_recovers_from_a_crash_in_the_middle_of_a_load(spark, data_root, tmp_path):
+    from tallyhouse.operators.upsert import KeyedTable
+    from tallyhouse.streaming.common import start_upsert_stream
+    from tallyhouse.streaming.sales import CHECK_WINDOWS, check_windows
+
+    class CrashOnce(KeyedTable):
+        """Stops the first load after one published partition, as a lost driver would."""
+        crashed = False
+
+        def upsert(self, batch, load_id=None, on_published=None):
+            if CrashOnce.crashed:
+                return super().upsert(batch, load_id)
+
+            def stop(_):
+                CrashOnce.crashed = True
+                raise Crash()
+            return super().upsert(batch, load_id, on_published=stop)
+
+    checks = read_source(spark, f"{data_root}/sf0.001", "pos_checks")
+    landing, table_path, checkpoint = (str(tmp_path / n) for n in ("landing", "table", "ck"))
+    checks.coalesce(1).write.parquet(landing)
+    args = (CHECK_WINDOWS, ["storecode", "window_start"], ["month"])
+    for table in (CrashOnce(spark, table_path, *args, null_keys="equal", publish_threads=1),
+                  KeyedTable(spark, table_path, *args, null_keys="equal")):
+        stream = spark.readStream.schema(POS_CHECKS).parquet(landing)
+        query = start_upsert_stream(check_windows(stream), table, "windows", checkpoint)
+        try:
+            query.awaitTermination()
+        except Exception:
+            pass
+    assert CrashOnce.crashed
+    result = KeyedTable(spark, table_path, *args, null_keys="equal").read()
+    assert bag(result) == bag(check_windows(checks))
