@@ -193,3 +193,20 @@ def test_create_keeps_existing_load_history(spark, keyed, tmp_path):
     table.create(rows(spark, [("a", "1", 1, "x")]))
     assert (tmp_path / "table" / "_loads" / "earlier").exists()
     assert content(table.read()) == [("a", "1", 1, "x")]
+
+
+def test_resume_finishes_a_stopped_load(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["k"], ["day"], publish_threads=1)
+    table.create(rows(spark, [("a", "1", 1, "x"), ("b", "2", 2, "y")]))
+
+    def stop(_):
+        raise Stop()
+
+    with pytest.raises(Stop):
+        table.upsert(rows(spark, [("a", "1", 5, "x"), ("b", "2", 6, "y")]), load_id="nightly",
+                     on_published=stop)
+    assert table.resume() == ["nightly"]
+    assert table.pending_loads() == []
+    assert content(table.read()) == [("a", "1", 5, "x"), ("b", "2", 6, "y")]
+    assert table.upsert(rows(spark, [("z", "9", 0, "q")]), load_id="nightly").resumed
+    assert content(table.read()) == [("a", "1", 5, "x"), ("b", "2", 6, "y")]
