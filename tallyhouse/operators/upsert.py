@@ -257,7 +257,9 @@ class KeyedTable:
         """Load ``batch``: insert new keys, overwrite existing ones, keep the rest.
 
         Any pending load is finished first. Passing the ``load_id`` of a load
-        that stopped continues it from its last recorded step.
+        that stopped continues it from its last recorded step; a load id that
+        already finished is not loaded again (its batch is ignored), which
+        makes replays, such as a streaming micro-batch run twice, harmless.
         """
         for pending in self.pending_loads():
             if pending != load_id:
