@@ -165,3 +165,18 @@ def test_load_with_a_doubled_seat_fails_and_keeps_the_table(spark, dims, tmp_pat
     with pytest.raises(Exception, match="seat lookup matches more than one row"):
         fact_table.upsert(bad)
     assert sorted(map(tuple, fact_table.read().collect())) == before
+
+
+def test_quarantine_writes_violations_and_passes_clean_checks_on(spark, dims, tmp_path):
+    from tallyhouse.plans.sales_quality import quarantine_checks
+    stores, _, _ = dims
+    checks = table(spark, "pos_checks", [
+        check(checkno="ok"), check(checkno="bad_date", date="20240230"),
+        check(checkno="bad_both", storecode="009999", tablestarttime="2460"),
+        check(checkno="no_times", tablestarttime=None, systemtime=None)])
+    clean = quarantine_checks(checks, stores, str(tmp_path / "quarantine"))
+    assert sorted(r["checkno"] for r in clean.collect()) == ["no_times", "ok"]
+    assert clean.columns == checks.columns
+    side = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert sorted((r["checkno"], r["rule"]) for r in side.collect()) == [
+        ("bad_both", "bad_time"), ("bad_both", "unknown_store"), ("bad_date", "bad_date")]
