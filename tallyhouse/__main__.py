@@ -1,6 +1,7 @@
 """Command line: run a job or a load with spark-submit.
 
     spark-submit --py-files tallyhouse.zip -m tallyhouse job daily_store_sales RAW OUT
+    python -m tallyhouse explain daily_store_sales RAW
     python -m tallyhouse load-sales RAW TABLE [--since 20240101]
     python -m tallyhouse refresh-sales-day RAW TABLE 2024-06-15
     python -m tallyhouse refresh-sales-changed RAW TABLE "2024-06-15 00:00:00"
@@ -42,6 +43,10 @@ def main(argv: list[str] | None = None) -> None:
     job.add_argument("--fact", help="read the loaded sales fact table here (sales reports)")
     job.add_argument("--mode", default="errorifexists",
                      help="write mode for OUT (errorifexists, overwrite, append)")
+    explain = commands.add_parser("explain", help="print a job's formatted physical plan")
+    explain.add_argument("name")
+    explain.add_argument("source_dir")
+    explain.add_argument("--fact", help="read the loaded sales fact table here (sales reports)")
     sales = commands.add_parser("load-sales", help="upsert the sales fact since a cutoff")
     sales.add_argument("source_dir")
     sales.add_argument("table")
@@ -71,6 +76,9 @@ def main(argv: list[str] | None = None) -> None:
         options = {"fact_path": args.fact} if args.fact else {}
         result = find_job(args.name)(spark, args.source_dir, **options)
         result.write.mode(args.mode).parquet(args.output)
+    elif args.command == "explain":
+        options = {"fact_path": args.fact} if args.fact else {}
+        find_job(args.name)(spark, args.source_dir, **options).explain("formatted")
     elif args.command == "load-sales":
         from tallyhouse.plans.loads import sales_fact_table
         from tallyhouse.plans.sales import sales_fact_from

@@ -13,6 +13,7 @@ def test_job_and_loads(spark, data_root, tmp_path, monkeypatch):
     monkeypatch.setattr(pyspark.sql.SparkSession, "stop", lambda self: None)
     raw = f"{data_root}/sf0.001"
     cli.main(["job", "store_dimension", raw, str(tmp_path / "dim")])
+    cli.main(["explain", "daily_store_sales", raw])
     assert spark.read.parquet(str(tmp_path / "dim")).count() == 36
     table = str(tmp_path / "sales")
     cli.main(["load-sales", raw, table, "--since", "20240601"])
