@@ -90,3 +90,14 @@ def test_active_flag_around_as_of(spark, resigned, active):
     roster = employee_roster(employee_records(pages(spark, [(200, json.dumps(record))])),
                              "2025-01-01 00:00:00").first()
     assert roster["Active"] == active
+
+
+def test_tables_kept_elsewhere_and_in_other_formats(spark, data_root, tmp_path):
+    from tallyhouse.plans.sales import store_dimension
+    from tallyhouse.sources import SourceTables
+    stores = read_source(spark, f"{data_root}/sf0.001", "stores")
+    stores.write.json(str(tmp_path / "master" / "stores"))
+    src = SourceTables(spark, str(tmp_path), paths={"stores": str(tmp_path / "master" / "stores")},
+                       fmt="json")
+    assert sorted(map(tuple, store_dimension(src.stores).collect())) == \
+        sorted(map(tuple, store_dimension(stores).collect()))
