@@ -54,11 +54,14 @@ def employee_roster(records: DataFrame, as_of: str | datetime = DEFAULT_AS_OF) -
     """
     last_name, first_name = split_name(F.col("AltLangName"))
     resigned = parse_iso_timestamp(F.col("DateResign"), "DateResign")
+    # records from export pages carry their page context; records read from
+    # landed files do not
+    context = [c for c in ("export_id", "page_id", "ord") if c in records.columns]
     extra = [c for c in ("exported_at",) if c in records.columns]
     enriched = records.withColumns({
         "FirstName": first_name, "LastName": last_name, "DateResign": resigned})
     enriched = enriched.withColumn("Active", active_flag(F.col("DateResign"), as_of))
-    return enriched.select("export_id", "page_id", "ord", *ROSTER_FIELDS, *extra)
+    return enriched.select(*context, *ROSTER_FIELDS, *extra)
 
 
 def latest_export_date(pages: DataFrame) -> DataFrame:

@@ -67,6 +67,8 @@ def test_records_from_landed_files(spark, tmp_path):
         (tmp_path / f"export-{i}.json").write_text(json.dumps(chunk, indent=2))
     df = employee_records_from_files(spark, str(tmp_path))
     assert sorted(r["EmployeeCode"] for r in df.collect()) == ["E1", "E2", "E3"]
+    roster = {r["EmployeeCode"]: r for r in employee_roster(df, "2025-01-01 00:00:00").collect()}
+    assert roster["E2"]["FirstName"] == "An" and roster["E1"]["Active"] == "No"
 
 
 def test_guest_code_filter(spark):
