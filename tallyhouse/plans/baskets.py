@@ -5,9 +5,10 @@ counted A-priori style: a pair can reach the minimum support only if both
 of its items do, so baskets are first cut down to the frequent items, and
 only pairs of frequent items are formed (a self-join on the check key with
 ``item_a < item_b``). This bounds the pairs per basket by the frequent
-items it holds instead of by its size. Every count is a partial
-aggregation; the only values collected to the driver are the basket count
-and the support threshold.
+items it holds instead of by its size; a skewed basket join is split by
+adaptive execution. The baskets are computed once (checkpointed) for the
+three counts. Every count is a partial aggregation; the only value
+collected to the driver is the basket count.
 """
 
 from __future__ import annotations

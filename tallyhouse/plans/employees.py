@@ -1,4 +1,4 @@
-"""Employee roster from HR export pages.
+"""Employee roster from HR export pages (or landed export files).
 
 Each monthly export lands as pages whose payload is a JSON array of
 employee objects. The roster splits the alternative-language name into last
