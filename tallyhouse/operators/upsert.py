@@ -222,6 +222,11 @@ class KeyedTable:
 
     # writing
 
+    def _conform(self, df: DataFrame) -> DataFrame:
+        """The table's columns, in order, cast to the table's types."""
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
+                           for f in self.schema.fields])
+
     def _write_partitioned(self, df: DataFrame, path: str) -> None:
         """Add rows to a new or empty folder, partitioned.
 
@@ -247,7 +252,7 @@ class KeyedTable:
                 self._files.leaf_dirs(self.path, len(self.partition_by)) if self.partition_by
                 else self._files.exists(f"{self.path}/{UNPARTITIONED}")):
             raise FileExistsError(f"{self.path} already holds a table")
-        rows = rows.select(*self.schema.fieldNames())
+        rows = self._conform(rows)
         assert_unique(rows, self.keys, f"initial rows of {self.path}",
                       allow_null_keys=self.null_keys != "reject")
         self._write_partitioned(rows, self.path)
@@ -284,7 +289,7 @@ class KeyedTable:
     # steps
 
     def _stage(self, batch: DataFrame, load: str) -> None:
-        batch = batch.select(*self.schema.fieldNames())
+        batch = self._conform(batch)
         # Reads only the key columns: Catalyst prunes every other input, so
         # for the sales fact this is a scan of the check keys alone.
         assert_unique(batch, self.keys, f"batch for {self.path}",

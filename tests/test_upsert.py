@@ -210,3 +210,12 @@ def test_resume_finishes_a_stopped_load(spark, tmp_path):
     assert content(table.read()) == [("a", "1", 5, "x"), ("b", "2", 6, "y")]
     assert table.upsert(rows(spark, [("z", "9", 0, "q")]), load_id="nightly").resumed
     assert content(table.read()) == [("a", "1", 5, "x"), ("b", "2", 6, "y")]
+
+
+def test_batches_are_cast_to_the_table_types(spark, keyed):
+    table = keyed()
+    table.create(rows(spark, [("a", "1", 1, "x")]))
+    wider = spark.createDataFrame([("a", "1", 7, "y")], "k string, day string, v bigint, note string")
+    table.upsert(wider)
+    assert table.read().schema.simpleString() == SCHEMA.simpleString()
+    assert content(table.read()) == [("a", "1", 7, "y")]
