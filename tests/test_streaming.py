@@ -123,3 +123,25 @@ def test_stream_recovers_from_a_crash_in_the_middle_of_a_load(spark, data_root,
     assert CrashOnce.crashed
     result = KeyedTable(spark, table_path, *args, null_keys="equal").read()
     assert bag(result) == bag(check_windows(checks))
+
+
+def test_sales_fact_stream_with_late_checks(spark, data_root, tmp_path):
+    from tallyhouse.plans.loads import sales_fact_table
+    from tallyhouse.plans.sales import sales_fact_from
+    from tallyhouse.sources import SourceTables
+    from tallyhouse.streaming.sales import start_sales_fact_stream
+    raw = f"{data_root}/sf0.001"
+    checks = read_source(spark, raw, "pos_checks")
+    landing, table, checkpoint = (str(tmp_path / n) for n in ("landing", "table", "ck"))
+    # checks land in date order, except those edited days after their business
+    # day, which arrive only at the end
+    late = F.to_date("update") > F.date_add(F.to_date("date", "yyyyMMdd"), 1)
+    for part in (checks.where(~late & (F.col("date") < "20240701")),
+                 checks.where(~late & (F.col("date") >= "20240701")), checks.where(late)):
+        part.coalesce(1).write.mode("append").parquet(landing)
+    stream = spark.readStream.schema(POS_CHECKS).option("maxFilesPerTrigger", 1).parquet(landing)
+    query = start_sales_fact_stream(stream, raw, table, checkpoint)
+    query.awaitTermination()
+    assert query.exception() is None
+    expected = sales_fact_from(SourceTables(spark, raw))
+    assert bag(sales_fact_table(spark, table).read()) == bag(expected)
