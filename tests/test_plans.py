@@ -159,3 +159,15 @@ def test_results_and_failures_do_not_depend_on_ansi_mode(spark, source_dir):
             dates.select(business_date(F.col("d"))).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", old)
+
+
+def test_fact_projection_runs_in_generated_code(spark, source_dir):
+    old = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        # the plan before adaptive re-planning shows the code-generation stages
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        plan = plan_text(sales_fact_from(SourceTables(spark, source_dir)))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", old)
+    projects = [line for line in plan.splitlines() if "Project [" in line]
+    assert projects and all("*(" in line for line in projects)
