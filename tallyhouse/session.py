@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on. The jobs use timestamp_ntz throughout, so the
@@ -61,6 +63,4 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder below :func:`shared_dir` for one run's output tables."""
-    import uuid
-
     return f"{shared_dir(spark)}/tallyhouse-runs/{name}-{uuid.uuid4().hex[:12]}"
