@@ -31,3 +31,19 @@ def test_job_matches_reference_sql(spark, data_root, folder, name):
     assert df.columns == columns
     difference = compare_bags(rows, rel.fetchall(), columns)
     assert difference is None, difference
+
+
+CORE = ["sales_fact", "partner_scores", "partner_scores_merged_partners", "employee_roster",
+        "daily_store_sales", "check_nationality", "voucher_sales_by_check"]
+
+
+@pytest.mark.parametrize("name", CORE)
+def test_core_jobs_match_reference_sql_at_larger_scale(spark, data_root, name):
+    source_dir = f"{data_root}/sf0.01"
+    if not os.path.exists(f"{source_dir}/pos_checks.parquet"):
+        pytest.skip(f"no tables in {source_dir}")
+    df = JOBS[name](spark, source_dir)
+    rel = duckdb_with_tables(source_dir).execute(reference_sql(name))
+    columns = [c[0] for c in rel.description]
+    rows = [tuple(r) for r in df.collect()]
+    assert compare_bags(rows, rel.fetchall(), columns) is None
