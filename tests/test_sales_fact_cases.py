@@ -180,3 +180,16 @@ def test_quarantine_writes_violations_and_passes_clean_checks_on(spark, dims, tm
     side = spark.read.parquet(str(tmp_path / "quarantine"))
     assert sorted((r["checkno"], r["rule"]) for r in side.collect()) == [
         ("bad_both", "bad_time"), ("bad_both", "unknown_store"), ("bad_date", "bad_date")]
+
+
+def test_own_channel_labels_are_parameters(spark, dims):
+    stores, attrs, seats = dims
+    orders = [{"storecode": "001001", "date": "20240101", "orderno": "000000001",
+               "orderturn": "1", "orderline": "1", "orderby": "9"},
+              {"storecode": "001001", "date": "20240101", "orderno": "000000002",
+               "orderturn": "1", "orderline": "1", "orderby": "O"}]
+    fact = sales_fact(table(spark, "pos_checks", [check(), check(checkno="2", orderno="000000002")]),
+                      table(spark, "check_lines", []), table(spark, "order_lines", orders),
+                      stores, attrs, seats, own_delivery="Fleet", own_byod="Table app")
+    labels = {r["checkno"]: r["orderbyfirstturn"] for r in fact.collect()}
+    assert labels == {"00000001": "Fleet", "2": "Table app"}
