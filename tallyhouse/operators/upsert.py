@@ -4,9 +4,10 @@ A keyed table is a folder of Hive-style partitions (``date=2024-06-14/``)
 whose rows are unique on a key that determines the partition (the sales id
 contains the business date; the score key contains year and month). A
 small table may have no partition columns; its rows then live in ``data/``
-and every load rewrites that one folder. An
-upsert inserts new keys, overwrites the rows (or named columns) of existing
-keys and keeps every other row; nothing is deleted.
+and every load rewrites that one folder. An upsert inserts new keys,
+overwrites the rows (or named columns) of existing keys and keeps every
+other row; nothing is deleted. Rows are cast to the table's declared types,
+so every file of the table has one schema.
 
 A load runs in steps, each recorded below ``<table>/_loads/<load_id>/``
 (Spark ignores folders starting with ``_`` when it reads the table):
