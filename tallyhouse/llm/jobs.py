@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.decontamination import find_leaks
 from tallyhouse.llm.line_dedup import dedup_lines
 from tallyhouse.llm.quality_classifier import fit_rule_ensemble, with_features
 from tallyhouse.llm.quality_rules import judge_quality
@@ -14,6 +15,11 @@ from tallyhouse.llm.source_mix import mix_sources
 from tallyhouse.llm.storage import run_folder, saved
 from tallyhouse.llm.statistics import with_statistics
 from tallyhouse.llm.token_counts import TextTokenizer, TokenCountCache
+from tallyhouse.llm.url_filter import judge_urls
+
+#: Addresses that the page filter allows or blocks.
+URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
+             ("net/es/", "block"), ("net/fr/", "block")]
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -57,3 +63,15 @@ def line_dedup_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines that three documents or more share, dropped from all but the last of them."""
     return dedup_lines(read_table(spark, source_dir, "documents").select("doc_id", "text")).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def url_filter_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rule and the verdict for every page's address."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    return judge_urls(read_table(spark, source_dir, "pages").select("page_id", "url"), rules).select(
+        "page_id", "host", "path", "rule", "verdict")
+
+
+def decontamination_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, word for word or with other values."""
+    return find_leaks(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
