@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.decontamination import find_leaks
+from tallyhouse.llm.html_extraction import extract_text
 from tallyhouse.llm.line_dedup import dedup_lines
 from tallyhouse.llm.quality_classifier import fit_rule_ensemble, with_features
 from tallyhouse.llm.quality_rules import judge_quality
@@ -75,3 +76,9 @@ def url_filter_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def decontamination_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, word for word or with other values."""
     return find_leaks(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
+
+
+def html_extraction_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_text(read_table(spark, source_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
