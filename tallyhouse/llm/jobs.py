@@ -15,6 +15,7 @@ from tallyhouse.llm.quality_rules import judge_quality
 from tallyhouse.llm.source_mix import mix_sources
 from tallyhouse.llm.storage import run_folder, saved
 from tallyhouse.llm.statistics import with_statistics
+from tallyhouse.llm.substring_dedup import dedup_passages
 from tallyhouse.llm.token_counts import TextTokenizer, TokenCountCache
 from tallyhouse.llm.url_filter import judge_urls
 
@@ -82,3 +83,9 @@ def html_extraction_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main text of every page."""
     return extract_text(read_table(spark, source_dir, "pages")).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def substring_dedup_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passages of 35 words or more that occur more than once, removed from every document."""
+    return dedup_passages(read_table(spark, source_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

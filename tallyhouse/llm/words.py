@@ -46,16 +46,25 @@ class RunHashes:
                     row[0] = 1
                     setattr(self, name, np.multiply.accumulate(row))
 
+    def _sums(self, numbers: np.ndarray) -> np.ndarray:
+        self._grow(len(numbers) + 1)
+        sums = np.zeros(len(numbers) + 1, np.uint64)
+        np.cumsum(numbers * self.powers[:len(numbers)], out=sums[1:])
+        return sums
+
     def of(self, numbers: np.ndarray, length: int) -> np.ndarray:
         """One mixed hash per run of ``length`` numbers; empty if there are fewer."""
         n = len(numbers) - length + 1
         if n <= 0:
             return np.empty(0, np.uint64)
-        self._grow(len(numbers) + 1)
-        sums = np.zeros(len(numbers) + 1, np.uint64)
-        np.cumsum(numbers * self.powers[:len(numbers)], out=sums[1:])
+        sums = self._sums(numbers)
         return mix((sums[length:] - sums[:n]) * self.inverses[:n])
 
+    def between(self, numbers: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """One mixed hash per run from ``start`` to before ``end``."""
+        sums = self._sums(numbers)
+        return mix((sums[end] - sums[start]) * self.inverses[start] + (end - start).astype(np.uint64))
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit numbers."""
