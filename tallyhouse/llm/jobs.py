@@ -12,6 +12,7 @@ from tallyhouse.llm.html_extraction import extract_text
 from tallyhouse.llm.line_dedup import dedup_lines
 from tallyhouse.llm.quality_classifier import fit_rule_ensemble, with_features
 from tallyhouse.llm.quality_rules import judge_quality
+from tallyhouse.llm.similarity_join import near_duplicates
 from tallyhouse.llm.source_mix import mix_sources
 from tallyhouse.llm.storage import run_folder, saved
 from tallyhouse.llm.statistics import with_statistics
@@ -89,3 +90,8 @@ def substring_dedup_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Passages of 35 words or more that occur more than once, removed from every document."""
     return dedup_passages(read_table(spark, source_dir, "documents").select("doc_id", "text")).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def similarity_join_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of near-duplicates of every document, and its number of similar texts."""
+    return near_duplicates(read_table(spark, source_dir, "documents"))

@@ -139,9 +139,10 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """Stretches of words to remove: ``key`` and ``stretches``, a list of ``from, to``.
 
     They cover exactly the windows of ``window`` words whose word sequence also
-    starts elsewhere, in the same document or another. Keys must be unique and not null.
+    starts elsewhere, in the same document or another. Keys should be unique; equal rows
+    are copies of each other, and rows without a key take no part.
     """
-    docs = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    docs = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).dropna(subset="key")
     every = saved(_spans(docs, window), "passage-spans")
     shared = every.groupBy("anchor").count().filter("count > 1")
     every = saved(every.join(shared, "anchor", "left_semi"), "passage-candidates")
