@@ -71,9 +71,14 @@ def _spans(docs: DataFrame, window: int) -> DataFrame:
     return docs.mapInArrow(cut, "anchor long, span long, key long, start long, end long")
 
 
-def _with_words(spans: DataFrame, docs: DataFrame) -> DataFrame:
+def _dealt(docs: DataFrame, key: str) -> DataFrame:
+    """Rows with a key, dealt by it. Equal plans share one shuffle, so the texts move once for all joins."""
+    return docs.filter(F.col(key).isNotNull()).repartition(key)
+
+
+def _with_words(spans: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
     """Add the ``words`` of each span, read from the document that ``sample`` names."""
-    by_doc = spans.groupBy(F.col("sample.key").alias("key")).agg(F.collect_list(F.struct(
+    by_doc = spans.groupBy(F.col("sample.key").alias("__key")).agg(F.collect_list(F.struct(
         "anchor", "span", "copies", F.col("sample.start").alias("start"), F.col("sample.end").alias("end"))).alias("spans"))
 
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -83,7 +88,9 @@ def _with_words(spans: DataFrame, docs: DataFrame) -> DataFrame:
             rows.append([b" ".join(words[span["start"]:span["end"]]).decode() for span in own.as_py()])
         return pa.array(rows, pa.list_(pa.string()))
 
-    return (docs.join(by_doc, "key").select("spans", F.arrow_udf(cut, "array<string>")("text", "spans").alias("words"))
+    docs = _dealt(docs, key)
+    return (docs.join(by_doc, docs[key] == by_doc["__key"])
+            .select(by_doc["spans"], F.arrow_udf(cut, "array<string>")(docs[text], by_doc["spans"]).alias("words"))
             .select(F.explode(F.arrays_zip("spans", "words")).alias("each"))
             .select("each.spans.anchor", "each.spans.span", "each.spans.copies", "each.words"))
 
@@ -142,18 +149,17 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     starts elsewhere, in the same document or another. Keys should be unique; equal rows
     are copies of each other, and rows without a key take no part.
     """
-    docs = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).dropna(subset="key")
-    every = saved(_spans(docs, window), "passage-spans")
+    every = saved(_spans(docs.select(F.col(key).cast("long"), text).dropna(subset=key), window), "passage-spans")
     shared = every.groupBy("anchor").count().filter("count > 1")
     every = saved(every.join(shared, "anchor", "left_semi"), "passage-candidates")
     spans = saved(every.groupBy("anchor", "span").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "start", "end")).alias("sample")), "passage-texts")
     crowded = spans.groupBy("anchor").count().filter(F.col("count") > MOST_SPANS).persist()
     if crowded.isEmpty():
-        found = _search(_with_words(spans, docs), window)
+        found = _search(_with_words(spans, docs, key, text), window)
     else:
-        found = _search(_with_words(spans.join(crowded, "anchor", "left_anti"), docs), window).unionByName(
-            _count_windows(_with_words(spans.join(crowded, "anchor", "left_semi"), docs), window))
+        found = _search(_with_words(spans.join(crowded, "anchor", "left_anti"), docs, key, text), window).unionByName(
+            _count_windows(_with_words(spans.join(crowded, "anchor", "left_semi"), docs, key, text), window))
     return every.join(found, ["anchor", "span"]).groupBy(F.col("key").alias(key)).agg(F.collect_list(F.struct(
         (F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))).alias("stretches"))
 
@@ -186,8 +192,10 @@ def dedup_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     found = repeated_passages(docs, key, text, window).select(
         F.col(key).alias("__key"), F.col("stretches").alias("__stretches"))
     cut = F.arrow_udf(remove_words, "text string, n_words long, n_removed long")
-    return (docs.join(found, docs[key] == found["__key"], "left")
-            .withColumn("__cut", cut(F.col(text), F.col("__stretches")))
+    dealt = _dealt(docs, key)
+    joined = dealt.join(found, dealt[key] == found["__key"], "left").unionByName(
+        docs.filter(F.col(key).isNull()), allowMissingColumns=True)
+    return (joined.withColumn("__cut", cut(F.col(text), F.col("__stretches")))
             .withColumns({text: F.col("__cut.text"), "n_words": F.col("__cut.n_words"),
                           "n_removed": F.col("__cut.n_removed")})
             .drop("__key", "__stretches", "__cut"))
