@@ -35,6 +35,8 @@ def template_word(word: str) -> tuple[str, str | None]:
     Punctuation around a word and its case don't count. A capital followed by
     lower-case letters makes a name, also at the start of a sentence.
     """
+    if word.islower() and word.isalpha():
+        return ("<unit>", word) if word in UNITS else (word, None)
     bare = _EDGES.sub("", word)
     low = bare.lower()
     if _NUMBER.fullmatch(low):
