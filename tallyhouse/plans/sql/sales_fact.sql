@@ -1,79 +1,33 @@
--- The 35-column sales fact, written independently of the Spark plan: the
--- nationality comes from a UNION ALL of the sentinel and looked-up branches
--- and isdelete from a self-join, as a plain SQL statement would do it.
-WITH nat AS (
-    SELECT h.storecode, h.date, h.checkno, a.attributename AS nationality,
-           concat(h.storecode, '-', h.orderno, '-', h.date) AS feedback_id
-    FROM pos_checks h
-    LEFT JOIN guest_attributes a
-      ON a.storecode = h.storecode AND a.attributecode = left(h.guestattribute, 2)
-    WHERE left(h.guestattribute, 2) NOT IN ('00')
-    UNION ALL
-    SELECT h.storecode, h.date, h.checkno, 'Other' AS nationality,
-           concat(h.storecode, '-', h.orderno, '-', h.date) AS feedback_id
-    FROM pos_checks h
-    WHERE left(h.guestattribute, 2) IN ('00')
-),
-first_line AS (
-    SELECT storecode, date, orderno, orderby
-    FROM order_lines
-    WHERE orderturn = '1' AND orderline = '1'
-),
-vouchers AS (
-    SELECT storecode, date, checkno, orderno,
-           CAST(sum(totalwithoutvat) AS DECIMAL(18,2)) AS vouchersale
-    FROM check_lines
-    WHERE itemcode LIKE '9988%'
-    GROUP BY storecode, date, checkno, orderno
+WITH dimension AS (--include store_dimension
+), guests AS (--include check_nationality
+), channels AS (--include first_order_channel
+), vouchers AS (--include voucher_sales_by_check
 )
-SELECT
-    concat(h.storecode, h.date, h.checkno) AS id,
-    h.storecode,
-    concat(h.storecode, '-', s.shortname) AS storename,
-    CASE WHEN s.city IN ('SGN', 'BDG') THEN '(VN)SOUTH'
-         WHEN s.city IN ('HAN', 'HPH') THEN '(VN)NORTH'
-         WHEN s.city IN ('CXR', 'DAN') THEN '(VN)CENTRAL'
-         WHEN s.city = 'PNH' THEN '(KH)CAMBODIA'
-         WHEN s.city = 'BGL' THEN '(IN)INDIA'
-         WHEN s.city = 'TYO' THEN '(JP)JAPAN' END AS city,
-    CAST(strptime(h.date, '%Y%m%d') AS DATE) AS date,
-    rpad(dayname(strptime(h.date, '%Y%m%d')), 9, ' ') AS weekday,
-    h.tablestarttime,
-    h.systemtime AS cashsaletime,
-    h.checkno,
-    h.guest,
-    n.nationality,
-    n.feedback_id,
-    h.totalbyprice, h.totalwithoutvat, h.itemdiscountbyprice, h.itemdiscountwithoutvat,
-    h.billdiscountbyprice, h.billdiscountwithoutvat,
-    CAST(COALESCE(v.vouchersale, 0) AS DECIMAL(18,2)) AS vouchersale,
-    h.taxexclude, h.taxinclude, h.voucher, h.credit, h.accountreceivable, h.emoney,
-    h.other, h.cash, h.totalamount,
-    h.orderno,
-    h.tableno,
-    d.isdelete,
-    CASE COALESCE(f.orderby, '0')
-         WHEN '0' THEN 'POS' WHEN '5' THEN 'Handy' WHEN '6' THEN 'TTO'
-         WHEN '8' THEN 'Own Delivery' WHEN '9' THEN 'Own Delivery'
-         WHEN 'B' THEN 'Capichi BYOD' WHEN 'D' THEN 'Capichi Delivery'
-         WHEN 'O' THEN 'Own BYOD' ELSE 'Unknown' END AS orderbyfirstturn,
-    CASE t.tabletype WHEN '0' THEN 'Dine-in' WHEN '1' THEN 'Take-away'
-         WHEN '2' THEN 'Delivery' END AS tabletype,
-    CASE WHEN h.storecode LIKE '005%' THEN 'Delivery Hub'
-         WHEN h.storecode LIKE '002%' THEN 'Cafe'
-         WHEN h.storecode = '001023' AND h.posno = '003' THEN 'Pizza Land'
-         WHEN h.storecode = '001017' AND h.posno = '003' THEN 'Bar'
-         ELSE 'Restaurant' END AS servicetype,
-    h."update" - INTERVAL 7 HOUR AS updated_at
-FROM pos_checks h
-LEFT JOIN stores s ON s.storecode = h.storecode
-LEFT JOIN pos_checks d
-  ON d.storecode = h.storecode AND d.date = h.date AND d.checkno = h.checkno
-LEFT JOIN seats t ON t.storecode = h.storecode AND t.tableno = h.tableno
-LEFT JOIN nat n ON n.storecode = h.storecode AND n.date = h.date AND n.checkno = h.checkno
-LEFT JOIN first_line f
-  ON f.storecode = h.storecode AND f.date = h.date AND f.orderno = h.orderno
-LEFT JOIN vouchers v
-  ON v.storecode = h.storecode AND v.date = h.date AND v.checkno = h.checkno
- AND v.orderno = h.orderno
-WHERE h.date >= '20240101'
+SELECT p.storecode || p.date || p.checkno AS id,
+       p.storecode, coalesce(dimension.storename, p.storecode || '-') AS storename, dimension.city,
+       CAST(strptime(p.date, '%Y%m%d') AS DATE) AS date,
+       rpad(dayname(strptime(p.date, '%Y%m%d')), 9, ' ') AS weekday,
+       p.tablestarttime, p.systemtime AS cashsaletime, p.checkno, p.guest,
+       guests.nationality, guests.feedback_id,
+       p.totalbyprice, p.totalwithoutvat, p.itemdiscountbyprice, p.itemdiscountwithoutvat,
+       p.billdiscountbyprice, p.billdiscountwithoutvat,
+       CAST(coalesce(vouchers.vouchersale, 0) AS DECIMAL(18,2)) AS vouchersale,
+       p.taxexclude, p.taxinclude, p.voucher, p.credit, p.accountreceivable, p.emoney, p.other,
+       p.cash, p.totalamount, p.orderno, p.tableno, p.isdelete,
+       coalesce(channels.orderbyfirstturn, 'POS') AS orderbyfirstturn,
+       (SELECT any_value(CASE s.tabletype WHEN '0' THEN 'Dine-in' WHEN '1' THEN 'Take-away'
+                                          WHEN '2' THEN 'Delivery' END)
+        FROM seats s WHERE s.storecode = p.storecode AND s.tableno = p.tableno) AS tabletype,
+       CASE WHEN left(p.storecode, 3) = '005' THEN 'Delivery Hub'
+            WHEN left(p.storecode, 3) = '002' THEN 'Cafe'
+            WHEN p.posno = '003' AND p.storecode = '001023' THEN 'Pizza Land'
+            WHEN p.posno = '003' AND p.storecode = '001017' THEN 'Bar'
+            ELSE 'Restaurant' END AS servicetype,
+       p."update" - INTERVAL 7 HOURS AS updated_at
+FROM pos_checks p
+LEFT JOIN dimension ON dimension.storecode = p.storecode
+LEFT JOIN guests ON (guests.storecode, guests.date, guests.checkno) = (p.storecode, p.date, p.checkno)
+LEFT JOIN channels ON (channels.storecode, channels.date, channels.orderno) = (p.storecode, p.date, p.orderno)
+LEFT JOIN vouchers ON (vouchers.storecode, vouchers.date, vouchers.checkno, vouchers.orderno)
+                    = (p.storecode, p.date, p.checkno, p.orderno)
+WHERE p.date >= '20240101'
