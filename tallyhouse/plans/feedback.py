@@ -124,8 +124,9 @@ def feedback_validation(feedback: DataFrame, stores: DataFrame) -> DataFrame:
 def late_feedback(feedback: DataFrame, min_days: int = 7) -> DataFrame:
     """Responses that landed ``min_days`` or more after they were given."""
     lag = F.col("received_at") - F.col("date")
-    late = unique_responses(feedback).where(
-        F.col("received_at") >= F.col("date") + F.expr(f"INTERVAL {int(min_days)} DAYS"))
+    # Copies are equal in all columns, so they can be filtered before they are merged.
+    late = unique_responses(feedback.where(
+        F.col("received_at") >= F.col("date") + F.expr(f"INTERVAL {int(min_days)} DAYS")))
     return late.select("response_id", "store_code", "date", "received_at",
                        F.extract(F.lit("DAY"), lag).cast("int").alias("lag_days"))
 
@@ -149,8 +150,8 @@ def partner_score_trend(merged_scores: DataFrame) -> DataFrame:
 
 def store_feedback_monthly(feedback: DataFrame, since_local: str = DEFAULT_FEEDBACK_SINCE,
                            offset_hours: int = LOCAL_OFFSET_HOURS) -> DataFrame:
-    kept = feedback_since(completed_dine_in(unique_responses(feedback)), since_local,
-                          offset_hours).where(F.col("store_code").isNotNull())
+    kept = unique_responses(feedback_since(completed_dine_in(feedback), since_local,
+                                           offset_hours).where(F.col("store_code").isNotNull()))
     rating = parse_rating(F.col("rating")).cast("double")
     monthly = kept.withColumn("month", month_start(local_time(F.col("date"), offset_hours)))
     return monthly.groupBy("store_code", "month").agg(

@@ -35,7 +35,7 @@ def employee_records(pages: DataFrame,
     payload = F.col("payload")
     # from_json would wrap a lone object into a one-element array; demand the
     # array explicitly so that such a payload fails like any malformed one.
-    is_array = F.ltrim(payload).startswith("[")
+    is_array = F.ltrim(payload, F.lit(" \t\n\r")).startswith("[")
     checked = F.when(is_array, payload).otherwise(F.raise_error(F.concat(
         F.lit("HR export payload is not a JSON array (page_id "),
         F.col("page_id").cast("string"), F.lit(")"))))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from threading import Event
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,17 +60,30 @@ def start_upsert_stream(stream: DataFrame, table: KeyedTable, name: str,
     ``{"availableNow": True}`` processes what has landed and stops, which
     suits scheduled runs. Use ``{"processingTime": "1 minute"}`` to keep the
     query running.
+
+    A load is named after the query's id, which its checkpoint keeps over
+    restarts, and the batch. A new checkpoint therefore loads all its rows,
+    also into a table that an earlier one filled.
     """
+    started = Event()
+
     def load(batch: DataFrame, batch_id: int) -> None:
+        started.wait()
         rows = prepare(batch) if prepare is not None else batch
         # The load reads the rows several times (key check, touched
         # partitions, merge); keep them for the duration of this load.
         rows = rows.persist()
         try:
-            table.upsert(rows, load_id=f"{name}-{batch_id}")
+            report = table.upsert(rows, load_id=f"{name}-{query.id}-{batch_id}")
+            if report.resumed:
+                # The rows had landed before a crash. Run the batch all the
+                # same: a stateful query commits its state only that way.
+                rows.write.format("noop").mode("overwrite").save()
         finally:
             rows.unpersist()
 
-    return (stream.writeStream.queryName(name).outputMode(output_mode)
-            .foreachBatch(load).option("checkpointLocation", checkpoint_path)
-            .trigger(**(trigger or {"availableNow": True})).start())
+    query = (stream.writeStream.queryName(name).outputMode(output_mode)
+             .foreachBatch(load).option("checkpointLocation", checkpoint_path)
+             .trigger(**(trigger or {"availableNow": True})).start())
+    started.set()
+    return query
