@@ -24,7 +24,9 @@ A load runs in steps, each recorded below ``<table>/_loads/<load_id>/``
    place. A staged folder disappears exactly when it is published, so the
    staging folder records the progress. Untouched partitions are never
    rewritten.
-4. A ``DONE`` marker ends the load.
+4. The load's folder moves to ``<table>/_finished/``. Only open loads are left
+   below ``_loads/``, so reads and loads inspect those alone, however many
+   loads came before.
 
 If a load stops after step 2 it is *pending*: reading the table raises
 :class:`PendingLoadError`, so a partly published state is never taken as
@@ -32,7 +34,8 @@ final, and the next :meth:`KeyedTable.upsert` or :meth:`KeyedTable.resume`
 finishes publishing what is still staged before anything else. Every step is
 idempotent, so loading the same batch again leaves the same table.
 ``replaced/`` keeps the previous version of every swapped partition for
-rollback until a retention job removes old loads.
+rollback. Readers and loads never open ``_finished/``; old loads there can be
+deleted at any time.
 
 Publishing moves folders with the Hadoop FileSystem API; on stores where a
 rename is not atomic (object stores), run this on a table format with
@@ -55,6 +58,7 @@ from pyspark.sql import types as T
 from tallyhouse.operators.keys import assert_unique
 
 LOADS = "_loads"
+FINISHED = "_finished"
 # Folder holding the rows of a table without partition columns.
 UNPARTITIONED = "data"
 
@@ -210,8 +214,7 @@ class KeyedTable:
     def pending_loads(self) -> list[str]:
         loads = f"{self.path}/{LOADS}"
         return [name for name in self._files.children(loads)
-                if self._staged_folder(f"{loads}/{name}") is not None
-                and not self._files.exists(f"{loads}/{name}/DONE")]
+                if self._staged_folder(f"{loads}/{name}") is not None]
 
     def read(self) -> DataFrame:
         """The published table; raises while a load is only partly published."""
@@ -272,7 +275,7 @@ class KeyedTable:
                 self._publish(pending, on_published)
         load_id = load_id or uuid.uuid4().hex
         load = f"{self.path}/{LOADS}/{load_id}"
-        if self._files.exists(f"{load}/DONE"):
+        if self._files.exists(f"{self.path}/{FINISHED}/{load_id}"):
             return LoadReport(load_id, [], resumed=True)
         resumed = self._staged_folder(load) is not None
         if not resumed:
@@ -367,7 +370,8 @@ class KeyedTable:
                 for part in pool.map(swap, partitions[start:start + step]):
                     if on_published is not None:
                         on_published(part)
-        self._files.write_text(f"{load}/DONE", "")
+        self._files.mkdirs(f"{self.path}/{FINISHED}")
+        self._files.move(load, f"{self.path}/{FINISHED}/{load_id}")
         return partitions
 
 

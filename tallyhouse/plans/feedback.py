@@ -161,6 +161,25 @@ def store_feedback_monthly(feedback: DataFrame, since_local: str = DEFAULT_FEEDB
         F.count_if(rating <= 2).alias("low"))
 
 
+def low_rating_words(feedback: DataFrame) -> DataFrame:
+    """Per word of the comments: how many responses hold it, how many of them rate
+    2 or less, and how much more often than among all responses (``lift``).
+
+    Letter case never matters, accents do. The words are counted with a map-side
+    partial step, so a word in most comments is combined before the shuffle.
+    """
+    rated = unique_responses(feedback.select("response_id", "comment", "rating").where(
+        F.col("comment").isNotNull() & F.col("rating").try_cast("double").isNotNull())).select(
+        "comment", (F.col("rating").try_cast("double") <= 2).alias("low"))
+    everything = rated.agg(F.count(F.lit(1)).alias("n"), F.count_if("low").alias("low")).first()
+    words = F.regexp_extract_all("comment", F.lit(r"\p{L}[\p{L}\p{M}]*"), F.lit(0))
+    counted = rated.select("low", F.explode(F.array_distinct(F.transform(words, F.lower))).alias("word")) \
+        .groupBy("word").agg(F.count(F.lit(1)).alias("responses"), F.count_if("low").alias("low"))
+    usual = F.lit(everything["low"] / everything["n"] if everything["low"] else None).cast("double")
+    return counted.select("word", "responses", "low",
+                          (F.col("low") / F.col("responses") / usual).alias("lift"))
+
+
 def partner_leaderboard(merged_scores: DataFrame, n: int = 10,
                         min_ratings: int = 5) -> DataFrame:
     rated = score_month(merged_scores).withColumn(
@@ -321,3 +340,7 @@ def rating_by_nationality_job(spark: SparkSession, source_dir: str,
                               fact_path: str | None = None) -> DataFrame:
     live = fact_rows(spark, source_dir, since, fact_path).where(is_live())
     return rating_by_nationality(SourceTables(spark, source_dir).feedback, live)
+
+
+def low_rating_words_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return low_rating_words(SourceTables(spark, source_dir).feedback)

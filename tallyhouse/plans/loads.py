@@ -15,10 +15,12 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.filters import LOCAL_OFFSET_HOURS, local_time, timestamp_literal
+from tallyhouse.operators.filters import (
+    DEFAULT_SALES_SINCE, LOCAL_OFFSET_HOURS, completed_dine_in, feedback_since, local_time, timestamp_literal)
 from tallyhouse.operators.upsert import LoadReport
 from tallyhouse.plans.feedback import partner_scores
 from tallyhouse.plans.sales import sales_fact, sales_fact_from
+from tallyhouse.plans.sales_quality import quarantine_checks
 from tallyhouse.plans.tables import partner_scores_table, sales_fact_table
 from tallyhouse.sources import SourceTables
 
@@ -41,6 +43,21 @@ def refresh_sales_day(spark: SparkSession, table_path: str, source_dir: str,
     return sales_fact_table(spark, table_path).upsert(batch, load_id=load_id)
 
 
+def load_clean_checks(spark: SparkSession, table_path: str, quarantine_path: str, checks: DataFrame,
+                      src: SourceTables, since: str = DEFAULT_SALES_SINCE,
+                      load_id: str | None = None) -> LoadReport:
+    """Load the fact from the ``checks`` that pass all rules; the others never stop it.
+
+    Each failed rule of a check becomes a row of the side table at
+    ``quarantine_path``, which is written first and extended by later loads.
+    """
+    clean = quarantine_checks(checks, src.stores, quarantine_path, mode="append")
+    batch = sales_fact(clean, src.check_lines, src.order_lines, src.stores, src.guest_attributes,
+                       src.seats, since=since)
+    table = sales_fact_table(spark, table_path)
+    return table.upsert(batch, load_id=load_id)
+
+
 def change_log(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Classify each batch row as ``insert``, ``update`` or ``same``.
 
@@ -98,14 +115,15 @@ def refresh_sales_updated_since(spark: SparkSession, table_path: str, source_dir
 def refresh_partner_scores(spark: SparkSession, table_path: str, source_dir: str,
                            received_since: str, load_id: str | None = None) -> LoadReport:
     """Recompute the merged-partner scores of every local month that received
-    feedback since ``received_since`` and upsert them.
+    scored feedback since ``received_since`` and upsert them.
 
     Feedback can land weeks after it was given, so the months are found from
     ``received_at``; each touched month is then recomputed from all of its
     feedback, read through a pushed range on the stored ``date``.
     """
     feedback = SourceTables(spark, source_dir).feedback
-    landed = feedback.where(F.col("received_at") >= F.to_timestamp_ntz(F.lit(received_since)))
+    landed = feedback_since(completed_dine_in(feedback)).where(
+        F.col("store_code").isNotNull() & (F.col("received_at") >= F.to_timestamp_ntz(F.lit(received_since))))
     local = local_time(F.col("date"))
     months = changed_values(landed.select(F.trunc(F.to_date(local), "month").alias("m")), "m")
     if not months:

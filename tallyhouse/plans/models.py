@@ -1,18 +1,20 @@
 """Store clustering, takings forecast and rating prediction.
 
 All three keep the heavy work in Spark: profiles, histories and medians are
-aggregations over the fact or the feedback, and only model parameters that
-are bounded by construction (k centroids of 11 numbers, a handful of
-validation errors) reach the driver.
+aggregations over the fact, and only model parameters that are bounded by
+construction (k centroids of 11 numbers, the trees of a forest) reach the
+driver.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.filters import (
@@ -43,174 +45,140 @@ def store_profiles(live: DataFrame, min_checks: int = 20) -> DataFrame:
         "storecode", *[(F.col(c) / F.col("n")).alias(c) for c in features])
 
 
-def _nearest(features: list[str], centroids: list[list[float]]) -> Column:
-    """Index of the nearest centroid (squared Euclidean distance; first on ties)."""
-    distances = F.array(*[sum((F.col(f) - F.lit(c)) ** 2 for f, c in zip(features, centre))
-                          for centre in centroids])
-    return F.array_position(distances, F.array_min(distances)) - 1
+def store_clustering(profiles: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
+    """Cluster store profiles with k-means (k-means|| start, then Lloyd steps).
 
-
-def store_clustering(profiles: DataFrame, k: int = 6, seed: int = 7,
-                     max_refinements: int = 50) -> DataFrame:
-    """Cluster store profiles with k-means (k-means|| start, Lloyd steps).
-
-    Spark ML's k-means gives the start; Lloyd steps then run to a fixed
-    point, where every store is at least as close to its own cluster's mean
-    profile as to any other cluster's. With fewer distinct profiles than
-    ``k`` there are as many clusters as distinct profiles.
+    The steps go on until every store is as close to its own cluster's mean
+    profile as to any other's. A store moves only to a strictly closer mean,
+    and a cluster that runs empty takes the store farthest from its mean; both
+    lower the total distance, so the steps end. With fewer distinct profiles
+    than ``k`` there are as many clusters as distinct profiles.
     """
     ensure_checkpoint_dir(profiles.sparkSession)
     # One row per store, built from a scan of the whole fact: computed once
     # and kept in the shared checkpoint folder for the passes below.
     profiles = profiles.checkpoint()
     features = [c for c in profiles.columns if c != "storecode"]
-    # k distinct profiles are needed for k non-empty clusters
-    distinct_profiles = profiles.select(*features).distinct().count()
-    if distinct_profiles == 0:
-        return profiles.select("storecode", F.lit(None).cast("int").alias("cluster")).limit(0)
-    k = min(k, distinct_profiles)
+    k = min(k, profiles.select(*features).distinct().count())
+    if k < 2:
+        return profiles.select("storecode", F.lit(0).alias("cluster"))
     vectors = VectorAssembler(inputCols=features, outputCol="_features").transform(profiles)
-    model = KMeans(k=max(k, 2), seed=seed, maxIter=100, tol=0.0, featuresCol="_features",
-                   predictionCol="cluster").fit(vectors)
-    assigned = model.transform(vectors).select("storecode", *features, "cluster")
-    for _ in range(max_refinements):
-        means = assigned.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in features]) \
-            .orderBy("cluster").collect()
-        centroids = [[row[f] for f in features] for row in means]
-        labels = [row["cluster"] for row in means]
-        nearest = _nearest(features, centroids)
-        relabel = F.element_at(F.array(*[F.lit(x) for x in labels]), (nearest + 1).cast("int"))
-        moved = assigned.withColumn("_next", relabel)
-        if moved.where(F.col("_next") != F.col("cluster")).isEmpty():
-            break
-        assigned = moved.select("storecode", *features, F.col("_next").alias("cluster"))
-        assigned = assigned.checkpoint()
-    return assigned.select("storecode", F.col("cluster").cast("int").alias("cluster"))
+    start = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="cluster").fit(vectors)
+    assigned = start.transform(vectors).select("storecode", *features, "cluster").checkpoint()
+    while True:
+        means = {row["cluster"]: [row[f] for f in features] for row in assigned.groupBy("cluster").agg(
+            *[F.avg(f).alias(f) for f in features]).collect()}
+        distances = {c: sum((F.col(f) - F.lit(x)) ** 2 for f, x in zip(features, mean))
+                     for c, mean in sorted(means.items())}
+        judged = assigned.withColumns({
+            "_own": F.coalesce(*[F.when(F.col("cluster") == c, d) for c, d in distances.items()]),
+            "_best": F.array_min(F.array(*[F.struct(d.alias("distance"), F.lit(c).alias("cluster"))
+                                           for c, d in distances.items()]))})
+        empty = sorted(set(range(k)) - set(means))
+        if empty:
+            farthest = judged.orderBy(F.col("_own").desc(), "storecode").first()["storecode"]
+            moves, target = F.col("storecode") == farthest, F.lit(empty[0])
+        else:
+            # Differences within rounding errors are ties.
+            moves = F.col("_best.distance") < F.col("_own") * (1 - 1e-9)
+            target = F.col("_best.cluster")
+            if judged.where(moves).isEmpty():
+                return assigned.select("storecode", F.col("cluster").cast("int").alias("cluster"))
+        assigned = judged.select("storecode", *features, F.when(moves, target).otherwise(
+            F.col("cluster")).alias("cluster")).checkpoint()
 
 
 # Takings forecast.
 
-def daily_takings_history(live: DataFrame, stores: DataFrame, start: date,
-                          end: date) -> DataFrame:
-    """Takings of every store on every day from ``start`` to ``end``, 0 when none.
+def daily_takings_history(live: DataFrame, end: date) -> DataFrame:
+    """Takings of every store on every day from its first to ``end``, 0 when none.
 
     The calendar is generated per store (a ``sequence`` of days), so the
     grid grows with stores x days, never with a cross join.
     """
-    days = stores.select("storecode", F.explode(F.sequence(
-        F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))).alias("date"))
-    takings = live.where(F.col("date").between(F.lit(start), F.lit(end))).groupBy(
-        "storecode", "date").agg(F.sum("totalamount").alias("_amount"))
+    takings = live.groupBy("storecode", "date").agg(F.sum("totalamount").alias("_amount"))
+    days = takings.groupBy("storecode").agg(F.min("date").alias("_first")).select(
+        "storecode", F.explode(F.sequence("_first", F.lit(end), F.expr("INTERVAL 1 DAY"))).alias("date"))
     return days.join(takings, ["storecode", "date"], "left").select(
         "storecode", "date", F.coalesce(F.col("_amount"), F.lit(0)).cast("double").alias("amount"))
 
 
 def sales_forecast(live: DataFrame, first_day: str = "2024-12-01",
-                   last_day: str = "2024-12-31", weeks: int = 8) -> DataFrame:
+                   last_day: str = "2024-12-31", half_life_weeks: float = 8) -> DataFrame:
     """Forecast each store's daily takings from ``first_day`` to ``last_day``.
 
     Stores that traded in the month before ``first_day`` are forecast; the
-    forecast of a day is the median of the store's takings on the same
-    weekday over the ``weeks`` weeks before ``first_day`` (days without
-    checks count 0). Only rows dated before ``first_day`` are read.
+    forecast of a day is the weighted median of the store's takings on the
+    same weekday in its whole history (days without checks count 0). A day's
+    weight halves with every ``half_life_weeks`` of age, so recent trade
+    counts most. Only rows dated before ``first_day`` are read.
     """
     start = date.fromisoformat(first_day)
     end = date.fromisoformat(last_day)
-    history_start = start - timedelta(weeks=weeks)
     month_before = (start.replace(day=1) - timedelta(days=1)).replace(day=1)
     trained_on = live.where(F.col("date") < F.lit(start))
     stores = trained_on.where(F.col("date") >= F.lit(month_before)).select("storecode").distinct()
-    history = daily_takings_history(trained_on, stores, history_start,
-                                    start - timedelta(days=1))
-    profile = history.groupBy("storecode", F.dayofweek("date").alias("_dow")).agg(
-        F.median("amount").alias("_median"))
+    age = F.datediff(F.lit(start), F.col("date"))
+    weight = F.ceil(1_000_000 * F.pow(F.lit(0.5), age / (7 * half_life_weeks))).cast("long")
+    profile = daily_takings_history(trained_on, start - timedelta(days=1)).groupBy(
+        "storecode", F.dayofweek("date").alias("_dow")).agg(
+        F.percentile("amount", F.lit(0.5), weight).alias("_median"))
     days = stores.select("storecode", F.explode(F.sequence(
         F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))).alias("date"))
-    joined = days.withColumn("_dow", F.dayofweek("date")).join(profile, ["storecode", "_dow"],
-                                                                "left")
-    return joined.select("storecode", "date",
-                         F.greatest(F.coalesce(F.col("_median"), F.lit(0.0)), F.lit(0.0))
-                         .cast("double").alias("forecast"))
+    joined = days.withColumn("_dow", F.dayofweek("date")).join(profile, ["storecode", "_dow"], "left")
+    return joined.select("storecode", "date", F.greatest(
+        F.coalesce(F.col("_median"), F.lit(0.0)), F.lit(0.0)).alias("forecast"))
 
 
 # Rating prediction.
 
-RATING_FEATURES = ("store_code", "partner_code", "device", "channel", "status")
-
-
-def _median_predictor(train: DataFrame, feature: str | None, min_support: int):
-    """Per-level medians of the label (levels with enough support) and the
-    overall median as fallback."""
-    overall = train.agg(F.median("label").alias("m")).first()["m"]
-    if feature is None:
-        return None, overall
-    levels = train.groupBy(feature).agg(F.median("label").alias("_level_median"),
-                                        F.count(F.lit(1)).alias("_support")) \
-        .where(F.col("_support") >= min_support).select(feature, "_level_median")
-    return levels, overall
+VISIT_MEASURES = ["greet_minutes", "food_minutes", "bill_minutes", "staff_calls", "remade_dishes"]
+ZONES = ["indoor", "terrace", "counter", "private"]
+# Written when the kitchen's timer was never stopped.
+TIMER_NOT_STOPPED = 999
 
 
-def _predict(rows: DataFrame, feature: str | None, levels, overall: float) -> DataFrame:
-    fallback = F.lit(float(overall))
-    if feature is None:
-        return rows.withColumn("predicted", fallback)
-    joined = rows.join(levels, rows[feature].eqNullSafe(levels[feature]), "left") \
-        .drop(levels[feature])
-    return joined.withColumn("predicted", F.coalesce(F.col("_level_median"), fallback))
+def rating_features(feedback: DataFrame, visits: DataFrame) -> DataFrame:
+    """Each response once, with its rating as a number (``label``) and the service
+    measures of its visit; a measure that is not known is -1."""
+    responses = unique_responses(feedback.select("response_id", "date", "rating")).select(
+        "response_id", "date", F.col("rating").try_cast("double").alias("label"))
+    known = {name: F.when(F.col(name) != TIMER_NOT_STOPPED, F.col(name)) for name in VISIT_MEASURES}
+    zone = F.lower(F.trim("zone"))
+    return responses.join(visits, "response_id", "left").select(
+        "response_id", "date", "label",
+        *[F.coalesce(value, F.lit(-1)).cast("double").alias(name) for name, value in known.items()],
+        *[F.coalesce(zone == name, F.lit(False)).cast("double").alias(f"zone_{name}") for name in ZONES])
 
 
-def rating_prediction(feedback: DataFrame, cutoff_local: str = "2024-10-01 00:00:00",
-                      validation_days: int = 61, min_support: int = 30,
-                      min_gain: float = 0.02, features=RATING_FEATURES,
+def rating_prediction(feedback: DataFrame, visits: DataFrame, cutoff_local: str = "2024-10-01 00:00:00",
+                      trees: int = 40, depth: int = 6, seed: int = 7,
                       offset_hours: int = LOCAL_OFFSET_HOURS) -> DataFrame:
     """Predict the rating of every response given at or after ``cutoff_local``.
 
-    Labels are the numeric ratings of earlier responses (each response once).
-    The predictor is a median, which minimises the absolute error: either
-    the overall median or the median per level of one field. The last
-    ``validation_days`` before the cutoff are held out to choose among
-    them: a field is used only when its held-out error is at least
-    ``min_gain`` (relative) below the overall median's, so noise in a field
-    with no real signal does not win. The chosen predictor is then refitted
-    on all earlier responses.
+    A random forest learns from all earlier rated responses how likely each
+    half-star step is after a visit with such service. The prediction is the
+    median of these chances, which has the least expected absolute error.
     """
     ensure_checkpoint_dir(feedback.sparkSession)
-    # Several fits and evaluations read the de-duplicated responses; they are
-    # computed once and kept in the shared checkpoint folder.
-    responses = unique_responses(feedback).select(
-        "response_id", "date", *[f for f in features if f != "response_id"], "rating") \
-        .withColumn("_local", local_time(F.col("date"), offset_hours)) \
-        .withColumn("label", F.col("rating").try_cast("double")).checkpoint()
-    cutoff = timestamp_literal(cutoff_local)
-    labelled = responses.where((F.col("_local") < cutoff) & F.col("label").isNotNull())
-    holdout_start = timestamp_literal(
-        (date.fromisoformat(cutoff_local[:10]) - timedelta(days=validation_days)).isoformat())
-    fit = labelled.where(F.col("_local") < holdout_start)
-    held_out = labelled.where(F.col("_local") >= holdout_start)
-
-    errors = {}
-    for feature in (None, *features):
-        levels, overall = _median_predictor(fit, feature, min_support)
-        if overall is None:
-            continue
-        scored = _predict(held_out, feature, levels, overall)
-        error = scored.agg(F.avg(F.abs(F.col("predicted") - F.col("label")))).first()[0]
-        if error is not None:
-            errors[feature] = error
-    best = None
-    if None in errors:
-        bar = errors[None] * (1 - min_gain)
-        candidates = {f: e for f, e in errors.items() if f is not None and e <= bar}
-        if candidates:
-            best = min(candidates, key=candidates.get)
-
-    levels, overall = _median_predictor(labelled, best, min_support)
-    targets = responses.where(F.col("_local") >= cutoff)
-    if overall is None:
-        return targets.select("response_id", F.lit(None).cast("double").alias("predicted"))
-    predicted = _predict(targets, best, levels, overall)
-    return predicted.select("response_id", F.least(F.greatest(
-        F.col("predicted"), F.lit(1.0)), F.lit(5.0)).alias("predicted"))
+    rows = rating_features(feedback, visits)
+    names = [c for c in rows.columns if c not in ("response_id", "date", "label")]
+    # The forest reads its rows many times: keep them in the shared checkpoint folder.
+    rows = VectorAssembler(inputCols=names, outputCol="_features").transform(rows).select(
+        "response_id", (local_time(F.col("date"), offset_hours) >= timestamp_literal(cutoff_local)).alias("_later"),
+        F.round(F.col("label") * 2).alias("_steps"), "_features").checkpoint()
+    train = rows.where(~F.col("_later") & F.col("_steps").between(2, 10))
+    targets = rows.where("_later")
+    if train.isEmpty():
+        return targets.select("response_id", F.lit(3.0).alias("predicted"))
+    forest = RandomForestClassifier(featuresCol="_features", labelCol="_steps", numTrees=trees,
+                                    maxDepth=depth, seed=seed).fit(train)
+    chances = vector_to_array(F.col("probability"))
+    up_to = F.transform(F.sequence(F.lit(1), F.size(chances)), lambda n: F.aggregate(
+        F.slice(chances, 1, n), F.lit(0.0), lambda total, chance: total + chance))
+    median = F.size(F.filter(up_to, lambda chance: chance < 0.5)) / 2
+    return forest.transform(targets).select(
+        "response_id", F.least(F.greatest(median, F.lit(1.0)), F.lit(5.0)).alias("predicted"))
 
 
 # Jobs over a source folder.
@@ -227,4 +195,5 @@ def sales_forecast_job(spark: SparkSession, source_dir: str,
 
 
 def rating_prediction_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rating_prediction(SourceTables(spark, source_dir).feedback)
+    src = SourceTables(spark, source_dir)
+    return rating_prediction(src.feedback, src.visits)

@@ -10,14 +10,17 @@ they are joined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import business_date, is_business_date, is_time_of_day
 from tallyhouse.functions.codes import ORDER_CHANNELS, REGION_BY_CITY, TABLE_TYPES
-from tallyhouse.operators.filters import first_order_lines
+from tallyhouse.operators.filters import (
+    DEFAULT_SALES_SINCE, first_order_lines, is_live, live_checks, sales_since)
 from tallyhouse.operators.quarantine import clean_rows, rule_violations
-from tallyhouse.plans.sales import CHECK_KEY
+from tallyhouse.plans.sales import CHECK_KEY, ORDER_KEY
 from tallyhouse.session import new_run_folder
 from tallyhouse.sources import SourceTables
 
@@ -110,6 +113,52 @@ def payment_reconciliation(checks: DataFrame) -> DataFrame:
         .where(F.col("totalamount").isNull() | (F.col("difference") != 0))
 
 
+def unbilled_kitchen_items(order_lines: DataFrame, lines: DataFrame, checks: DataFrame) -> DataFrame:
+    """Dishes that the kitchen was asked to make in a greater number than was charged.
+
+    A deleted check charges nothing; a line whose check is missing does. Both
+    sides are summed per order and item before they are joined.
+    """
+    key = [*ORDER_KEY, "itemcode"]
+
+    def summed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.where(F.col("orderno").isNotNull() & F.col("itemcode").isNotNull()).groupBy(*key).agg(
+            F.sum(F.coalesce(F.col("qty"), F.lit(0))).alias(name))
+
+    deleted = checks.where(~is_live()).select(*CHECK_KEY)
+    billed = summed(lines.join(deleted, CHECK_KEY, "left_anti"), "billed")
+    both = summed(order_lines, "ordered").join(billed, key, "left").fillna(0, ["billed"])
+    return both.where("ordered > billed").select(
+        *key, "ordered", "billed", (F.col("ordered") - F.col("billed")).alias("missing"))
+
+
+def unusual_store_days(checks: DataFrame, since: str = DEFAULT_SALES_SINCE, weeks: int = 8) -> DataFrame:
+    """Store days with at most half or at least twice the usual takings.
+
+    Usual is the median of the same weekday in the ``weeks`` weeks before (an
+    even number). Days without a check count 0 and are judged too, since they
+    hint at a missing upload. The windows run over one row per store and day.
+    """
+    daily = live_checks(sales_since(checks, since)).groupBy(
+        "storecode", business_date(F.col("date")).alias("date")).agg(
+        F.count(F.lit(1)).alias("checks"),
+        F.sum(F.coalesce(F.col("totalamount"), F.lit(0))).cast(TOTAL).alias("takings"))
+    stores = daily.groupBy("storecode").agg(F.min("date").alias("first"), F.max("date").alias("last")) \
+        .withColumn("last", F.max("last").over(Window.partitionBy()))
+    days = stores.select("storecode", "first", F.explode(F.sequence("first", "last")).alias("date"))
+    filled = days.join(daily, ["storecode", "date"], "left").fillna(0, ["checks"]).withColumn(
+        "takings", F.coalesce(F.col("takings"), F.lit(0)).cast(TOTAL))
+    by_day = Window.partitionBy("storecode").orderBy("date")
+    earlier = F.sort_array(F.array(*[F.lag("takings", 7 * (w + 1)).over(by_day) for w in range(weeks)]))
+    middle = F.get(earlier, F.lit(weeks // 2 - 1)) + F.get(earlier, F.lit(weeks // 2))
+    judged = filled.withColumn("usual", (middle * F.lit(Decimal("0.5"))).cast("decimal(38,3)")).where(
+        F.col("date") >= F.date_add("first", 7 * weeks))
+    takings, usual = F.col("takings"), F.col("usual")
+    return judged.where((usual > 0) & ((takings * 2 <= usual) | (takings >= usual * 2))).select(
+        "storecode", "date", "checks", "takings", "usual",
+        (takings.cast("double") / usual.cast("double")).alias("ratio"))
+
+
 def late_check_updates(checks: DataFrame, min_lag_days: int = 2) -> DataFrame:
     """Checks last changed ``min_lag_days`` or more days after their business day."""
     day = business_date(F.col("date"))
@@ -193,6 +242,15 @@ def payment_reconciliation_job(spark: SparkSession, source_dir: str) -> DataFram
     return payment_reconciliation(SourceTables(spark, source_dir).pos_checks)
 
 
+def unbilled_kitchen_items_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = SourceTables(spark, source_dir)
+    return unbilled_kitchen_items(src.order_lines, src.check_lines, src.pos_checks)
+
+
+def unusual_store_days_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return unusual_store_days(SourceTables(spark, source_dir).pos_checks)
+
+
 def late_check_updates_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return late_check_updates(SourceTables(spark, source_dir).pos_checks)
 

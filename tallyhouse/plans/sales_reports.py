@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import business_date, is_time_of_day, month_start
-from tallyhouse.operators.filters import DEFAULT_SALES_SINCE, live_checks
+from tallyhouse.operators.filters import DEFAULT_SALES_SINCE, live_checks, sales_since
 from tallyhouse.operators.ranking import competition_rank, top_n
 from tallyhouse.plans.tables import sales_fact_table
 from tallyhouse.plans.sales import sales_fact_from
@@ -65,6 +65,37 @@ def with_month(df: DataFrame) -> DataFrame:
     return df.withColumn("month", month_start(F.col("date")))
 
 
+def table_occupancy_hourly(checks: DataFrame, seats: DataFrame,
+                           since: str = DEFAULT_SALES_SINCE) -> DataFrame:
+    """How full each store's dine-in tables are in every clock hour with a guest.
+
+    A check occupies its table from its start to the time it was paid, which may
+    be on the next day. Its minutes within one hour are the bits of a number, so
+    checks that share a table are merged by a plain aggregation.
+    """
+    tables = seats.where(F.col("tabletype") == "0").select("storecode", "tableno").distinct()
+    minute = lambda c: F.substring(c, 1, 2).cast("int") * 60 + F.substring(c, 3, 2).cast("int")
+    timed = live_checks(sales_since(checks, since)).where(
+        is_time_of_day(F.col("tablestarttime")) & is_time_of_day(F.col("systemtime"))
+        & (F.col("tablestarttime") != F.col("systemtime"))).select(
+        "storecode", "tableno", business_date(F.col("date")).cast("timestamp_ntz").alias("day"),
+        minute("tablestarttime").alias("start"), minute("systemtime").alias("end")).withColumn(
+        "end", F.col("end") + F.when(F.col("end") < F.col("start"), 1440).otherwise(0))
+    hours = timed.join(tables, ["storecode", "tableno"]).withColumn("hour", F.explode(F.sequence(
+        F.floor(F.col("start") / 60).cast("int"), F.floor((F.col("end") - 1) / 60).cast("int"))))
+    bits_below = lambda m: F.call_function("shiftleft", F.lit(1).cast("long"), m)
+    minutes = (bits_below(F.least(F.col("end") - F.col("hour") * 60, F.lit(60)))
+               - bits_below(F.greatest(F.col("start") - F.col("hour") * 60, F.lit(0))))
+    per_table = hours.groupBy("storecode", "tableno", (
+        F.col("day") + F.make_dt_interval(F.lit(0), F.col("hour"))).alias("hour_start")).agg(
+        F.bit_count(F.bit_or(minutes)).cast("long").alias("minutes"))
+    per_hour = per_table.groupBy("storecode", "hour_start").agg(
+        F.count(F.lit(1)).alias("tables_used"), F.sum("minutes").alias("occupied_minutes"))
+    return per_hour.join(tables.groupBy("storecode").count(), "storecode").select(
+        "storecode", "hour_start", "tables_used", "occupied_minutes",
+        (F.col("occupied_minutes") / (60 * F.col("count"))).alias("occupancy"))
+
+
 def daily_store_sales(live: DataFrame) -> DataFrame:
     return live.groupBy("storecode", "date").agg(
         checks_count(), guests_sum(), total("totalamount"), total("totalwithoutvat"))
@@ -398,3 +429,8 @@ def voucher_flow_monthly_job(
 
 def item_daily_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return item_daily_sales(SourceTables(spark, source_dir).check_lines)
+
+
+def table_occupancy_hourly_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = SourceTables(spark, source_dir)
+    return table_occupancy_hourly(src.pos_checks, src.seats)

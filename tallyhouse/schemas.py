@@ -77,6 +77,10 @@ FEEDBACK = schema_of(
     "store_code string, partner_code string, rating string, status string, "
     "channel string, order_ref string, comment string, device string")
 
+VISITS = schema_of(
+    "response_id bigint, greet_minutes int, food_minutes int, bill_minutes int, "
+    "staff_calls int, remade_dishes int, zone string")
+
 HR_EXPORTS = schema_of(
     "page_id bigint, export_id bigint, page int, exported_at timestamp_ntz, "
     "interface_code string, http_status int, payload string")
@@ -101,6 +105,7 @@ SOURCE_SCHEMAS = {
     "check_lines": CHECK_LINES,
     "order_lines": ORDER_LINES,
     "feedback": FEEDBACK,
+    "visits": VISITS,
     "hr_exports": HR_EXPORTS,
 }
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.models import (
-    rating_prediction_job, sales_forecast_job, store_clustering_job, store_profiles)
+    rating_prediction_job, sales_forecast_job, store_clustering, store_clustering_job, store_profiles)
 from tallyhouse.plans.sales import live_sales
 from tallyhouse.sources import SourceTables
 
@@ -60,9 +60,7 @@ def rating_frames(spark, source_dir):
     return fb, train, test
 
 
-def test_rating_prediction_beats_store_means(spark, data_root):
-    # the quality bar of the job, at the scale where the data allows it (see notes)
-    source_dir = f"{data_root}/sf0.01"
+def test_rating_prediction_beats_store_means(spark, source_dir):
     fb, train, test = rating_frames(spark, source_dir)
     overall = train.agg(F.avg("label")).first()[0]
     store_means = train.groupBy("store_code").agg(F.avg("label").alias("m"))
@@ -73,21 +71,19 @@ def test_rating_prediction_beats_store_means(spark, data_root):
     assert predicted.count() == fb.where(F.col("local") >= "2024-10-01").count()
     error = test.join(predicted, "response_id").agg(
         F.avg(F.abs(F.col("predicted") - F.col("label")))).first()[0]
-    assert error <= 0.97 * baseline
+    assert error <= 0.8 * baseline
 
 
-def test_rating_prediction_is_no_worse_than_the_best_constant(spark, source_dir):
-    _, train, test = rating_frames(spark, source_dir)
-    median = train.agg(F.median("label")).first()[0]
-    constant = test.agg(F.avg(F.abs(F.lit(median) - F.col("label")))).first()[0]
-    predicted = rating_prediction_job(spark, source_dir)
-    error = test.join(predicted, "response_id").agg(
-        F.avg(F.abs(F.col("predicted") - F.col("label")))).first()[0]
-    assert error <= constant + 1e-9
+@pytest.mark.parametrize("seed", [1, 3, 5])
+def test_no_cluster_is_empty(spark, seed):
+    # thirteen made-up stores with six different profiles
+    rows = [(f"s{i}", (i % 6) / 10, 1 - (i % 6) / 10) for i in range(13)]
+    profiles = spark.createDataFrame(rows, "storecode string, day_0 double, type_0 double")
+    labels = {r["storecode"]: r["cluster"] for r in store_clustering(profiles, k=6, seed=seed).collect()}
+    assert set(labels.values()) == set(range(6))
 
 
 def test_few_stores_give_fewer_clusters(spark):
-    from tallyhouse.plans.models import store_clustering
     # three made-up store profiles, two of them equal
     rows = [("s1", 0.5, 0.5), ("s2", 0.5, 0.5), ("s3", 0.9, 0.1)]
     profiles = spark.createDataFrame(rows, "storecode string, day_0 double, type_0 double")

@@ -212,6 +212,16 @@ def test_resume_finishes_a_stopped_load(spark, tmp_path):
     assert content(table.read()) == [("a", "1", 5, "x"), ("b", "2", 6, "y")]
 
 
+def test_finished_loads_are_not_inspected_again(spark, keyed, tmp_path):
+    table = keyed()
+    table.create(rows(spark, [("a", "1", 0, "x")]))
+    for n in range(3):
+        table.upsert(rows(spark, [("a", "1", n, "x")]), load_id=f"load-{n}")
+    assert list((tmp_path / "table" / "_loads").iterdir()) == []
+    assert table.upsert(rows(spark, [("a", "1", 9, "x")]), load_id="load-1").resumed
+    assert content(table.read()) == [("a", "1", 2, "x")]
+
+
 def test_batches_are_cast_to_the_table_types(spark, keyed):
     table = keyed()
     table.create(rows(spark, [("a", "1", 1, "x")]))
