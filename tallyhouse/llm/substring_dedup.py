@@ -136,7 +136,8 @@ def _count_windows(spans: DataFrame, window: int) -> DataFrame:
                     [pa.array(found), *[pa.array(np.full(len(found), x)) for x in (anchor, span, copies)],
                      pa.array(np.arange(len(found)))], ["window", "anchor", "span", "copies", "from"])
 
-    windows = saved(spans.mapInArrow(cut, "window long, anchor long, span long, copies long, from long"), "windows")
+    # Not saved: within one job, this and the removal of the passages share one shuffle of the texts.
+    windows = spans.mapInArrow(cut, "window long, anchor long, span long, copies long, from long")
     repeated = windows.groupBy("window").agg(F.sum("copies").alias("n")).filter("n > 1")
     return windows.join(repeated, "window", "left_semi").select(
         "anchor", "span", "from", (F.col("from") + window).alias("to"))
