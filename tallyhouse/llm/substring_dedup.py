@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.fm_index import repeated_stretches
 from tallyhouse.llm.storage import saved
-from tallyhouse.llm.words import RunHashes, WordNumbers, split_words
+from tallyhouse.llm.words import RunHashes, split_words
 
 #: Words of an anchor.
 ANCHOR_WORDS = 8
@@ -54,11 +54,11 @@ def anchored_spans(numbers: np.ndarray, runs: RunHashes, window: int) -> tuple[n
 def _spans(docs: DataFrame, window: int) -> DataFrame:
     """All spans of ``key, text`` rows: ``anchor, span`` (a hash of its words), ``key, start, end``."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, runs = WordNumbers(), RunHashes()
+        runs = RunHashes()
         for batch in batches:
             parts = [[np.empty(0, np.int64)] for _ in range(5)]
             for doc, text in zip(batch.column(0).to_numpy(zero_copy_only=False), batch.column(1), strict=True):
-                row = numbers.of(split_words(text.as_py()))
+                row = runs.of_words((text.as_py() or "").encode())
                 anchor, start, end = anchored_spans(row, runs, window)
                 if len(anchor):
                     span = runs.between(row, start, end).view(np.int64)
@@ -95,10 +95,17 @@ def _with_words(spans: DataFrame, docs: DataFrame, key: str, text: str) -> DataF
             .select("each.spans.anchor", "each.spans.span", "each.spans.copies", "each.words"))
 
 
+def _span_rows(batch: pa.RecordBatch, hashes: RunHashes) -> Iterator[tuple[int, int, int, np.ndarray]]:
+    """The ``anchor, span, copies`` and word hashes of each row; one space separates the words of a span."""
+    *numbers, texts = [column.to_pylist() for column in batch.columns]
+    ends = np.cumsum([text.count(" ") + 1 for text in texts])
+    return zip(*numbers, np.split(hashes.of_words(" ".join(texts).encode()), ends[:-1]), strict=True) if texts else iter(())
+
+
 def _search(spans: DataFrame, window: int) -> DataFrame:
     """Index shard by shard; returns ``anchor, span, from, to`` for each repeated stretch of a span."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = WordNumbers()
+        hashes = RunHashes()
         rows: list[tuple[int, int, int]] = []
         runs: list[np.ndarray] = []
 
@@ -112,12 +119,12 @@ def _search(spans: DataFrame, window: int) -> DataFrame:
 
         held = 0
         for batch in batches:
-            for anchor, span, copies, words in zip(*[column.to_pylist() for column in batch.columns], strict=True):
+            for anchor, span, copies, words in _span_rows(batch, hashes):
                 if held > SHARD_WORDS and anchor != rows[-1][0]:
                     yield shard()
                     held = 0
                 rows.append((anchor, span, copies))
-                runs.append(numbers.of(words.encode().split()))
+                runs.append(words)
                 held += len(runs[-1])
         yield shard()
 
@@ -128,10 +135,10 @@ def _search(spans: DataFrame, window: int) -> DataFrame:
 def _count_windows(spans: DataFrame, window: int) -> DataFrame:
     """As :func:`_search`, for anchors with too many spans for one shard: each window is counted by hash."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, runs = WordNumbers(), RunHashes()
+        runs = RunHashes()
         for batch in batches:
-            for anchor, span, copies, words in zip(*[column.to_pylist() for column in batch.columns], strict=True):
-                found = runs.of(numbers.of(words.encode().split()), window).view(np.int64)
+            for anchor, span, copies, words in _span_rows(batch, runs):
+                found = runs.of(words, window).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(found), *[pa.array(np.full(len(found), x)) for x in (anchor, span, copies)],
                      pa.array(np.arange(len(found)))], ["window", "anchor", "span", "copies", "from"])

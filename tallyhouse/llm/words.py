@@ -10,6 +10,8 @@ import numpy as np
 REMEMBERED_WORDS = 1_000_000
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
+#: Words hashed at a time, which bounds the memory that a long text takes.
+_BLOCK = 100_000
 
 
 class WordNumbers(dict):
@@ -65,9 +67,26 @@ class RunHashes:
         sums = self._sums(numbers)
         return mix((sums[end] - sums[start]) * self.inverses[start] + (end - start).astype(np.uint64))
 
+    def of_words(self, text: bytes) -> np.ndarray:
+        """One mixed hash per word of a UTF-8 text, from the text's bytes at once."""
+        row = np.frombuffer(text, np.uint8)
+        inside = np.zeros(len(row) + 2, np.int8)
+        inside[1:-1] = (row != 32) & ((row < 9) | (row > 13))
+        edges = np.flatnonzero(np.diff(inside))
+        starts, ends = edges[::2], edges[1::2]
+        hashes = [np.empty(0, np.uint64)]
+        for k in range(0, len(starts), _BLOCK):
+            start, end = starts[k:k + _BLOCK], ends[k:k + _BLOCK]
+            hashes.append(self.between(_BYTES[row[start[0]:end[-1]]], start - start[0], end - start[0]))
+        return np.concatenate(hashes)
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit numbers."""
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
+
+
+#: A number for each byte, far from the others.
+_BYTES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))

@@ -21,6 +21,7 @@ from tallyhouse.llm.statistics import with_statistics
 from tallyhouse.llm.substring_dedup import dedup_passages
 from tallyhouse.llm.token_counts import TextTokenizer, TokenCountCache
 from tallyhouse.llm.url_filter import judge_urls
+from tallyhouse.llm.words import RunHashes, split_words
 
 SCHEMA = "doc_id long, text string, source string, digest string, n_words string"
 
@@ -166,6 +167,12 @@ def test_html_extraction():
     assert [main_text(x) for x in (None, "", "<p", "<!-- x")] == ["", "", "", ""]
 
 
+@pytest.mark.parametrize("text", ["", " ", "a", " a b\tc\x0bd a ", "é ü é  x", "ab ba a b", "\x1c a\x1fb \x1c"])
+def test_word_hashes_tell_words_apart(text):
+    words, hashes = split_words(text), RunHashes().of_words(text.encode()).tolist()
+    assert [words.index(word) for word in words] == [hashes.index(number) for number in hashes]
+
+
 def test_repeated_stretches_cover_repeated_windows():
     rng = np.random.default_rng(5)
     runs = [rng.integers(0, 3, n).astype(np.uint64) for n in (40, 30, 5, 60)]
