@@ -158,7 +158,8 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     are copies of each other, and rows without a key take no part.
     """
     every = saved(_spans(docs.select(F.col(key).cast("long"), text).dropna(subset=key), window), "passage-spans")
-    shared = every.groupBy("anchor").count().filter("count > 1")
+    # Saved, as Spark splits the rows of a frequent anchor only if no aggregate feeds the join.
+    shared = saved(every.groupBy("anchor").count().filter("count > 1").select("anchor"), "passage-anchors")
     every = saved(every.join(shared, "anchor", "left_semi"), "passage-candidates")
     spans = saved(every.groupBy("anchor", "span").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "start", "end")).alias("sample")), "passage-texts")
