@@ -29,11 +29,12 @@ _NUMBER = re.compile(r"\d+(?:[.,:/]\d+)*(?:st|nd|rd|th)?")
 _QUANTITY = re.compile(r"(\d+(?:[.,]\d+)*)(\D+)")
 
 
-def template_word(word: str) -> tuple[str, str | None]:
+def template_word(word: str, names: bool = True) -> tuple[str, str | None]:
     """A word as the template has it, and the value that a placeholder replaced.
 
     Punctuation around a word and its case don't count. A capital followed by
-    lower-case letters makes a name, also at the start of a sentence.
+    lower-case letters makes a name, also at the start of a sentence; without
+    ``names`` it is a word like others, whatever its case.
     """
     if word.islower() and word.isalpha():
         return ("<unit>", word) if word in UNITS else (word, None)
@@ -45,7 +46,7 @@ def template_word(word: str) -> tuple[str, str | None]:
         return "<unit>", low
     if (found := _QUANTITY.fullmatch(low)) and found[2] in UNITS:
         return "<quantity>", low
-    if bare[:1].isupper() and (len(bare) == 1 or bare[1:].islower()):
+    if names and bare[:1].isupper() and (len(bare) == 1 or bare[1:].islower()):
         return "<name>", low
     return low, None
 
@@ -53,8 +54,11 @@ def template_word(word: str) -> tuple[str, str | None]:
 class _Templates(WordNumbers):
     """Numbers of template words, by the word as it stands in the text."""
 
+    def __init__(self, names: bool) -> None:
+        self.names = names
+
     def __missing__(self, word: bytes) -> int:
-        number = WordNumbers.__missing__(self, template_word(word.decode())[0].encode())
+        number = WordNumbers.__missing__(self, template_word(word.decode(), self.names)[0].encode())
         self[word] = number
         return number
 
@@ -63,22 +67,37 @@ def template_windows(docs: DataFrame, key: str, text: str, window: int,
                      listed: BlockedBloom | None = None) -> DataFrame:
     """Windows of ``window`` template words: ``id, place, hash`` and the placeholders' ``values``.
 
-    With a filter, only windows that it passes are returned.
+    A window with names comes twice, with placeholders for them and with the names
+    as plain words, which a copy in another letter case also has. With a filter,
+    only windows that it passes are returned.
     """
     sent = docs.sparkSession.sparkContext.broadcast(listed)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, runs, passes = _Templates(), RunHashes(), sent.value and sent.value.passes
+        numbers, plain, runs = _Templates(names=True), _Templates(names=False), RunHashes()
+        name, passes = np.uint64(numbers[b"Name"]), sent.value and sent.value.passes
         for batch in batches:
             ids, places, hashes, values = [], [], [], []
             for doc, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 words = split_words(content.as_py())
-                found = runs.of(numbers.of(words), window).view(np.int64)
-                at = np.flatnonzero(passes(found)) if passes else np.arange(len(found))
-                ids += [doc] * len(at)
-                places += at.tolist()
-                hashes += found[at].tolist()
-                values += [[template_word(word.decode())[1] for word in words[k:k + window]] for k in at.tolist()]
+                row = numbers.of(words)
+                found = runs.of(row, window)
+                kinds = [(True, np.arange(len(found)), found)]
+                if len(named := np.flatnonzero(row == name)):
+                    row[named] = plain.of([words[k] for k in named.tolist()])
+                    other = runs.of(row, window)
+                    differ = np.flatnonzero(other != found)
+                    kinds.append((False, differ, other[differ]))
+                for names, at, found in kinds:
+                    found = found.view(np.int64)
+                    if passes:
+                        passed = passes(found)
+                        at, found = at[passed], found[passed]
+                    ids += [doc] * len(at)
+                    places += at.tolist()
+                    hashes += found.tolist()
+                    values += [[template_word(word.decode(), names)[1] for word in words[k:k + window]]
+                               for k in at.tolist()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(places, pa.int64()), pa.array(hashes, pa.int64()),
                  pa.array(values, pa.list_(pa.string()))], ["id", "place", "hash", "values"])

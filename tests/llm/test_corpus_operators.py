@@ -148,6 +148,15 @@ def test_decontamination(spark, nothing):
     assert template_word("(5km)") == ("<quantity>", "5km")
 
 
+def test_decontamination_in_another_letter_case(spark):
+    item = "Anna Bell buys 12 pens in Rome, then Carl Dunn sells Anna Bell 7 km of rope."
+    texts = [item.upper(), item.lower(), item.title(), item.upper().replace("12", "55"), item.upper().replace("BELL", "COOK")]
+    rows = spark.createDataFrame([(k, f"so {text} yes") for k, text in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert {row["doc_id"]: row["verbatim"] for row in find_leaks(rows, items).collect()} == {
+        0: True, 1: True, 2: True, 3: False}
+
+
 def test_minimum_cut_is_least():
     rng = np.random.default_rng(3)
     for _ in range(40):
