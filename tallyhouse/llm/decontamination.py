@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.bloom import BlockedBloom
@@ -106,6 +106,20 @@ def template_windows(docs: DataFrame, key: str, text: str, window: int,
         cut, "id long, place long, hash long, values array<string>")
 
 
+def _parts(start: Column, size: Column) -> Column:
+    """The parts of a document that a hit counts for, by where its item would start.
+
+    These are the whole document, the hits with the very same start, and two
+    overlapping stretches of starts. An occurrence with words added or left out
+    lies in one stretch, if they are fewer than half of the item's windows; the
+    next occurrence starts too far away for the same stretch.
+    """
+    half = F.greatest(F.floor(size / 2), F.lit(1))
+    stretch = F.floor(start / half)
+    part = lambda kind, number: F.struct(F.lit(kind).alias("kind"), number.cast("long").alias("number"))
+    return F.array(part("all", F.lit(0)), part("start", start), part("stretch", stretch), part("stretch", stretch - 1))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                item: str = "item_id", item_text: str = "text", window: int = 5,
                min_share: float = 0.8) -> DataFrame:
@@ -114,23 +128,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     Returns ``key, item, share`` and ``verbatim``. ``share`` is the part of the
     item's template windows that the document has, at least ``min_share``. Where
     its values differ from the item's, each must stand for one value throughout
-    (but for a fifth of them), else the pair isn't a leak. Items of fewer than
+    (but for a fifth of them), else the pair isn't a leak. Both are judged for each
+    occurrence of the item and for the document as a whole, which also finds an
+    item in scattered pieces; the best of them is returned. Items of fewer than
     ``window`` words, null and empty texts match nothing.
 
     Only windows in the benchmark's Bloom filter, whose size is bounded, leave the
     scan of the documents; the join with the benchmark's windows is exact.
     """
     items = template_windows(benchmark, item, item_text, window).select(
-        F.col("id").alias("item"), F.col("place").alias("at"), "hash", F.col("values").alias("wanted")).persist()
+        F.col("id").alias("item"), F.col("place").alias("at"), "hash", F.col("values").alias("wanted"))
     sizes = items.groupBy("item").agg(F.count_distinct("at").alias("size"))
+    items = items.join(sizes, "item").persist()
     hits = template_windows(docs, key, text, window, BlockedBloom.of(items.select("hash").distinct()))
     slots = F.filter(F.arrays_zip("wanted", "values"), lambda slot: slot["wanted"].isNotNull())
-    pairs = (hits.join(items, "hash").groupBy("id", "item")
+    pairs = (hits.join(items, "hash").withColumn("part", F.explode(_parts(F.col("place") - F.col("at"), F.col("size"))))
+             .groupBy("id", "item", "size", "part")
              .agg(F.count_distinct("at").alias("found"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"))
-             .join(sizes, "item").withColumn("share", F.col("found") / F.col("size"))
-             .filter(F.col("share") >= min_share))
+             .withColumn("share", F.col("found") / F.col("size")).filter(F.col("share") >= min_share))
     wanted = lambda slots: F.size(F.array_distinct(F.transform(slots, lambda slot: slot["wanted"])))
     same = F.filter("slots", lambda slot: slot["wanted"] == slot["values"])
     return (pairs.withColumn("verbatim", wanted(same) == wanted(F.col("slots")))
             .filter(F.col("verbatim") | (F.size("slots") <= 1.2 * wanted(F.col("slots"))))
-            .select(F.col("id").alias(key), F.col("item").alias(item), "share", "verbatim"))
+            .groupBy("id", "item").agg(F.max(F.struct("share", "verbatim")).alias("best"))
+            .select(F.col("id").alias(key), F.col("item").alias(item), "best.share", "best.verbatim"))

@@ -157,6 +157,20 @@ def test_decontamination_in_another_letter_case(spark):
         0: True, 1: True, 2: True, 3: False}
 
 
+def test_decontamination_judges_each_occurrence(spark):
+    item = "Anna buys 12 pens and 7 km of rope, then Anna sells 12 pens to a man who has no rope at all."
+    versions = [item.replace("Anna", name).replace("12", pens).replace("7", rope)
+                for name, pens, rope in (("Olga", "55", "30"), ("Mia", "8", "41"), ("Ines", "20", "16"))]
+    edited = [version.replace("to a man", "to a very old man") for version in versions]
+    pieces = "Mia buys 3 pens and 4 km of rope. Ines buys 5 pens and 6 km of rope."
+    mixed = "Olga buys 1 pens and 2 km of rope, then Mia sells 3 pens to a man who has no rope at all."
+    texts = [" ".join(versions), " ".join(edited), f"{pieces} {versions[0]}", f"{mixed} {mixed}"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert {row["doc_id"]: row["verbatim"] for row in find_leaks(rows, items, min_share=0.7).collect()} == {
+        0: False, 1: False, 2: False}
+
+
 def test_minimum_cut_is_least():
     rng = np.random.default_rng(3)
     for _ in range(40):
