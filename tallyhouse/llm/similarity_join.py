@@ -4,7 +4,8 @@ Every set is reduced to a signature of sampled tokens. A path is a row of tokens
 that a set has at sampled places; sets that share a path meet in a bucket. Buckets
 that are too large are split by one more token, as often as needed, and small ones
 are compared pair by pair. Each run samples its own places, and enough runs are
-made for the wanted recall. Exact copies are merged first and compared once.
+made for the wanted recall. Each split can part a pair, so sets from buckets that
+are split get more runs. Exact copies are merged first and compared once.
 """
 
 from __future__ import annotations
@@ -55,10 +56,33 @@ def longer_paths(path: int, sampled: np.ndarray, similarity: float) -> np.ndarra
     return mix(drawn[chosen] ^ sampled[chosen].astype(np.uint64)).view(np.int64)
 
 
-def _split(rows: DataFrame, similarity: float) -> DataFrame:
-    """Rows of ``key, signature, path`` by longer paths."""
+def runs_for(depth: int, similarity: float, recall: float) -> int:
+    """Runs in which a pair at the bound meets with the wanted chance, by paths of ``depth`` tokens.
+
+    Signatures agree in more or fewer places by chance. Pairs that agree in less
+    than half of the expected places are left out; at high similarities there are none.
+    """
+    places = np.arange(math.ceil(similarity * PLACES / 2), PLACES + 1)
+    chance = np.array([math.comb(PLACES, k) * similarity ** k * (1 - similarity) ** (PLACES - k) for k in places.tolist()])
+    apart = np.zeros(len(places))
+    for _ in range(depth):
+        apart = (1 - (1 - apart) / (similarity * PLACES)) ** places
+    runs = 1
+    while (chance * apart ** runs).sum() > 1 - recall:
+        runs += 1
+    return runs
+
+
+def _split(rows: DataFrame, similarity: float, tokens: int = 1) -> DataFrame:
+    """Rows of ``key, signature, path`` by paths that are longer by so many tokens."""
+    def longest(path: int, sampled: np.ndarray) -> list[int]:
+        paths = [path]
+        for _ in range(tokens):
+            paths = [longer for path in paths for longer in longer_paths(path, sampled, similarity).tolist()]
+        return paths
+
     def split(signatures: pa.Array, paths: pa.Array) -> pa.Array:
-        return pa.array([longer_paths(path, np.frombuffer(row.as_py(), np.uint32), similarity)
+        return pa.array([longest(path, np.frombuffer(row.as_py(), np.uint32))
                          for row, path in zip(signatures, paths.to_pylist(), strict=True)], pa.list_(pa.int64()))
 
     longer = F.arrow_udf(split, "array<long>")("signature", "path")
@@ -67,19 +91,21 @@ def _split(rows: DataFrame, similarity: float) -> DataFrame:
 
 def _buckets(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
     """Buckets of two sets or more: ``path, blocks, key``; more than one block if it is too large."""
-    # One run misses a pair at the bound with a chance of 1 / e.
-    runs = math.ceil(-math.log(1 - recall))
-    rows = sets.select("key", "signature", F.explode(F.lit(list(range(runs))).cast("array<long>")).alias("path"))
-    ready = []
+    ready, large, begun = [], None, 0
     for depth in range(1, DEEPEST + 1):
-        rows = saved(_split(rows, similarity), "paths")
+        runs = runs_for(depth, similarity, recall)
+        # Runs that begin here go straight to paths of this depth.
+        new = (sets if large is None else large.dropDuplicates(["key"])).select(
+            "key", "signature", F.explode(F.lit(list(range(begun, runs))).cast("array<long>")).alias("path"))
+        rows, begun = _split(new, similarity, depth), runs
+        rows = saved(rows if large is None else rows.union(_split(large, similarity)), "paths")
         sizes = rows.groupBy("path").count().filter("count > 1")
         blocks = F.ceil(F.col("count") / BUCKET).cast("int")
         sized = saved(rows.join(sizes.select("path", blocks.alias("blocks")), "path"), "buckets")
         done = sized if depth == DEEPEST else sized.filter("blocks = 1")
         ready.append(done.select("path", "blocks", "key"))
-        rows = sized.filter("blocks > 1").select("key", "signature", "path")
-        if depth < DEEPEST and rows.isEmpty():
+        large = sized.filter("blocks > 1").select("key", "signature", "path")
+        if depth < DEEPEST and large.isEmpty():
             break
     found = ready[0]
     for more in ready[1:]:
@@ -97,17 +123,19 @@ def _dealt(buckets: DataFrame) -> DataFrame:
 
 def _first_meeting(rows: list[dict]) -> np.ndarray:
     """Which pairs of a share are to be compared in it: those that no other share compares."""
-    path, low, high = rows[0]["path"], rows[0]["low"], rows[0]["high"]
+    low, high = rows[0]["low"], rows[0]["high"]
     block = np.array([row["block"] for row in rows])
     here = (np.minimum.outer(block, block) == low) & (np.maximum.outer(block, block) == high)
     earlier: dict[int, list[int]] = {}
     for k, row in enumerate(rows):
         for other in row["paths"]:
-            if other < path:
-                earlier.setdefault(other, []).append(k)
-    for members in earlier.values():
-        if len(members) > 1:
-            here[np.ix_(members, members)] = False
+            earlier.setdefault(other, []).append(k)
+    shared = [members for members in earlier.values() if len(members) > 1]
+    if shared:
+        inside = np.zeros((len(rows), len(shared)), np.float32)
+        for k, members in enumerate(shared):
+            inside[members, k] = 1
+        here &= inside @ inside.T == 0
     np.fill_diagonal(here, False)
     return here
 
@@ -155,14 +183,17 @@ def find_links(docs: DataFrame, sets: DataFrame, size: int, similarity: float, r
     links, and the roots tie together what belongs together, without a row per pair.
     """
     buckets = saved(_buckets(sets, similarity, recall), "bucket-members")
-    paths = buckets.groupBy("key").agg(F.sort_array(F.collect_set("path")).alias("paths"))
-    dealt = _dealt(buckets).join(paths, "key").join(sets.select("key", "signature"), "key")
-    # Signatures differ from the true similarity by chance; four deviations are left for that.
-    likely = (similarity - 4 * math.sqrt(similarity * (1 - similarity) / PLACES)) * PLACES
+    paths = buckets.groupBy("key").agg(F.collect_set("path").alias("paths"))
+    earlier = F.filter("paths", lambda other: other < F.col("path"))
+    dealt = _dealt(buckets.join(paths, "key").withColumn("paths", earlier)).join(sets.select("key", "signature"), "key")
+    # Signatures differ from the true similarity by chance; five deviations are left for that.
+    likely = (similarity - 5 * math.sqrt(similarity * (1 - similarity) / PLACES)) * PLACES
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for share in _shares(batches):
             here = _first_meeting(share)
+            if not here.any():
+                continue
             marks = np.array([np.frombuffer(row["signature"], np.uint32) for row in share])
             alike = np.zeros(here.shape, np.int16)
             for place in marks.T:

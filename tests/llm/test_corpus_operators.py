@@ -222,6 +222,20 @@ def test_near_duplicates(docs, nothing):
     assert near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_in_split_buckets(spark, monkeypatch):
+    monkeypatch.setattr("tallyhouse.llm.similarity_join.BUCKET", 8)
+    rng, texts = np.random.default_rng(7), []
+    for k in range(40):
+        words = prose(6, 200)
+        for place in rng.choice(200, 2, replace=False):
+            words[place] = f"changed{k}"
+        texts.append(words)
+    sets = [{tuple(words[k:k + 5]) for k in range(196)} for words in texts]
+    links = [sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for a in sets]
+    rows = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(texts)], "doc_id long, text string")
+    assert [row["n_links"] for _, row in sorted(by_id(near_duplicates(rows)).items())] == links
+
+
 def test_components(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(1, 40)] + [(60, 50), (7, 7)], "a long, b long")
     assert {(row["node"], row["component"]) for row in components(edges).collect()} == {
