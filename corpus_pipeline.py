@@ -30,9 +30,16 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, that with the least id."""
-    surplus = near_duplicates(docs).filter("class_id != doc_id").select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near-duplicates, that with the least id.
+
+    Rows are told apart by number, as ids may be repeated or missing.
+    """
+    rows = saved(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(rows, "__row").select("__row", "class_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "__row")
+    first = rows.select("__row", "doc_id").join(groups, "__row").groupBy("class_id").agg(
+        F.min_by("__row", order).alias("__row"))
+    return rows.join(first, "__row", "left_semi").select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +50,10 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the mix takes, with the number of ``copies`` of each."""
-    taken = mix_sources(docs).filter("copies > 0").select(F.col("doc_id").alias("__id"), "copies").distinct()
-    return docs.drop("copies").join(taken, docs["doc_id"].eqNullSafe(taken["__id"])).drop("__id")
+    # Ids may be repeated or missing; with the text they tell rows apart.
+    rows = docs.drop("copies").withColumn("__key", F.xxhash64("doc_id", "text"))
+    taken = mix_sources(rows, "__key").groupBy("__key").agg(F.max("copies").alias("copies")).filter("copies > 0")
+    return rows.join(taken, "__key").drop("__key")
 
 
 STAGES = [

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from corpus_pipeline import drop_near_duplicates, mix
 from tallyhouse.llm.bloom import BlockedBloom
 from tallyhouse.llm.components import components
 from tallyhouse.llm.decontamination import find_leaks, template_word
@@ -258,6 +259,19 @@ def test_source_mix(spark, docs, nothing):
     assert mix_sources(docs).count() == len(TEXTS) and mix_sources(nothing).count() == 0
 
 
+def test_pipeline_stages_with_repeated_and_missing_ids(spark):
+    copy, other = " ".join(prose(1, 90)), " ".join(prose(2, 60))
+    texts = [(5, copy), (5, copy), (None, copy), (3, copy), (7, other), (7, other), (None, " ".join(prose(3, 80)))]
+    rows = spark.createDataFrame([(*row, "a") for row in texts], "doc_id long, text string, source string")
+    kept = drop_near_duplicates(spark, rows, "").collect()
+    assert sorted((row["doc_id"] or 0, row["text"]) for row in kept) == sorted(
+        [(3, copy), (7, other), (0, texts[-1][1])])
+    rows = spark.createDataFrame([((None, 1)[k % 2], " ".join(prose(k, k % 9 + 1)), "abc"[k % 3]) for k in range(90)],
+                                 "doc_id long, text string, source string")
+    mixed = mix(spark, rows, "").collect()
+    assert 0 < len(mixed) == len({row["text"] for row in mixed})
+
+
 def test_token_counts(spark, docs, tmp_path):
     path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
     from tokenizers import Tokenizer
