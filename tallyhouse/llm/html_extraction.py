@@ -28,16 +28,19 @@ rp s samp small span strike strong sub sup time tt u var wbr""".split())
 _VOID = frozenset("area base col embed hr input link meta param source track".split())
 #: Elements that a new element of the same kind ends.
 _SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
-_BOILERPLATE_TAGS = frozenset("nav footer aside form button header menu dialog head".split())
+_BOILERPLATE_TAGS = frozenset("nav footer aside button header menu dialog head".split())
 _CONTENT_TAGS = frozenset(["article", "main"])
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+#: Names such as has-sidebar tell how a whole page is laid out.
 _BOILERPLATE_NAMES = re.compile(r"""(?<![a-z])(?:ads?|adv|adverts?|advertisements?|banners?|sponsor(?:ed|s)?|promos?|
     promotions?|cookies?|consent|gdpr|notices?|alerts?|newsletter|subscribe|subscription|signup|menus?|nav|navbar|
-    navigation|sidebars?|side|footer|header|masthead|breadcrumbs?|comments?|commentlist|disqus|repl(?:y|ies)|respond|
+    navigation|(?<!has-)(?<!with-)(?<!no-)(?<!content-)sidebars?|side|footer|header|masthead|breadcrumbs?|comments?|commentlist|disqus|repl(?:y|ies)|respond|
     discussion|share|sharing|social|related|recommended|popups?|modal|overlay|widgets?|login|search|searchbox|
     copyright|pagination|pager|toolbar|complementary|contentinfo|form)(?![a-z])""", re.I | re.X)
 _CONTENT_NAMES = re.compile(r"(?<![a-z])(?:article|content|post|entry|story|main|body|text)(?![a-z])", re.I)
 
+#: What a form, and a name that boilerplate often has, take from the scores of the blocks inside.
+FORM_COST, NAME_COST = 1.0, 3.0
 #: Edges between blocks: one follows the other, and both lie in the same element.
 FOLLOWS, SAME_PARENT = 0.3, 1.2
 
@@ -47,6 +50,7 @@ class Element:
     tag: str
     content: float
     boilerplate: bool
+    cost: float = 0.0
     last_block: int = -1
 
 
@@ -61,7 +65,7 @@ def content_score(text: str, linked: int, tag: str, parent: Element) -> float:
     if parent.boilerplate:
         return -6.0
     words = text.count(" ") + 1
-    return (parent.content - 1.5 + min(2.0, 0.5 * math.log(words))
+    return (parent.content - parent.cost - 1.5 + min(2.0, 0.5 * math.log(words))
             + (0.5 if text[-1] in ".!?:;\"'”»…" else 0.0) + (1.0 if tag in ("p", "h1", "blockquote", "pre") else 0.0)
             - 3.0 * min(1.0, linked / len(text)))
 
@@ -121,12 +125,19 @@ def page_blocks(page: str) -> tuple[list[Block], list[tuple[int, int, float]]]:
             if stack[-1].tag == tag and tag in _SELF_CLOSING or stack[-1].tag == "p":
                 stack.pop()
             names = " ".join(_NAMES.findall(found["more"])) if "=" in found["more"] else ""
-            boilerplate = tag in _BOILERPLATE_TAGS or bool(names and _BOILERPLATE_NAMES.search(names))
+            named = bool(names and _BOILERPLATE_NAMES.search(names))
+            cost = NAME_COST if named else FORM_COST if tag == "form" else 0.0
             content = 4.0 if tag in _CONTENT_TAGS else 1.5 if names and _CONTENT_NAMES.search(names) else 0.0
             up = stack[-1]
-            # The page's own wrapper may be named after all it holds.
-            boilerplate = boilerplate and tag not in ("html", "body", "article", "main")
-            stack.append(Element(tag, max(content, up.content), boilerplate or up.boilerplate))
+            boilerplate = up.boilerplate or tag in _BOILERPLATE_TAGS
+            if tag in ("html", "body") or tag in _CONTENT_TAGS and not named:
+                # The page's own wrappers may be named after all they hold, or be a form.
+                stack.append(Element(tag, max(content, up.content), boilerplate))
+            elif cost and tag not in _CONTENT_TAGS:
+                # What lies around a marked element says nothing for it.
+                stack.append(Element(tag, 0.0, boilerplate, max(cost, up.cost)))
+            else:
+                stack.append(Element(tag, max(content, up.content), boilerplate, up.cost))
     pieces.append(page[at:])
     flush()
     return blocks, edges

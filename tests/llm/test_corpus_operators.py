@@ -191,6 +191,15 @@ def test_html_extraction():
     assert [main_text(x) for x in (None, "", "<p", "<!-- x")] == ["", "", "", ""]
 
 
+@pytest.mark.parametrize("wrapper", ["form", "div class='has-sidebar'", "div class='content-sidebar-wrap'"])
+def test_html_extraction_in_a_marked_wrapper(wrapper):
+    text = " ".join(prose(1, 60)) + "."
+    page = "<body><%s><nav>Home</nav>%s<div class='sidebar'>Buy it now.</div></%s></body>"
+    for inner in ("<article><h1>News</h1><p>%s</p></article>", "<main><h1>News</h1><p>%s</p></main>",
+                  "<div class='entry'><h1>News</h1><p>%s</p></div>"):
+        assert main_text(page % (wrapper, inner % text, wrapper.split()[0])) == f"News {text}"
+
+
 @pytest.mark.parametrize("text", ["", " ", "a", " a b\tc\x0bd a ", "é ü é  x", "ab ba a b", "\x1c a\x1fb \x1c"])
 def test_word_hashes_tell_words_apart(text):
     words, hashes = split_words(text), RunHashes().of_words(text.encode()).tolist()
