@@ -17,7 +17,7 @@ from tallyhouse.llm.statistics import STATISTICS, share, with_statistics
 from tallyhouse.llm.storage import saved
 
 #: How often a rule is right on good and on bad texts: the start value and the least.
-GOOD_START, BAD_START = (0.9995, 0.999), (0.4, 0.1)
+GOOD_START, BAD_START = (0.95, 0.7), (0.4, 0.1)
 
 
 @dataclass(frozen=True)
@@ -39,8 +39,12 @@ def default_rules() -> list[Rule]:
         return Rule(name, value >= bad, value <= good)
 
     length, stops = share("word_chars", "n_words"), share("n_stops", "n_words")
+    odd = F.coalesce(F.try_divide((F.col("word_chars") - F.col("n_letters")).cast("double"), F.col("word_chars")), F.lit(0.0))
     return [
         by("symbols", share("n_symbols", "n_words"), 0.05, 0.25),
+        by("symbol_kinds", F.col("n_symbol_kinds"), 1, 4),
+        by("wordless", share("n_wordless", "n_words"), 0.08, 0.2),
+        by("other_characters", odd, 0.08, 0.16),
         by("capitals", share("n_capitals", "word_chars"), 0.15, 0.4),
         by("exclamations", share("n_exclaims", "n_words"), 0.05, 0.25),
         by("repeated_phrases", share("n_repeat_words", "n_words"), 0.15, 0.4),

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import components
@@ -25,7 +25,7 @@ from tallyhouse.llm.words import RunHashes, WordNumbers, mix, split_words
 #: Tokens of a signature.
 PLACES = 64
 #: Sets that are compared with each other at a time.
-BUCKET = 600
+BUCKET = 2000
 #: After so many tokens a large bucket holds sets that are nearly all alike; it is compared in blocks.
 DEEPEST = 6
 
@@ -44,8 +44,8 @@ def signature(tokens: np.ndarray) -> np.ndarray:
     return (mix(least) >> np.uint64(32)).astype(np.uint32)
 
 
-def longer_paths(path: int, sampled: np.ndarray, similarity: float) -> np.ndarray:
-    """A path, longer by one token, for each place that the path draws.
+def draw(path: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The places that a path draws to become longer, with the number that each place has for it.
 
     A place is drawn with a chance that lets two sets of the given similarity
     share one longer path on average.
@@ -53,7 +53,16 @@ def longer_paths(path: int, sampled: np.ndarray, similarity: float) -> np.ndarra
     place = np.arange(PLACES, dtype=np.uint64)
     drawn = mix((np.array([path]).view(np.uint64) ^ (place * np.uint64(0x9E3779B97F4A7C15))) + np.uint64(1))
     chosen = np.flatnonzero(drawn < np.uint64(int(2 ** 64 / (similarity * PLACES))))
-    return mix(drawn[chosen] ^ sampled[chosen].astype(np.uint64)).view(np.int64)
+    return chosen, drawn[chosen]
+
+
+def longer_paths(path: int, sampled: np.ndarray, similarity: float) -> np.ndarray:
+    """A path, longer by the token that a set has there, for each place that the path draws.
+
+    ``sampled`` holds one signature, or one per row.
+    """
+    chosen, drawn = draw(path, similarity)
+    return mix(drawn ^ sampled[..., chosen].astype(np.uint64)).view(np.int64)
 
 
 def runs_for(depth: int, similarity: float, recall: float) -> int:
@@ -73,20 +82,32 @@ def runs_for(depth: int, similarity: float, recall: float) -> int:
     return runs
 
 
-def _split(rows: DataFrame, similarity: float, tokens: int = 1) -> DataFrame:
-    """Rows of ``key, signature, path`` by paths that are longer by so many tokens."""
-    def longest(path: int, sampled: np.ndarray) -> list[int]:
-        paths = [path]
-        for _ in range(tokens):
-            paths = [longer for path in paths for longer in longer_paths(path, sampled, similarity).tolist()]
-        return paths
+def _exploded(rows: DataFrame, longer: Column) -> DataFrame:
+    return rows.withColumn("longer", longer).select("key", F.explode("longer").alias("path"))
+
 
+def _split(rows: DataFrame, similarity: float) -> DataFrame:
+    """Rows of ``key, signature, path`` by paths that are longer by one token: ``key, path``."""
     def split(signatures: pa.Array, paths: pa.Array) -> pa.Array:
-        return pa.array([longest(path, np.frombuffer(row.as_py(), np.uint32))
+        return pa.array([longer_paths(path, np.frombuffer(row.as_py(), np.uint32), similarity)
                          for row, path in zip(signatures, paths.to_pylist(), strict=True)], pa.list_(pa.int64()))
 
-    longer = F.arrow_udf(split, "array<long>")("signature", "path")
-    return rows.withColumn("longer", longer).select("key", "signature", F.explode("longer").alias("path"))
+    return _exploded(rows, F.arrow_udf(split, "array<long>")("signature", "path"))
+
+
+def _begin(sets: DataFrame, runs: range, depth: int, similarity: float) -> DataFrame:
+    """The paths of ``depth`` tokens that each set of ``key, signature`` has in some runs: ``key, path``."""
+    def begin(signatures: pa.Array) -> pa.Array:
+        sampled = np.array([np.frombuffer(row.as_py(), np.uint32) for row in signatures]).reshape(-1, PLACES)
+        first = np.concatenate([longer_paths(run, sampled, similarity) for run in runs], axis=1)
+        found = []
+        for row, paths in zip(sampled, first, strict=True):
+            for _ in range(depth - 1):
+                paths = np.concatenate([longer_paths(path, row, similarity) for path in paths.tolist()] or [paths])
+            found.append(paths)
+        return pa.array(found, pa.list_(pa.int64()))
+
+    return _exploded(sets, F.arrow_udf(begin, "array<long>")("signature"))
 
 
 def _buckets(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
@@ -95,16 +116,17 @@ def _buckets(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
     for depth in range(1, DEEPEST + 1):
         runs = runs_for(depth, similarity, recall)
         # Runs that begin here go straight to paths of this depth.
-        new = (sets if large is None else large.dropDuplicates(["key"])).select(
-            "key", "signature", F.explode(F.lit(list(range(begun, runs))).cast("array<long>")).alias("path"))
-        rows, begun = _split(new, similarity, depth), runs
-        rows = saved(rows if large is None else rows.union(_split(large, similarity)), "paths")
+        new = sets if large is None else sets.join(large, "key", "left_semi")
+        rows, begun = _begin(new, range(begun, runs), depth, similarity), runs
+        if large is not None:
+            rows = rows.union(_split(large.join(sets, "key"), similarity))
+        rows = saved(rows, "paths")
         sizes = rows.groupBy("path").count().filter("count > 1")
         blocks = F.ceil(F.col("count") / BUCKET).cast("int")
         sized = saved(rows.join(sizes.select("path", blocks.alias("blocks")), "path"), "buckets")
         done = sized if depth == DEEPEST else sized.filter("blocks = 1")
         ready.append(done.select("path", "blocks", "key"))
-        large = sized.filter("blocks > 1").select("key", "signature", "path")
+        large = sized.filter("blocks > 1").select("key", "path")
         if depth < DEEPEST and large.isEmpty():
             break
     found = ready[0]
@@ -185,7 +207,7 @@ def find_links(docs: DataFrame, sets: DataFrame, size: int, similarity: float, r
     buckets = saved(_buckets(sets, similarity, recall), "bucket-members")
     paths = buckets.groupBy("key").agg(F.collect_set("path").alias("paths"))
     earlier = F.filter("paths", lambda other: other < F.col("path"))
-    dealt = _dealt(buckets.join(paths, "key").withColumn("paths", earlier)).join(sets.select("key", "signature"), "key")
+    dealt = _dealt(buckets.join(paths, "key").withColumn("paths", earlier)).join(sets.select("key", "marks"), "key")
     # Signatures differ from the true similarity by chance; five deviations are left for that.
     likely = (similarity - 5 * math.sqrt(similarity * (1 - similarity) / PLACES)) * PLACES
 
@@ -194,7 +216,7 @@ def find_links(docs: DataFrame, sets: DataFrame, size: int, similarity: float, r
             here = _first_meeting(share)
             if not here.any():
                 continue
-            marks = np.array([np.frombuffer(row["signature"], np.uint32) for row in share])
+            marks = np.array([np.frombuffer(row["marks"], np.uint8) for row in share])
             alike = np.zeros(here.shape, np.int16)
             for place in marks.T:
                 alike += place[:, None] == place[None, :]
@@ -205,7 +227,7 @@ def find_links(docs: DataFrame, sets: DataFrame, size: int, similarity: float, r
     names = ["key", "path", "low", "high", "block", "paths"]
     schema = pa.schema([("key", pa.int64()), ("path", pa.int64()), ("low", pa.int32()), ("high", pa.int32()),
                         ("block", pa.int32()), ("paths", pa.list_(pa.int64()))])
-    members = saved(_by_share(dealt.select(*names, "signature")).mapInArrow(
+    members = saved(_by_share(dealt.select(*names, "marks")).mapInArrow(
         sift, "key long, path long, low int, high int, block int, paths array<long>"), "likely-links")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,14 +271,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
             signed = []
             for content in batch.column("text"):
                 tokens = shingles(numbers.of(split_words(content.as_py())), runs, size)
-                signed.append(signature(tokens).tobytes() if len(tokens) else None)
-            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("digest"), pa.array(signed, pa.binary())],
-                                             ["key", "digest", "signature"])
+                signed.append(signature(tokens) if len(tokens) else None)
+            # One byte a place tells unlike sets apart well enough.
+            marks = [None if row is None else row.astype(np.uint8).tobytes() for row in signed]
+            signed = [None if row is None else row.tobytes() for row in signed]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("digest"), pa.array(signed, pa.binary()),
+                                              pa.array(marks, pa.binary())], ["key", "digest", "signature", "marks"])
 
     signed = saved(docs.withColumn("digest", F.unhex(F.md5("text"))).select("key", "digest", "text").mapInArrow(
-        sign, "key long, digest binary, signature binary"), "signatures")
+        sign, "key long, digest binary, signature binary, marks binary"), "signatures")
     full = F.col("signature").isNotNull()
-    sets = saved(signed.filter(full).groupBy("digest").agg(F.min(F.struct("key", "signature")).alias("least"))
+    sets = saved(signed.filter(full).groupBy("digest").agg(F.min(F.struct("key", "signature", "marks")).alias("least"))
                  .select("digest", "least.*"), "different-texts")
     links = saved(find_links(docs, sets.drop("digest"), size, similarity, recall), "similar-texts")
     counts = links.groupBy("key").agg(F.sum("links").alias("n_links"))

@@ -10,7 +10,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_stops", "n_exclaims", "n_capitals",
-              "n_lines", "n_dup_lines", "n_repeat_words"]
+              "n_letters", "n_wordless", "n_symbol_kinds", "n_lines", "n_dup_lines", "n_repeat_words"]
 
 
 #: A window's key keeps its position in so many low bits; a string has fewer words than that allows.
@@ -55,6 +55,7 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     * ``n_words``, ``word_chars``: words, and code points in them;
     * ``n_symbols``: characters of ``#*$%&|<>``; ``n_stops``, ``n_exclaims``,
       ``n_capitals``: full stops and question marks, exclamation marks, upper-case letters;
+    * ``n_letters``, ``n_wordless``: letters, and words without one; ``n_symbol_kinds``: different symbols;
     * ``n_lines``, ``n_dup_lines``: lines with a word, and those equal to an earlier one;
     * ``n_repeat_words``: words in three-word windows that the text has twice or more.
 
@@ -67,9 +68,9 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
         "__words": F.array_remove(F.split(content, WHITE_SPACE), ""),
         "__lines": F.filter(F.split(content, "\n"), lambda line: F.btrim(line, F.lit(" \t\n\v\f\r")) != ""),
         "__marks": F.regexp_replace(content, r"[^#*$%&|<>.?!]+", ""),
-        "n_capitals": long(F.length(F.regexp_replace(content, r"\P{Lu}+", ""))),
+        "__letters": F.regexp_replace(content, r"[^\p{L}\x20\x09-\x0D]+", ""),
     })
-    words, marks = F.col("__words"), F.col("__marks")
+    words, marks, letters = F.col("__words"), F.col("__marks"), F.col("__letters")
     rows = rows.withColumn("__keys", _window_keys(words))
     rows = rows.withColumn("__keys", _alike_keys(F.col("__keys")))
     rows = rows.withColumn("__found", _repeated_windows(words, F.col("__keys")))
@@ -83,10 +84,14 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_symbols": long(F.length(F.regexp_replace(marks, "[.?!]+", ""))),
         "n_stops": long(F.length(F.regexp_replace(marks, "[^.?]+", ""))),
         "n_exclaims": long(F.length(F.regexp_replace(marks, "[^!]+", ""))),
+        "n_letters": long(F.length(F.regexp_replace(letters, WHITE_SPACE, ""))),
+        "n_wordless": long(F.size(words) - F.size(F.array_remove(F.split(letters, WHITE_SPACE), ""))),
+        "n_capitals": long(F.length(F.regexp_replace(letters, r"\P{Lu}+", ""))),
+        "n_symbol_kinds": long(sum(F.contains(marks, F.lit(symbol)).cast("int") for symbol in "#*$%&|<>")),
         "n_lines": long(F.size("__lines")),
         "n_dup_lines": long(F.size("__lines") - F.size(F.array_distinct("__lines"))),
         "n_repeat_words": long(covered),
-    }).drop("__words", "__lines", "__marks", "__keys", "__found")
+    }).drop("__words", "__lines", "__marks", "__letters", "__keys", "__found")
 
 
 def share(part: str, whole: str) -> Column:

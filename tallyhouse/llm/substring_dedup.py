@@ -196,15 +196,15 @@ def dedup_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", win
 
     All copies of a passage go. The text becomes its kept words joined by one
     space; ``n_words`` (before) and ``n_removed`` replace columns so named. A null
-    text has no words and becomes empty.
+    text has no words and becomes empty. Ids may be repeated or missing: every row counts.
     """
-    found = repeated_passages(docs, key, text, window).select(
-        F.col(key).alias("__key"), F.col("stretches").alias("__stretches"))
+    # Ids may be repeated or missing; with the text they tell rows apart.
+    rows = docs.withColumn("__row", F.xxhash64(key, text))
+    found = repeated_passages(rows, "__row", text, window).select(F.col("__row").alias("__key"), F.col("stretches").alias("__stretches"))
     cut = F.arrow_udf(remove_words, "text string, n_words long, n_removed long")
-    dealt = _dealt(docs, key)
-    joined = dealt.join(found, dealt[key] == found["__key"], "left").unionByName(
-        docs.filter(F.col(key).isNull()), allowMissingColumns=True)
+    dealt = _dealt(rows, "__row")
+    joined = dealt.join(found, dealt["__row"] == found["__key"], "left")
     return (joined.withColumn("__cut", cut(F.col(text), F.col("__stretches")))
             .withColumns({text: F.col("__cut.text"), "n_words": F.col("__cut.n_words"),
                           "n_removed": F.col("__cut.n_removed")})
-            .drop("__key", "__stretches", "__cut"))
+            .drop("__row", "__key", "__stretches", "__cut"))
