@@ -29,31 +29,33 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return shorter.select(*docs.columns)
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of each group of near-duplicates, that with the least id.
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Ids may be repeated or missing; with the text they tell rows apart. Rows alike in both are copies."""
+    return docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+
 
-    Rows are told apart by number, as ids may be repeated or missing.
-    """
-    rows = saved(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One row of each group of near-duplicates, that with the least id."""
+    rows = with_row_key(docs)
     groups = near_duplicates(rows, "__row").select("__row", "class_id")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "__row")
     first = rows.select("__row", "doc_id").join(groups, "__row").groupBy("class_id").agg(
         F.min_by("__row", order).alias("__row"))
-    return rows.join(first, "__row", "left_semi").select(*docs.columns)
+    return rows.join(first, "__row", "left_semi").dropDuplicates(["__row"]).select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    rows = with_row_key(docs)
+    leaks = find_leaks(rows, read_table(spark, sf_dir, "benchmark"), "__row").select("__row").distinct()
+    return rows.join(leaks, "__row", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the mix takes, with the number of ``copies`` of each."""
-    # Ids may be repeated or missing; with the text they tell rows apart.
-    rows = docs.drop("copies").withColumn("__key", F.xxhash64("doc_id", "text"))
-    taken = mix_sources(rows, "__key").groupBy("__key").agg(F.max("copies").alias("copies")).filter("copies > 0")
-    return rows.join(taken, "__key").drop("__key")
+    rows = with_row_key(docs.drop("copies"))
+    taken = mix_sources(rows, "__row").groupBy("__row").agg(F.max("copies").alias("copies")).filter("copies > 0")
+    return rows.join(taken, "__row").drop("__row")
 
 
 STAGES = [
