@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.bloom import BlockedBloom
 from tallyhouse.llm.components import components
 from tallyhouse.llm.storage import saved
 from tallyhouse.llm.words import RunHashes, WordNumbers, mix, split_words
@@ -26,6 +27,8 @@ from tallyhouse.llm.words import RunHashes, WordNumbers, mix, split_words
 PLACES = 64
 #: Sets that are compared with each other at a time.
 BUCKET = 2000
+#: Up to so many sets with a common path are marked pair by pair, more of them by a product of matrices.
+FEW = 100
 #: After so many tokens a large bucket holds sets that are nearly all alike; it is compared in blocks.
 DEEPEST = 6
 
@@ -83,7 +86,8 @@ def runs_for(depth: int, similarity: float, recall: float) -> int:
 
 
 def _exploded(rows: DataFrame, longer: Column) -> DataFrame:
-    return rows.withColumn("longer", longer).select("key", F.explode("longer").alias("path"))
+    """One row per path. For a plain ``explode``, Spark would compute the paths of all sets once more to filter them."""
+    return rows.withColumn("longer", longer).select("key", F.explode_outer("longer").alias("path")).dropna(subset="path")
 
 
 def _split(rows: DataFrame, similarity: float) -> DataFrame:
@@ -152,7 +156,12 @@ def _first_meeting(rows: list[dict]) -> np.ndarray:
     for k, row in enumerate(rows):
         for other in row["paths"]:
             earlier.setdefault(other, []).append(k)
-    shared = [members for members in earlier.values() if len(members) > 1]
+    shared = []
+    for members in earlier.values():
+        if len(members) > FEW:
+            shared.append(members)
+        elif len(members) > 1:
+            here[np.ix_(members, members)] = False
     if shared:
         inside = np.zeros((len(rows), len(shared)), np.float32)
         for k, members in enumerate(shared):
@@ -247,7 +256,10 @@ def find_links(docs: DataFrame, sets: DataFrame, size: int, similarity: float, r
             yield pa.RecordBatch.from_arrays([pa.array(keys[held]), pa.array(linked.sum(axis=1)[held]),
                                               pa.array(root[held])], ["key", "links", "root"])
 
-    return _by_share(members.join(docs.select("key", "text"), "key")).mapInArrow(
+    # Only texts that have a likely link move to be compared; the join drops the filter's few mistakes.
+    listed = docs.sparkSession.sparkContext.broadcast(BlockedBloom.of(members.select("key").distinct()))
+    passes = F.arrow_udf(lambda keys: pa.array(listed.value.passes(keys.to_numpy())), "boolean")
+    return _by_share(members.join(docs.filter(passes("key")).select("key", "text"), "key")).mapInArrow(
         compare, "key long, links long, root long")
 
 
