@@ -165,6 +165,33 @@ def employee_tenure(latest: DataFrame, as_of: str | date = "2025-01-01") -> Data
         F.datediff(end_date, join_date).alias("tenure_days"))
 
 
+def employee_retention_curve(latest: DataFrame, pages: DataFrame,
+                             as_of: str | date = "2025-01-01") -> DataFrame:
+    """Share of employees still employed by months since joining (Kaplan-Meier).
+
+    People still employed count for as long as they have been observed. Exports
+    leave out whoever left before the first of them, so an employee's months
+    count only from that date on.
+    """
+    first_export = successful_pages(pages).agg(F.to_date(F.min("exported_at"))).first()[0]
+    end = F.to_date(F.lit(str(as_of)[:10]))
+    resigned = F.to_date("DateResign")
+    staff = employee_tenure(latest, as_of).join(
+        latest.select("EmployeeCode", F.when(resigned <= end, resigned).alias("left_on")), "EmployeeCode")
+    staff = staff.where(F.col("join_date").isNotNull() & (F.col("left_on").isNull() | (F.col("left_on") >= F.col("join_date"))))
+    months = staff.where(F.col("join_date") <= end).withColumn("month_no", F.explode(F.sequence(
+        F.lit(0), F.floor(F.months_between(end, "join_date")).cast("int")))).withColumns({
+            "starts": F.add_months("join_date", F.col("month_no")),
+            "ends": F.add_months("join_date", F.col("month_no") + 1)})
+    seen = months.where((F.col("starts") >= F.lit(first_export)) & (F.col("ends") <= end)
+                        & (F.col("left_on").isNull() | (F.col("left_on") >= F.col("starts"))))
+    counts = seen.groupBy("month_no").agg(
+        F.count(F.lit(1)).alias("at_risk"), F.count_if(F.col("left_on") < F.col("ends")).alias("leavers"))
+    # One row per month of the longest employment, so a single ordered window is small.
+    so_far = Window.orderBy("month_no").rowsBetween(Window.unboundedPreceding, 0)
+    return counts.withColumn("retained", F.product(1 - F.col("leavers") / F.col("at_risk")).over(so_far))
+
+
 # Jobs over a source folder.
 
 def hr_export_parse_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -217,3 +244,8 @@ def employee_tenure_job(spark: SparkSession, source_dir: str,
 
 
 __all__ = ["EMPLOYEE_FIELDS", "employee_roster", "split_name"]
+
+
+def employee_retention_curve_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = SourceTables(spark, source_dir)
+    return employee_retention_curve(employee_latest_version(roster_from(src)), src.hr_exports)

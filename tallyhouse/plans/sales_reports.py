@@ -101,6 +101,27 @@ def daily_store_sales(live: DataFrame) -> DataFrame:
         checks_count(), guests_sum(), total("totalamount"), total("totalwithoutvat"))
 
 
+def sales_subtotals(live: DataFrame) -> DataFrame:
+    """Monthly takings by region and store, with the subtotals of both and of each month.
+
+    ``level`` tells a subtotal from stores without a region, as both have a NULL
+    city. Checks are summed per store and month first; the totals are formed
+    from those few rows.
+    """
+    by_store = with_month(live).groupBy("city", "storecode", "month").agg(
+        checks_count(), guests_sum(), total("totalamount"))
+    keys = ["city", "storecode", "month"]
+    levels = {"store_month": keys, "store": keys[:2], "region_month": ["city", "month"],
+              "region": ["city"], "month": ["month"], "total": []}
+    level = F.lit(None)
+    for name, columns in levels.items():
+        rolled_up = sum(1 << (2 - place) for place, key in enumerate(keys) if key not in columns)
+        level = F.when(F.grouping_id() == rolled_up, name).otherwise(level)
+    return by_store.groupingSets([[F.col(key) for key in columns] for columns in levels.values()], *keys).agg(
+        level.alias("level"), F.sum("checks").alias("checks"), F.sum("guests").alias("guests"), total("totalamount")).select(
+        "level", *keys, "checks", "guests", "totalamount")
+
+
 def region_daily_sales(live: DataFrame) -> DataFrame:
     return live.groupBy("city", "date").agg(
         checks_count(), F.countDistinct("storecode").alias("stores"), total("totalamount"))
@@ -313,6 +334,12 @@ def daily_store_sales_job(
     return daily_store_sales(_live(spark, source_dir, since, fact_path))
 
 
+def sales_subtotals_job(
+        spark: SparkSession, source_dir: str, since: str = DEFAULT_SALES_SINCE,
+        fact_path: str | None = None) -> DataFrame:
+    return sales_subtotals(_live(spark, source_dir, since, fact_path))
+
+
 def region_daily_sales_job(
         spark: SparkSession, source_dir: str, since: str = DEFAULT_SALES_SINCE,
         fact_path: str | None = None) -> DataFrame:

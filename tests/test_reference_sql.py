@@ -5,12 +5,12 @@ import os
 import pytest
 
 from tallyhouse.plans import (
-    approx, baskets, employees, feedback, sales, sales_quality, sales_reports)
+    approx, baskets, employees, feedback, kitchen, sales, sales_quality, sales_reports)
 from tallyhouse.plans.reference_sql import reference_sql, reference_sql_names
 from tests.compare import compare_bags, duckdb_with_tables
 
 JOBS = {name[:-4]: getattr(module, name)
-        for module in (sales, sales_quality, sales_reports, feedback, employees, baskets, approx)
+        for module in (sales, sales_quality, sales_reports, feedback, employees, kitchen, baskets, approx)
         for name in dir(module) if name.endswith("_job")}
 
 
