@@ -81,7 +81,7 @@ def _with_words(spans: DataFrame, docs: DataFrame, key: str, text: str) -> DataF
     by_doc = spans.groupBy(F.col("sample.key").alias("__key")).agg(F.collect_list(F.struct(
         "anchor", "span", "copies", F.col("sample.start").alias("start"), F.col("sample.end").alias("end"))).alias("spans"))
 
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, spans: pa.Array, *others: pa.Array) -> pa.Array:
         rows = []
         for text, own in zip(texts, spans, strict=True):
             words = split_words(text.as_py())
@@ -89,8 +89,10 @@ def _with_words(spans: DataFrame, docs: DataFrame, key: str, text: str) -> DataF
         return pa.array(rows, pa.list_(pa.string()))
 
     docs = _dealt(docs, key)
+    # Columns that go unused would be left out of the shuffle, which then differs from that of the other join.
+    others = [docs[name] for name in docs.columns if name not in (key, text)]
     return (docs.join(by_doc, docs[key] == by_doc["__key"])
-            .select(by_doc["spans"], F.arrow_udf(cut, "array<string>")(docs[text], by_doc["spans"]).alias("words"))
+            .select(by_doc["spans"], F.arrow_udf(cut, "array<string>")(docs[text], by_doc["spans"], *others).alias("words"))
             .select(F.explode(F.arrays_zip("spans", "words")).alias("each"))
             .select("each.spans.anchor", "each.spans.span", "each.spans.copies", "each.words"))
 
