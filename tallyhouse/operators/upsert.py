@@ -1,97 +1,82 @@
 """Keyed upserts into partitioned Parquet tables, safe to rerun and to resume.
 
-A keyed table is a folder of Hive-style partitions (``date=2024-06-14/``)
-whose rows are unique on a key that determines the partition (the sales id
-contains the business date; the score key contains year and month). A
-small table may have no partition columns; its rows then live in ``data/``
-and every load rewrites that one folder. An upsert inserts new keys,
+A keyed table is a Parquet folder partitioned by columns that its unique key
+determines (the sales id contains the business date; the score key contains
+year and month). A small table may have no partition columns; its rows then
+live in ``data/`` and every load rewrites them. An upsert inserts new keys,
 overwrites the rows (or named columns) of existing keys and keeps every
-other row; nothing is deleted. Rows are cast to the table's declared types,
-so every file of the table has one schema.
-
-A load runs in steps, each recorded below ``<table>/_loads/<load_id>/``
-(Spark ignores folders starting with ``_`` when it reads the table):
-
-1. The batch's keys are checked on a plan that reads only the key
-   columns; a repeated or NULL key rejects the load before anything is
-   written.
-2. ``merged-<attempt>/``: only the partitions the batch touches are read
-   from the table (partition pruning), merged with the batch and written
-   into a folder of this attempt, followed by a ``STAGED-<attempt>`` marker.
-   Up to here the table is unchanged, and nothing is ever overwritten.
-3. Publishing swaps each staged partition into the table: the current
-   partition folder moves to ``replaced/`` and the staged one takes its
-   place. A staged folder disappears exactly when it is published, so the
-   staging folder records the progress. Untouched partitions are never
-   rewritten.
-4. The load's folder moves to ``<table>/_finished/``. Only open loads are left
-   below ``_loads/``, so reads and loads inspect those alone, however many
-   loads came before.
-
-If a load stops after step 2 it is *pending*: reading the table raises
-:class:`PendingLoadError`, so a partly published state is never taken as
-final, and the next :meth:`KeyedTable.upsert` or :meth:`KeyedTable.resume`
-finishes publishing what is still staged before anything else. Every step is
-idempotent, so loading the same batch again leaves the same table.
-``replaced/`` keeps the previous version of every swapped partition for
-rollback. Readers and loads never open ``_finished/``; old loads there can be
-deleted at any time.
-
-Publishing moves folders with the Hadoop FileSystem API; on stores where a
-rename is not atomic (object stores), run this on a table format with
-transactional MERGE instead. One writer at a time.
+other row; nothing is deleted. Rows are cast to the table's declared types.
+
+A load has two Spark writes:
+
+1. **Stage.** The batch's keys are checked on a plan that reads only the key
+   columns; a repeated or NULL key rejects the load. The partitions the batch
+   touches are then merged with it and written below ``<table>/_staged/``,
+   which leaves the table unchanged.
+2. **Replace.** Spark's dynamic partition overwrite puts the staged partitions
+   in place of the old ones. Other partitions are not rewritten.
+
+Replacing twice from the same staged rows gives the same table. So a load
+that stops in between is simply replaced again, by :meth:`KeyedTable.resume`
+or by the next :meth:`KeyedTable.upsert`; until then reading the table raises
+:class:`PendingLoadError`. One writer at a time.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.operators.keys import assert_unique
 
-LOADS = "_loads"
-FINISHED = "_finished"
+STAGED = "_staged"
+LOADED = "_loaded"
 # Folder holding the rows of a table without partition columns.
 UNPARTITIONED = "data"
 
 
 class PendingLoadError(RuntimeError):
-    """The table has a load that was staged but not fully published."""
+    """The table has a load whose rows are staged but perhaps not all in place."""
 
 
 def merge_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str],
                update_cols: Sequence[str] | None = None,
-               null_safe: bool = False) -> DataFrame:
+               null_safe: bool = False, newest_by: str | None = None) -> DataFrame:
     """Rows of ``target`` after upserting ``batch`` on ``keys`` (no I/O).
 
     Without ``update_cols`` a batch row replaces the whole target row, NULLs
     included. With ``update_cols`` only those columns are set on matched
     keys and the other target columns are kept; a new key is inserted with
     all its batch values. With ``null_safe`` a NULL key part matches NULL.
+    With ``newest_by`` a batch row is ignored if the target's row has a later
+    value in that column; on a tie, or if either value is NULL, the batch wins.
     """
     keys = list(keys)
     columns = target.columns
     others = [c for c in columns if c not in keys]
+
+    def match() -> Column:
+        return reduce(Column.__and__, [
+            F.col(k).eqNullSafe(F.col(f"_key_{k}")) if null_safe else F.col(k) == F.col(f"_key_{k}")
+            for k in keys])
+
+    if newest_by is not None:
+        held = target.select(*[F.col(k).alias(f"_key_{k}") for k in keys],
+                             F.col(newest_by).alias("_held"))
+        batch = batch.join(held, match() & (F.col("_held") > F.col(newest_by)), "left_anti")
     renamed = batch.select(*[F.col(k).alias(f"_key_{k}") for k in keys],
                            *[F.col(c).alias(f"_new_{c}") for c in others],
                            F.lit(True).alias("_in_batch"))
-    match = None
-    for k in keys:
-        cond = (F.col(k).eqNullSafe(F.col(f"_key_{k}")) if null_safe
-                else F.col(k) == F.col(f"_key_{k}"))
-        match = cond if match is None else match & cond
     if update_cols is None or set(update_cols) >= set(others):
-        kept = target.join(renamed, match, "left_anti")
+        kept = target.join(renamed, match(), "left_anti")
         return kept.unionByName(batch.select(*columns))
-    joined = target.withColumn("_in_target", F.lit(True)).join(renamed, match, "full")
+    joined = target.withColumn("_in_target", F.lit(True)).join(renamed, match(), "full")
 
     def value(c: str):
         if c in keys:
@@ -110,65 +95,13 @@ class LoadReport:
     resumed: bool = False
 
 
-class _Files:
-    """Minimal file operations on the cluster's file system (Hadoop API)."""
-
-    def __init__(self, spark: SparkSession):
-        self._jvm = spark.sparkContext._jvm
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-
-    def _path(self, path: str):
-        return self._jvm.org.apache.hadoop.fs.Path(path)
-
-    def _fs(self, path: str):
-        return self._path(path).getFileSystem(self._conf)
-
-    def exists(self, path: str) -> bool:
-        return self._fs(path).exists(self._path(path))
-
-    def mkdirs(self, path: str) -> None:
-        self._fs(path).mkdirs(self._path(path))
-
-    def move(self, src: str, dst: str) -> None:
-        if not self._fs(src).rename(self._path(src), self._path(dst)):
-            raise OSError(f"could not move {src} to {dst}")
-
-    def move_if_present(self, src: str, dst: str) -> bool:
-        """Move ``src`` to ``dst``; False when ``src`` does not exist."""
-        if not self.exists(src):
-            return False
-        self.move(src, dst)
-        return True
-
-    def write_text(self, path: str, text: str) -> None:
-        out = self._fs(path).create(self._path(path), True)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-
-    def children(self, path: str) -> list[str]:
-        if not self.exists(path):
-            return []
-        return sorted(s.getPath().getName() for s in self._fs(path).listStatus(self._path(path)))
-
-    def leaf_dirs(self, path: str, depth: int) -> list[str]:
-        """Relative paths of the folders ``depth`` levels below ``path``."""
-        level = [""]
-        for _ in range(depth):
-            level = [f"{p}/{c}".lstrip("/") for p in level
-                     for c in self.children(f"{path}/{p}".rstrip("/"))
-                     if "=" in c and not c.startswith(("_", "."))]
-        return level
-
-
 class KeyedTable:
     """A partitioned Parquet table with a unique key and restartable upserts."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
                  keys: Sequence[str], partition_by: Sequence[str],
                  update_cols: Sequence[str] | None = None, null_keys: str = "reject",
-                 publish_threads: int = 8):
+                 newest_by: str | None = None):
         if null_keys not in ("reject", "distinct", "equal"):
             raise ValueError("null_keys must be 'reject', 'distinct' or 'equal'")
         self.spark = spark
@@ -178,230 +111,161 @@ class KeyedTable:
         self.partition_by = list(partition_by)
         self.update_cols = list(update_cols) if update_cols else None
         self.null_keys = null_keys
-        self.publish_threads = publish_threads
-        self._files = _Files(spark)
+        self.newest_by = newest_by
+        self._rows_path = self.path if self.partition_by else f"{self.path}/{UNPARTITIONED}"
 
     # reading
 
-    def _scan(self, partitions: list[str] | None = None) -> DataFrame:
-        """The published rows, optionally only of the given partition folders."""
-        if not self.partition_by:
-            if not self._files.exists(f"{self.path}/{UNPARTITIONED}"):
-                return self.spark.createDataFrame([], self.schema)
-            return self.spark.read.schema(self.schema).parquet(f"{self.path}/{UNPARTITIONED}")
-        if partitions is None:
-            partitions = self._files.leaf_dirs(self.path, len(self.partition_by))
-        if not partitions:
-            return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.schema(self.schema).option("basePath", self.path) \
-            .parquet(*[f"{self.path}/{p}" for p in partitions])
-        return df.select(*self.schema.fieldNames())
-
-    def _plain_partition_types(self) -> bool:
-        plain = (T.DateType, T.StringType, T.IntegerType, T.LongType, T.ShortType)
-        return all(isinstance(self.schema[c].dataType, plain) for c in self.partition_by)
-
-    def _touched_folders(self, touched: list[tuple]) -> list[str]:
-        """Existing partition folders whose values are among ``touched``."""
-        wanted = {tuple(_partition_text(v) for v in values) for values in touched}
-        folders = []
-        for folder in self._files.leaf_dirs(self.path, len(self.partition_by)):
-            values = tuple(unquote(part.split("=", 1)[1]) for part in folder.split("/"))
-            if values in wanted:
-                folders.append(folder)
-        return folders
-
-    def pending_loads(self) -> list[str]:
-        loads = f"{self.path}/{LOADS}"
-        return [name for name in self._files.children(loads)
-                if self._staged_folder(f"{loads}/{name}") is not None]
-
     def read(self) -> DataFrame:
-        """The published table; raises while a load is only partly published."""
+        """The table's rows; raises while a load is not fully in place."""
         pending = self.pending_loads()
         if pending:
             raise PendingLoadError(
                 f"{self.path} has unfinished loads {pending}; call resume() first")
         return self._scan()
 
-    # writing
-
-    def _conform(self, df: DataFrame) -> DataFrame:
-        """The table's columns, in order, cast to the table's types."""
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
-                           for f in self.schema.fields])
+    def pending_loads(self) -> list[str]:
+        """Loads whose rows are staged, but not known to be in place."""
+        complete = {p.split("/")[-3] for p in self._find(f"{STAGED}/*/*/_SUCCESS")}
+        return sorted(load for load in complete if not self._find(f"{LOADED}/{load}"))
 
-    def _write_partitioned(self, df: DataFrame, path: str) -> None:
-        """Add rows to a new or empty folder, partitioned.
+    def _scan(self) -> DataFrame:
+        if not self._fs().exists(self._hadoop_path(self._rows_path)):
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self._rows_path).select(
+            *self.schema.fieldNames())
 
-        A range repartition on (partition, key) spreads a hot partition over
-        several tasks and keeps few files each. Nothing already there is
-        replaced: callers write only into folders that hold no rows.
-        """
-        spread = df.repartitionByRange(*[F.col(c) for c in self.partition_by + self.keys])
-        if not self.partition_by:
-            spread.write.mode("append").parquet(f"{path}/{UNPARTITIONED}")
-            return
-        spread.write.mode("append").partitionBy(*self.partition_by).parquet(path)
+    # writing
 
     def create(self, rows: DataFrame) -> None:
-        """Write a new table from ``rows`` (keys must be unique).
-
-        The keys are checked first, on a plan that reads only the key
-        columns; the rows are then written straight into the new folder,
-        where Spark's commit protocol makes files visible only when the job
-        succeeds.
-        """
-        if self._files.exists(self.path) and (
-                self._files.leaf_dirs(self.path, len(self.partition_by)) if self.partition_by
-                else self._files.exists(f"{self.path}/{UNPARTITIONED}")):
+        """Write a new table from ``rows`` (keys must be unique)."""
+        if not self._scan().isEmpty():
             raise FileExistsError(f"{self.path} already holds a table")
         rows = self._conform(rows)
         assert_unique(rows, self.keys, f"initial rows of {self.path}",
                       allow_null_keys=self.null_keys != "reject")
-        self._write_partitioned(rows, self.path)
+        self.replace_partitions(self._clustered(rows))
 
-    def upsert(self, batch: DataFrame, load_id: str | None = None,
-               on_published: Callable[[str], None] | None = None) -> LoadReport:
+    def upsert(self, batch: DataFrame, load_id: str | None = None) -> LoadReport:
         """Load ``batch``: insert new keys, overwrite existing ones, keep the rest.
 
         Any pending load is finished first. Passing the ``load_id`` of a load
-        that stopped continues it from its last recorded step; a load id that
-        already finished is not loaded again (its batch is ignored), which
+        that stopped finishes it from its staged rows; a load id that is
+        already in place is not loaded again (its batch is ignored), which
         makes replays, such as a streaming micro-batch run twice, harmless.
         """
-        for pending in self.pending_loads():
-            if pending != load_id:
-                self._publish(pending, on_published)
         load_id = load_id or uuid.uuid4().hex
-        load = f"{self.path}/{LOADS}/{load_id}"
-        if self._files.exists(f"{self.path}/{FINISHED}/{load_id}"):
+        resumed = load_id in self.resume()
+        if resumed or self._find(f"{LOADED}/{load_id}"):
             return LoadReport(load_id, [], resumed=True)
-        resumed = self._staged_folder(load) is not None
-        if not resumed:
-            self._stage(batch, load)
-        partitions = self._publish(load_id, on_published)
-        return LoadReport(load_id, partitions, resumed)
-
-    def resume(self, on_published: Callable[[str], None] | None = None) -> list[str]:
-        """Finish publishing every pending load; returns their ids."""
+        staged_path = self._stage(batch, load_id)
+        staged = self._staged_rows(staged_path)
+        self.replace_partitions(staged)
+        partitions = self._partition_names(self._partition_values(staged))
+        self._finish(load_id)
+        # The staged copy was made by this very call and is no longer needed.
+        self._fs().delete(self._hadoop_path(staged_path), True)
+        return LoadReport(load_id, partitions)
+
+    def resume(self) -> list[str]:
+        """Put the rows of every pending load in place; returns the load ids."""
         pending = self.pending_loads()
         for load_id in pending:
-            self._publish(load_id, on_published)
+            marker = self._find(f"{STAGED}/{load_id}/*/_SUCCESS")[0]
+            self.replace_partitions(self._staged_rows(marker.rsplit("/", 1)[0]))
+            self._finish(load_id)
         return pending
 
+    def stage(self, batch: DataFrame, load_id: str) -> DataFrame:
+        """Only the first step of :meth:`upsert`: the merged rows of all touched partitions.
+
+        The load is pending afterwards, so its rows can be inspected before
+        :meth:`resume` puts them in place.
+        """
+        return self._staged_rows(self._stage(batch, load_id))
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Overwrite the partitions that ``rows`` hold with exactly these rows."""
+        writer = rows.write.mode("overwrite")
+        if self.partition_by:
+            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_by)
+        writer.parquet(self._rows_path)
+
     # steps
 
-    def _stage(self, batch: DataFrame, load: str) -> None:
+    def _conform(self, df: DataFrame) -> DataFrame:
+        """The table's columns, in order, cast to the table's types."""
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
+                           for f in self.schema.fields])
+
+    def _clustered(self, df: DataFrame) -> DataFrame:
+        """Rows of one partition together, so that each gets few files.
+
+        Adaptive execution splits a large partition over several tasks and
+        joins small ones, from the sizes of the shuffle: nothing is sampled.
+        """
+        return df.hint("rebalance", *self.partition_by)
+
+    def _stage(self, batch: DataFrame, load_id: str) -> str:
         batch = self._conform(batch)
         # Reads only the key columns: Catalyst prunes every other input, so
         # for the sales fact this is a scan of the check keys alone.
         assert_unique(batch, self.keys, f"batch for {self.path}",
                       allow_null_keys=self.null_keys != "reject")
-        # The touched partitions are a short list of partition values (one
-        # per day or month), so they can be inlined as a pruning filter.
+        target = self._scan()
         if self.partition_by:
-            touched = [tuple(r) for r in batch.select(*self.partition_by)
-                       .distinct().collect()]
-        else:
-            touched = [] if batch.isEmpty() else [()]
-        if not touched:
-            target = self._scan([]) if self.partition_by else self._scan().limit(0)
-        elif self.partition_by:
-            # For dates, text and integers the folder names are known, so only
-            # the touched folders are listed and read; otherwise Spark prunes
-            # the partitions with the same predicate.
-            folders = self._touched_folders(touched) if self._plain_partition_types() else None
-            target = self._scan(folders).where(_partition_in(self.partition_by, touched))
-        else:
-            target = self._scan()
+            target = target.where(_partition_in(self.partition_by, self._partition_values(batch)))
         merged = merge_rows(target, batch, self.keys, self.update_cols,
-                            null_safe=self.null_keys == "equal")
-        # Each attempt stages into a folder of its own, so an attempt that
-        # stopped halfway is left as it is and never overwritten.
-        attempt = f"merged-{uuid.uuid4().hex[:12]}"
-        self._write_partitioned(merged, f"{load}/{attempt}")
-        self._files.write_text(f"{load}/STAGED-{attempt}", json.dumps({"partitions": len(touched)}))
-
-    def _staged_folder(self, load: str) -> str | None:
-        """The staging folder of the attempt that completed, if any."""
-        markers = [c for c in self._files.children(load) if c.startswith("STAGED-")]
-        return f"{load}/{markers[0][len('STAGED-'):]}" if markers else None
-
-    def _staged_partitions(self, load: str) -> list[str]:
-        """Partitions of a load still waiting in its staging folder."""
-        merged = self._staged_folder(load)
-        if merged is None:
+                            null_safe=self.null_keys == "equal", newest_by=self.newest_by)
+        # Each attempt has a folder of its own; Spark's _SUCCESS file tells
+        # which one is complete.
+        staged = f"{self.path}/{STAGED}/{load_id}/{uuid.uuid4().hex[:12]}"
+        self._clustered(merged).write.parquet(staged)
+        return staged
+
+    def _staged_rows(self, staged_path: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(staged_path)
+
+    def _partition_values(self, rows: DataFrame) -> list[tuple]:
+        """The partitions of ``rows``: a short list, one entry per day or month."""
+        if not self.partition_by:
             return []
-        if self.partition_by:
-            return self._files.leaf_dirs(merged, len(self.partition_by))
-        return [UNPARTITIONED] if self._files.exists(f"{merged}/{UNPARTITIONED}") else []
-
-    def _publish(self, load_id: str, on_published) -> list[str]:
-        """Swap every staged partition into the table, then mark the load done.
-
-        A staged partition folder disappears exactly when it is published,
-        so the staging folder itself records the progress: after a stop,
-        the partitions still staged are the ones left to publish. A stop
-        between moving the old partition out and the new one in leaves the
-        old one in ``replaced/`` and the new one staged; the move in then
-        simply happens on resume.
-        """
-        load = f"{self.path}/{LOADS}/{load_id}"
-        partitions = self._staged_partitions(load)
-        staged = self._staged_folder(load)
-        parents = {folder.rsplit("/", 1)[0] for part in partitions
-                   for folder in (f"{self.path}/{part}", f"{load}/replaced/{part}")}
-        for parent in sorted(parents):
-            self._files.mkdirs(parent)
-
-        def swap(part: str) -> str:
-            self._files.move_if_present(f"{self.path}/{part}", f"{load}/replaced/{part}")
-            self._files.move(f"{staged}/{part}", f"{self.path}/{part}")
-            return part
-
-        # Partitions are independent, so their swaps run concurrently, in
-        # waves of ``publish_threads``; each swap is a pair of metadata
-        # operations (copies on object stores). A stop ends after the
-        # current wave, leaving the rest staged.
-        step = max(1, self.publish_threads)
-        with ThreadPoolExecutor(max_workers=step) as pool:
-            for start in range(0, len(partitions), step):
-                for part in pool.map(swap, partitions[start:start + step]):
-                    if on_published is not None:
-                        on_published(part)
-        self._files.mkdirs(f"{self.path}/{FINISHED}")
-        self._files.move(load, f"{self.path}/{FINISHED}/{load_id}")
-        return partitions
-
-
-# Spark's folder name for a NULL partition value.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-def _partition_text(value) -> str:
-    """A partition value as Spark writes it in a folder name (before escaping)."""
-    if value is None:
-        return NULL_PARTITION
-    return value.isoformat() if hasattr(value, "isoformat") else str(value)
-
-
-def _partition_in(columns: Sequence[str], values: list[tuple]):
+        return [tuple(r) for r in rows.select(*self.partition_by).distinct().collect()]
+
+    def _partition_names(self, values: list[tuple]) -> list[str]:
+        return sorted("/".join(f"{c}={v}" for c, v in zip(self.partition_by, row)) for row in values)
+
+    def _finish(self, load_id: str) -> None:
+        self._fs().mkdirs(self._hadoop_path(f"{self.path}/{LOADED}/{load_id}"))
+
+    # the cluster's file system
+
+    def _hadoop_path(self, path: str):
+        return self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+    def _fs(self):
+        return self._hadoop_path(self.path).getFileSystem(
+            self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _find(self, pattern: str) -> list[str]:
+        """Paths below the table's folder that match a glob pattern."""
+        found = self._fs().globStatus(self._hadoop_path(f"{self.path}/{pattern}"))
+        return [status.getPath().toString() for status in found or []]
+
+
+def _partition_in(columns: Sequence[str], values: list[tuple]) -> Column:
     """Predicate on partition columns only, so Spark prunes the other partitions.
 
     NULL partition values (Spark's default partition) match NULL.
     """
     complete = [v for v in values if None not in v]
-    with_null = [v for v in values if None in v]
     if len(columns) == 1:
         predicate = F.col(columns[0]).isin([v[0] for v in complete])
     else:
         predicate = F.struct(*[F.col(c) for c in columns]).isin(
             [F.struct(*[F.lit(x).alias(c) for c, x in zip(columns, v)]) for v in complete])
-    for v in with_null:
-        exact = None
-        for c, x in zip(columns, v):
-            cond = F.col(c).eqNullSafe(F.lit(x))
-            exact = cond if exact is None else exact & cond
-        predicate = predicate | exact
+    for v in values:
+        if None in v:
+            predicate = predicate | reduce(Column.__and__, [
+                F.col(c).eqNullSafe(F.lit(x)) for c, x in zip(columns, v)])
     return predicate

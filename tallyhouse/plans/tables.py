@@ -9,9 +9,9 @@ from tallyhouse.schemas import (
     PARTNER_SCORES, PARTNER_SCORES_KEY, PARTNER_SCORES_MEASURES, SALES_FACT, SALES_FACT_KEY)
 
 
-def sales_fact_table(spark: SparkSession, path: str) -> KeyedTable:
+def sales_fact_table(spark: SparkSession, path: str, newest_by: str | None = None) -> KeyedTable:
     """The sales fact table: keyed by id, partitioned by business date."""
-    return KeyedTable(spark, path, SALES_FACT, SALES_FACT_KEY, ["date"])
+    return KeyedTable(spark, path, SALES_FACT, SALES_FACT_KEY, ["date"], newest_by=newest_by)
 
 
 def partner_scores_table(spark: SparkSession, path: str,

@@ -41,11 +41,11 @@ def start_sales_fact_stream(checks_stream: DataFrame, source_dir: str, table_pat
     """Maintain the sales fact table as checks land, late checks included.
 
     Every micro-batch is upserted by id, so a late or re-sent check replaces
-    only its own row.
+    only its own row, and only if the table holds no newer version of it.
     """
     spark = checks_stream.sparkSession
     src = SourceTables(spark, source_dir)
-    table = sales_fact_table(spark, table_path)
+    table = sales_fact_table(spark, table_path, newest_by="updated_at")
     return start_upsert_stream(checks_stream, table, "sales_fact", checkpoint_path,
                                lambda batch: fact_of_checks(batch, src, since),
                                output_mode="append", trigger=trigger)

@@ -2,6 +2,7 @@
 stream run in two sittings from one checkpoint."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.feedback import partner_scores, unique_responses
@@ -86,43 +87,61 @@ def test_window_floor_for_windows_that_cross_midnight(spark):
     assert df.select(floor_to_minutes(F.col("t"), 420)).first()[0] == dt.datetime(2024, 1, 1, 23, 0)
 
 
-class Crash(Exception):
-    pass
+def windows_table(spark, path, table_class=None):
+    from tallyhouse.operators.upsert import KeyedTable
+    from tallyhouse.streaming.sales import CHECK_WINDOWS
+    return (table_class or KeyedTable)(spark, path, CHECK_WINDOWS, ["storecode", "window_start"],
+                                       ["month"], null_keys="equal")
 
 
-def test_stream_recovers_from_a_crash_in_the_middle_of_a_load(spark, data_root, tmp_path):
-    from tallyhouse.operators.upsert import KeyedTable
+def run_windows(spark, landing, table, checkpoint):
     from tallyhouse.streaming.common import start_upsert_stream
-    from tallyhouse.streaming.sales import CHECK_WINDOWS, check_windows
+    stream = spark.readStream.schema(POS_CHECKS).parquet(landing)
+    start_upsert_stream(check_windows(stream), table, "windows", checkpoint).awaitTermination()
 
-    class CrashOnce(KeyedTable):
-        """Stops the first load after one published partition, as a lost driver would."""
-        crashed = False
 
-        def upsert(self, batch, load_id=None, on_published=None):
-            if CrashOnce.crashed:
-                return super().upsert(batch, load_id)
+def test_stream_recovers_from_a_crash_in_the_middle_of_a_load(spark, data_root, tmp_path):
+    from tallyhouse.operators.upsert import KeyedTable
 
-            def stop(_):
-                CrashOnce.crashed = True
-                raise Crash()
-            return super().upsert(batch, load_id, on_published=stop)
+    class Crashing(KeyedTable):
+        """Stops when a part of the months is in place, as a lost driver would."""
+        def replace_partitions(self, rows):
+            super().replace_partitions(rows.where(F.col("month") < "2024-06-01"))
+            raise RuntimeError("stopped on purpose")
 
     checks = read_source(spark, f"{data_root}/sf0.001", "pos_checks")
-    landing, table_path, checkpoint = (str(tmp_path / n) for n in ("landing", "table", "ck"))
+    landing, path, checkpoint = (str(tmp_path / n) for n in ("landing", "table", "ck"))
     checks.coalesce(1).write.parquet(landing)
-    args = (CHECK_WINDOWS, ["storecode", "window_start"], ["month"])
-    for table in (CrashOnce(spark, table_path, *args, null_keys="equal", publish_threads=1),
-                  KeyedTable(spark, table_path, *args, null_keys="equal")):
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        run_windows(spark, landing, windows_table(spark, path, Crashing), checkpoint)
+    assert len(windows_table(spark, path).pending_loads()) == 1
+    run_windows(spark, landing, windows_table(spark, path), checkpoint)
+    assert bag(windows_table(spark, path).read()) == bag(check_windows(checks))
+
+
+def test_new_checkpoint_loads_all_rows_into_an_existing_table(spark, data_root, tmp_path):
+    checks = read_source(spark, f"{data_root}/sf0.001", "pos_checks")
+    path = str(tmp_path / "table")
+    for name, part in (("first", checks.where("date < '20240701'")), ("second", checks)):
+        part.write.parquet(str(tmp_path / name))
+        run_windows(spark, str(tmp_path / name), windows_table(spark, path), str(tmp_path / f"{name}-ck"))
+    assert bag(windows_table(spark, path).read()) == bag(check_windows(checks))
+
+
+def test_stale_check_does_not_replace_a_newer_one(spark, data_root, tmp_path):
+    from tallyhouse.plans.loads import sales_fact_table
+    from tallyhouse.streaming.sales import start_sales_fact_stream
+    raw = f"{data_root}/sf0.001"
+    check = read_source(spark, raw, "pos_checks").where(
+        "date >= '20240101' AND update IS NOT NULL").orderBy("date", "storecode", "checkno").limit(1)
+    landing, table, checkpoint = (str(tmp_path / n) for n in ("landing", "table", "ck"))
+    for total, age in ((222, 0), (111, 1)):
+        check.withColumns({"totalamount": F.lit(total).cast(POS_CHECKS["totalamount"].dataType),
+                           "update": F.col("update") - F.expr(f"INTERVAL {age} DAY")}
+                          ).write.mode("append").parquet(landing)
         stream = spark.readStream.schema(POS_CHECKS).parquet(landing)
-        query = start_upsert_stream(check_windows(stream), table, "windows", checkpoint)
-        try:
-            query.awaitTermination()
-        except Exception:
-            pass
-    assert CrashOnce.crashed
-    result = KeyedTable(spark, table_path, *args, null_keys="equal").read()
-    assert bag(result) == bag(check_windows(checks))
+        start_sales_fact_stream(stream, raw, table, checkpoint).awaitTermination()
+    assert [int(r.totalamount) for r in sales_fact_table(spark, table).read().collect()] == [222]
 
 
 def test_sales_fact_stream_with_late_checks(spark, data_root, tmp_path):

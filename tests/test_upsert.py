@@ -91,50 +91,53 @@ def test_null_keys_can_be_distinct(spark, keyed):
     assert len(content(table.read())) == 3  # "a" plus the NULL-key row appended twice
 
 
-class Stop(Exception):
-    pass
-
-
-def test_interrupted_load_resumes_to_the_uninterrupted_result(spark, keyed, tmp_path):
+def test_stopped_load_resumes_to_the_uninterrupted_result(spark, tmp_path):
     initial = rows(spark, [(f"k{i}", str(i % 5), i, "old") for i in range(20)])
     batch = rows(spark, [(f"k{i}", str(i % 5), -i, "new") for i in range(10, 30)])
     reference = KeyedTable(spark, str(tmp_path / "reference"), SCHEMA, ["k"], ["day"])
     reference.create(initial)
     reference.upsert(batch)
 
-    table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["k"], ["day"],
-                       publish_threads=1)
+    table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["k"], ["day"])
     table.create(initial)
-    published = []
-
-    def stop_after_two(partition):
-        published.append(partition)
-        if len(published) == 2:
-            raise Stop()
-
-    with pytest.raises(Stop):
-        table.upsert(batch, load_id="first", on_published=stop_after_two)
+    staged = table.stage(batch, "first")
+    table.replace_partitions(staged.where(F.col("day") < "2"))  # stopped after two of five days
     assert table.pending_loads() == ["first"]
-    assert len(list((tmp_path / "table" / "_loads" / "first").glob("merged-*/day=*"))) > 0
     with pytest.raises(PendingLoadError):
         table.read()
-    report = table.upsert(batch, load_id="first")
-    assert report.resumed
+    assert table.upsert(batch, load_id="first").resumed
     assert content(table.read()) == content(reference.read())
 
 
+def test_incomplete_staging_is_ignored(spark, keyed, tmp_path):
+    table = keyed()
+    table.create(rows(spark, [("a", "1", 1, "x")]))
+    batch = rows(spark, [("a", "1", 5, "x")])
+    staged = tmp_path / "table" / "_staged" / "first" / "attempt"
+    rows(spark, [("a", "1", 99, "half written")]).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(str(staged))
+    assert table.pending_loads() == []
+    assert not table.upsert(batch, load_id="first").resumed
+    assert content(table.read()) == [("a", "1", 5, "x")]
+
+
 def test_next_load_finishes_a_pending_one_first(spark, keyed):
     table = keyed()
     table.create(rows(spark, [("a", "1", 1, "x"), ("b", "2", 2, "y")]))
+    table.stage(rows(spark, [("a", "1", 5, "x"), ("b", "2", 6, "y")]), "earlier")
+    table.upsert(rows(spark, [("a", "1", 7, "x"), ("c", "3", 3, "z")]))
+    assert content(table.read()) == [("a", "1", 7, "x"), ("b", "2", 6, "y"), ("c", "3", 3, "z")]
 
-    def stop(_):
-        raise Stop()
 
-    with pytest.raises(Stop):
-        table.upsert(rows(spark, [("a", "1", 5, "x"), ("b", "2", 6, "y")]), on_published=stop)
-    table.upsert(rows(spark, [("c", "3", 3, "z")]))
-    assert content(table.read()) == [("a", "1", 5, "x"), ("b", "2", 6, "y"), ("c", "3", 3, "z")]
-    assert content(table.read().where(F.col("k") == "c")) == [("c", "3", 3, "z")]
+def test_older_versions_do_not_replace_newer_ones(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["k"], ["day"], newest_by="v")
+    table.create(rows(spark, [("a", "1", 5, "x"), ("b", "1", 5, "x"), ("c", "1", None, "x"),
+                              ("d", "1", 5, "x")]))
+    table.upsert(rows(spark, [("a", "1", 4, "older"), ("b", "1", 5, "same"), ("c", "1", 1, "known"),
+                              ("d", "1", None, "unknown"), ("e", "1", 1, "new")]))
+    assert content(table.read()) == [
+        ("a", "1", 5, "x"), ("b", "1", 5, "same"), ("c", "1", 1, "known"),
+        ("d", "1", None, "unknown"), ("e", "1", 1, "new")]
 
 
 def test_unpartitioned_table(spark, tmp_path):
@@ -187,24 +190,17 @@ def test_outputs_are_not_overwritten_unless_asked(spark, data_root, tmp_path):
     assert feedback_dedup_job(spark, raw, out, mode="overwrite").count() == first
 
 
-def test_create_keeps_existing_load_history(spark, keyed, tmp_path):
+def test_create_refuses_an_existing_table(spark, keyed):
     table = keyed()
-    (tmp_path / "table" / "_loads" / "earlier").mkdir(parents=True)
     table.create(rows(spark, [("a", "1", 1, "x")]))
-    assert (tmp_path / "table" / "_loads" / "earlier").exists()
-    assert content(table.read()) == [("a", "1", 1, "x")]
+    with pytest.raises(FileExistsError):
+        table.create(rows(spark, [("b", "1", 1, "x")]))
 
 
-def test_resume_finishes_a_stopped_load(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["k"], ["day"], publish_threads=1)
+def test_resume_finishes_a_stopped_load(spark, keyed):
+    table = keyed()
     table.create(rows(spark, [("a", "1", 1, "x"), ("b", "2", 2, "y")]))
-
-    def stop(_):
-        raise Stop()
-
-    with pytest.raises(Stop):
-        table.upsert(rows(spark, [("a", "1", 5, "x"), ("b", "2", 6, "y")]), load_id="nightly",
-                     on_published=stop)
+    table.stage(rows(spark, [("a", "1", 5, "x"), ("b", "2", 6, "y")]), "nightly")
     assert table.resume() == ["nightly"]
     assert table.pending_loads() == []
     assert content(table.read()) == [("a", "1", 5, "x"), ("b", "2", 6, "y")]
@@ -212,12 +208,12 @@ def test_resume_finishes_a_stopped_load(spark, tmp_path):
     assert content(table.read()) == [("a", "1", 5, "x"), ("b", "2", 6, "y")]
 
 
-def test_finished_loads_are_not_inspected_again(spark, keyed, tmp_path):
+def test_a_finished_load_is_not_loaded_again(spark, keyed, tmp_path):
     table = keyed()
     table.create(rows(spark, [("a", "1", 0, "x")]))
     for n in range(3):
         table.upsert(rows(spark, [("a", "1", n, "x")]), load_id=f"load-{n}")
-    assert list((tmp_path / "table" / "_loads").iterdir()) == []
+    assert list((tmp_path / "table" / "_staged").glob("*/*")) == []
     assert table.upsert(rows(spark, [("a", "1", 9, "x")]), load_id="load-1").resumed
     assert content(table.read()) == [("a", "1", 2, "x")]
 
