@@ -11,18 +11,20 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import deque
+from collections import Counter, deque
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MARKUP = re.compile(r"""
-    <!--.*?(?:-->|\Z)
-  | <(?P<raw>script|style|noscript|template|title|svg|iframe|object|select|textarea|math)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
-  | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>(?:[^>"']++|"[^"]*"|'[^']*')*+>|[^>]*>)
-  | <[!?/][^>]*>""", re.S | re.I | re.X)
+_MARKUP = re.compile(r"<(?:!--|(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)|[!?/])", re.I)
+#: The rest of a tag, whose quoted values may hold a >.
+_TAG_REST = re.compile(r"""(?:[^>"']++|"[^"]*"|'[^']*')*+>""")
+#: Elements that are skipped with all they hold, and what ends them.
+_SKIPPED = {tag: re.compile(rf"</{tag}\s*+>", re.I) for tag in """script style noscript template title svg iframe object
+select textarea math""".split()}
 _INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rt
 rp s samp small span strike strong sub sup time tt u var wbr""".split())
 _VOID = frozenset("area base col embed hr input link meta param source track".split())
@@ -70,12 +72,41 @@ def content_score(text: str, linked: int, tag: str, parent: Element) -> float:
             - 3.0 * min(1.0, linked / len(text)))
 
 
+def tags(page: str) -> Iterator[tuple[int, int, str, bool, str]]:
+    """The markup of a page: where each piece starts and ends, its tag, whether it ends an element, and its attributes.
+
+    Comments and skipped elements have an empty tag; unclosed, they reach to the end
+    of the page. Once a tag's quotes leave it without an end, quotes no longer hide
+    a > on that page. So each part of a page is read a fixed number of times.
+    """
+    last, at, quotes = page.rfind(">"), 0, True
+    while found := _MARKUP.search(page, at, last + 1):
+        start, at = found.span()
+        tag, ends = (found["tag"] or "").lower(), bool(found["end"])
+        attributes = ""
+        if found[0] == "<!--":
+            close = page.find("-->", at)
+            at = close + 3 if close >= 0 else len(page)
+        elif tag in _SKIPPED and not ends:
+            close = _SKIPPED[tag].search(page, page.find(">", at) + 1)
+            tag, at = "", close.end() if close else len(page)
+        else:
+            rest = _TAG_REST.match(page, at) if tag and quotes else None
+            quotes = quotes and (rest is not None or not tag)
+            end = rest.end() if rest else page.find(">", at) + 1
+            attributes, at = page[at:end], end
+        yield start, at, tag, ends, attributes
+    if (start := page.find("<!--", at)) >= 0:
+        yield start, len(page), "", False, ""
+
+
 def page_blocks(page: str) -> tuple[list[Block], list[tuple[int, int, float]]]:
     """The blocks of a page in order, and the edges between them.
 
     Markup that isn't closed or nested well is read as browsers do, roughly.
     """
     stack = [Element("", 0.0, False)]
+    opened: Counter[str] = Counter()
     blocks: list[Block] = []
     edges: list[tuple[int, int, float]] = []
     pieces: list[str] = []
@@ -101,11 +132,10 @@ def page_blocks(page: str) -> tuple[list[Block], list[tuple[int, int, float]]]:
         linked, in_link = 0, False
 
     at = 0
-    for found in _MARKUP.finditer(page):
-        if found.start() > at:
-            pieces.append(page[at:found.start()])
-        at = found.end()
-        tag = (found["tag"] or "").lower()
+    for start, end, tag, ends, attributes in tags(page):
+        if start > at:
+            pieces.append(page[at:start])
+        at = end
         if not tag:
             continue
         if tag in _INLINE:
@@ -114,17 +144,20 @@ def page_blocks(page: str) -> tuple[list[Block], list[tuple[int, int, float]]]:
             elif tag == "a":
                 if in_link:
                     linked += sum(map(len, pieces[link_from:]))
-                in_link, link_from = not found["end"], len(pieces)
+                in_link, link_from = not ends, len(pieces)
             continue
         flush()
-        if found["end"]:
-            if any(element.tag == tag for element in stack):
-                while stack.pop().tag != tag:
-                    pass
+        if ends:
+            while opened[tag]:
+                closed = stack.pop().tag
+                opened[closed] -= 1
+                if closed == tag:
+                    break
         elif tag not in _VOID:
             if stack[-1].tag == tag and tag in _SELF_CLOSING or stack[-1].tag == "p":
-                stack.pop()
-            names = " ".join(_NAMES.findall(found["more"])) if "=" in found["more"] else ""
+                opened[stack.pop().tag] -= 1
+            opened[tag] += 1
+            names = " ".join(_NAMES.findall(attributes)) if "=" in attributes else ""
             named = bool(names and _BOILERPLATE_NAMES.search(names))
             cost = NAME_COST if named else FORM_COST if tag == "form" else 0.0
             content = 4.0 if tag in _CONTENT_TAGS else 1.5 if names and _CONTENT_NAMES.search(names) else 0.0

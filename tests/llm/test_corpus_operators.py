@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ from tallyhouse.llm.bloom import BlockedBloom
 from tallyhouse.llm.components import components
 from tallyhouse.llm.decontamination import find_leaks, template_word
 from tallyhouse.llm.fm_index import repeated_stretches
-from tallyhouse.llm.html_extraction import main_text, minimum_cut
+from tallyhouse.llm.html_extraction import main_text, minimum_cut, page_blocks
 from tallyhouse.llm.line_dedup import CuckooFilter, LineIndex, dedup_lines
 from tallyhouse.llm.quality_classifier import fit_rule_ensemble, with_features
 from tallyhouse.llm.quality_rules import judge_quality, keep_good_documents
@@ -200,6 +201,22 @@ def test_html_extraction_in_a_marked_wrapper(wrapper):
         assert main_text(page % (wrapper, inner % text, wrapper.split()[0])) == f"News {text}"
 
 
+@pytest.mark.parametrize("markup", ["<a ", "<a", '<a ">" ', "<div>", "<div></p>", "<!-", "<script", "</", "<a '>", "<b><i"])
+def test_html_parsing_time_grows_with_the_page(markup):
+    def seconds(times):
+        page, start = "<p>Some text.</p>" + markup * times, time.process_time()
+        page_blocks(page)
+        return time.process_time() - start
+    assert seconds(200_000) < 4  # a quadratic search takes minutes
+
+
+def test_html_markup_without_an_end():
+    assert main_text("<article><p>Some words here.</p><!-- a > b") == "Some words here."
+    assert main_text("<article><p>Some words here.</p><script>if (a > b) c") == "Some words here."
+    assert main_text("<article><p>One < two, and <b>three > two</b>.</p>") == "One < two, and three > two."
+    assert main_text("""<article><p title="a > b">Some words here.</p>""") == "Some words here."
+
+
 @pytest.mark.parametrize("text", ["", " ", "a", " a b\tc\x0bd a ", "é ü é  x", "ab ba a b", "\x1c a\x1fb \x1c"])
 def test_word_hashes_tell_words_apart(text):
     words, hashes = split_words(text), RunHashes().of_words(text.encode()).tolist()
