@@ -141,7 +141,7 @@ class KeyedTable:
         """Write a new table from ``rows`` (keys must be unique)."""
         if not self._scan().isEmpty():
             raise FileExistsError(f"{self.path} already holds a table")
-        rows = self._conform(rows)
+        rows = self.conform(rows)
         assert_unique(rows, self.keys, f"initial rows of {self.path}",
                       allow_null_keys=self.null_keys != "reject")
         self.replace_partitions(self._clustered(rows))
@@ -193,7 +193,7 @@ class KeyedTable:
 
     # steps
 
-    def _conform(self, df: DataFrame) -> DataFrame:
+    def conform(self, df: DataFrame) -> DataFrame:
         """The table's columns, in order, cast to the table's types."""
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
                            for f in self.schema.fields])
@@ -207,7 +207,7 @@ class KeyedTable:
         return df.hint("rebalance", *self.partition_by)
 
     def _stage(self, batch: DataFrame, load_id: str) -> str:
-        batch = self._conform(batch)
+        batch = self.conform(batch)
         # Reads only the key columns: Catalyst prunes every other input, so
         # for the sales fact this is a scan of the check keys alone.
         assert_unique(batch, self.keys, f"batch for {self.path}",

@@ -8,10 +8,16 @@ by the catalogue, so a partial aggregation is already as cheap as a sketch
 and gives exact counts. The audit sample orders each store's responses by a
 seeded hash of the response id, which is a uniformly random order that is
 the same on every re-execution (a lost task recomputes the same sample).
+
+Orders that combine item groups are estimated from theta sketches, stored per
+business date and group: they can be united over any period and intersected, and
+are exact up to ``2 ** SKETCH_SIZE`` orders.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +26,19 @@ from tallyhouse.operators.filters import DEFAULT_SALES_SINCE, live_checks
 from tallyhouse.operators.ranking import top_n
 from tallyhouse.plans.feedback import unique_responses
 from tallyhouse.plans.sales_reports import fact_rows, item_lines_since
+from tallyhouse.session import new_run_folder
 from tallyhouse.sources import SourceTables
 
+#: Words in an item's name that put it into a group.
+ITEM_GROUPS = {
+    "dessert": ["gelato", "tiramisu"],
+    "drink": ["latte", "brew", "soda", "beer", "smoothie", "tea"],
+    "pasta": ["pasta", "risotto"],
+    "pizza": ["pizza"],
+}
+#: Binary logarithm of the values a sketch keeps; the standard error is about 0.8%.
+SKETCH_SIZE = 14
+
 
 def approx_distinct_orders(checks: DataFrame, since: str = DEFAULT_SALES_SINCE,
                            method: str = "exact", relative_error: float = 0.01) -> DataFrame:
@@ -76,8 +93,44 @@ def sampled_feedback_audit(feedback: DataFrame, seed: int = 0, per_store: int =
     return sample.select(*feedback.columns)
 
 
+def item_group_summaries(lines: DataFrame, since: str = DEFAULT_SALES_SINCE) -> DataFrame:
+    """One sketch of the orders per business date and item group they hold."""
+    groups = F.array_compact(F.array(*[
+        F.when(F.col("itemname").rlike(rf"(?i)\b(?:{'|'.join(words)})\b"), F.lit(group))
+        for group, words in ITEM_GROUPS.items()]))
+    kept = lines.where((F.col("date") >= F.lit(since)) & F.col("orderno").isNotNull())
+    return kept.select(
+        business_date(F.col("date")).alias("date"), F.explode(groups).alias("item_group"),
+        F.xxhash64("storecode", "date", "orderno").alias("order")).groupBy("date", "item_group").agg(
+        F.theta_sketch_agg("order", SKETCH_SIZE).alias("orders"))
+
+
+def item_group_overlap(summaries: DataFrame) -> DataFrame:
+    """Estimated orders per month that hold both, and either, of two item groups."""
+    names = sorted(ITEM_GROUPS)
+    months = summaries.groupBy(month_start(F.col("date")).alias("month")).agg(*[
+        F.theta_union_agg(F.when(F.col("item_group") == name, F.col("orders")), SKETCH_SIZE).alias(name)
+        for name in names])
+    pairs = F.array(*[F.struct(
+        F.lit(a).alias("group_a"), F.lit(b).alias("group_b"),
+        F.theta_sketch_estimate(F.theta_intersection(a, b)).alias("both_groups"),
+        F.theta_sketch_estimate(F.theta_union(a, b, SKETCH_SIZE)).alias("either_group"))
+        for a, b in combinations(names, 2)])
+    return months.select("month", F.inline(pairs)).where(F.col("either_group") > 0)
+
+
 # Jobs over a source folder.
 
+def item_group_overlap_job(spark: SparkSession, source_dir: str, since: str = DEFAULT_SALES_SINCE,
+                           summaries_path: str | None = None, mode: str = "errorifexists") -> DataFrame:
+    """Write the daily summaries to ``summaries_path`` (default: a new folder below
+    the shared folder) and answer from them."""
+    summaries = item_group_summaries(SourceTables(spark, source_dir).check_lines, since)
+    summaries_path = summaries_path or new_run_folder(spark, "item_group_summaries")
+    summaries.write.mode(mode).parquet(summaries_path)
+    return item_group_overlap(spark.read.schema(summaries.schema).parquet(summaries_path))
+
+
 def approx_distinct_orders_job(spark: SparkSession, source_dir: str,
                                since: str = DEFAULT_SALES_SINCE) -> DataFrame:
     return approx_distinct_orders(SourceTables(spark, source_dir).pos_checks, since)

@@ -1,4 +1,4 @@
-"""The keyed tables the loads write: the sales fact and the partner scores."""
+"""The keyed tables the loads write: the sales fact, the partner scores and the latest roster."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.operators.upsert import KeyedTable
 from tallyhouse.schemas import (
-    PARTNER_SCORES, PARTNER_SCORES_KEY, PARTNER_SCORES_MEASURES, SALES_FACT, SALES_FACT_KEY)
+    LATEST_ROSTER, PARTNER_SCORES, PARTNER_SCORES_KEY, PARTNER_SCORES_MEASURES, SALES_FACT, SALES_FACT_KEY)
 
 
 def sales_fact_table(spark: SparkSession, path: str, newest_by: str | None = None) -> KeyedTable:
@@ -20,3 +20,8 @@ def partner_scores_table(spark: SparkSession, path: str,
     return KeyedTable(spark, path, PARTNER_SCORES, PARTNER_SCORES_KEY,
                       ["result_year", "result_month"],
                       update_cols=PARTNER_SCORES_MEASURES, null_keys=null_keys)
+
+
+def latest_roster_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The latest record of every employee, keyed by code; too small to partition."""
+    return KeyedTable(spark, path, LATEST_ROSTER, ["EmployeeCode"], [])

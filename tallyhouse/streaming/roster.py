@@ -6,21 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.upsert import KeyedTable
 from tallyhouse.plans.employees import DEFAULT_AS_OF, ROSTER_FIELDS, employee_roster
-from tallyhouse.schemas import schema_of
+from tallyhouse.plans.tables import latest_roster_table
 from tallyhouse.sources import employee_records
 from tallyhouse.streaming.common import start_upsert_stream
 
-LATEST_ROSTER = schema_of(
-    "export_id bigint, EmployeeCode string, AltLangName string, FirstName string, "
-    "LastName string, CreateOn string, UpdateOn string, AddressLine1 string, Age bigint, "
-    "BirthDate string, BirthPlace string, DateJoin string, DateResign timestamp_ntz, "
-    "DepartmentCode string, DesignationCode string, Email string, NationalityCode string, "
-    "TelephoneNo string, Gender string, OFR10 string, Active string, "
-    "exported_at timestamp_ntz")
-
-
 def latest_records(pages: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Latest record per employee (by exported_at, page_id, ord), kept in state.
 
@@ -40,7 +30,6 @@ def latest_records(pages: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
 def start_roster_stream(pages_stream: DataFrame, table_path: str, checkpoint_path: str,
                         trigger: dict | None = None, as_of: str = DEFAULT_AS_OF) -> StreamingQuery:
     """Upsert the latest version of every employee into a table keyed by code."""
-    spark = pages_stream.sparkSession
-    table = KeyedTable(spark, table_path, LATEST_ROSTER, ["EmployeeCode"], [])
+    table = latest_roster_table(pages_stream.sparkSession, table_path)
     return start_upsert_stream(latest_records(pages_stream, as_of), table, "roster",
                                checkpoint_path, trigger=trigger)

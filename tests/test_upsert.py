@@ -225,3 +225,24 @@ def test_batches_are_cast_to_the_table_types(spark, keyed):
     table.upsert(wider)
     assert table.read().schema.simpleString() == SCHEMA.simpleString()
     assert content(table.read()) == [("a", "1", 7, "y")]
+
+
+def test_only_changed_rows_are_loaded(spark, keyed, tmp_path):
+    from tallyhouse.plans.nightly import upsert_changes
+    table = keyed()
+    assert upsert_changes(table, rows(spark, [("a", "1", 1, None), ("b", "2", 2, "y"), ("c", "3", 3, "z")])) == (3, 0, 0)
+    kept = sorted(f.name for f in (tmp_path / "table" / "day=1").iterdir())
+    now = rows(spark, [("a", "1", 1, None), ("b", "2", 2, None), ("d", "2", 4, "w")])
+    assert upsert_changes(table, now) == (1, 1, 2)
+    assert sorted(f.name for f in (tmp_path / "table" / "day=1").iterdir()) == kept
+    assert upsert_changes(table, now) == (0, 0, 4)
+    assert content(table.read()) == [("a", "1", 1, None), ("b", "2", 2, None), ("c", "3", 3, "z"), ("d", "2", 4, "w")]
+
+
+def test_changes_are_counted_after_finishing_a_stopped_load(spark, keyed):
+    from tallyhouse.plans.nightly import upsert_changes
+    table = keyed()
+    table.create(rows(spark, [("a", "1", 1, "x")]))
+    batch = rows(spark, [("a", "1", 5, "x"), ("b", "2", 2, "y")])
+    table.stage(batch, "nightly")
+    assert upsert_changes(table, batch) == (0, 0, 2)
