@@ -21,7 +21,7 @@ import importlib
 from tallyhouse.session import build_session
 
 JOB_MODULES = ["sales", "sales_quality", "sales_reports", "feedback", "employees", "approx",
-               "baskets", "models"]
+               "baskets", "models", "kitchen", "level_shifts"]
 
 
 def find_job(name: str):
