@@ -25,13 +25,14 @@ def upsert_changes(table: KeyedTable, rows: DataFrame) -> tuple[int, int, int]:
     held = table.read()
     others = F.struct(*[c for c in held.columns if c not in table.keys])
     compared = table.conform(rows).join(held.select(*table.keys, others.alias("_held")), table.keys, "left")
-    changed = compared.where(F.col("_held").isNull() | ~F.col("_held").eqNullSafe(others)).persist()
+    changed = compared.where(F.col("_held").isNull() | ~F.col("_held").eqNullSafe(others)) \
+        .withColumn("_new", F.col("_held").isNull()).drop("_held").persist()
     try:
         inserted, updated = changed.agg(
-            F.count_if(F.col("_held").isNull()), F.count_if(F.col("_held").isNotNull())).first()
+            F.count_if("_new"), F.count_if(~F.col("_new"))).first()
         unchanged = held.count() - updated
         if inserted or updated:
-            table.upsert(changed.drop("_held"))
+            table.upsert(changed.drop("_new"))
     finally:
         changed.unpersist()
     return inserted, updated, unchanged

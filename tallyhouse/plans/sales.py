@@ -160,12 +160,13 @@ def _enriched_checks(checks: DataFrame, lines: DataFrame, order_lines: DataFrame
     # unique on the join key, so it neither fans out nor survives in plans
     # that do not read it.
     vouchers = voucher_sales(dated(lines))
+    # Both are narrow and unique per key: hashing them spares sorting the wide checks.
     return (headers
             .join(store_rows, "storecode", "left")
             .join(attr_rows, ["storecode", "_code"], "left")
             .join(seat_rows, ["storecode", "tableno"], "left")
-            .join(channel_rows, ORDER_KEY, "left")
-            .join(vouchers, VOUCHER_KEY, "left"))
+            .join(channel_rows.hint("shuffle_hash"), ORDER_KEY, "left")
+            .join(vouchers.hint("shuffle_hash"), VOUCHER_KEY, "left"))
 
 
 def sales_fact(checks: DataFrame, lines: DataFrame, order_lines: DataFrame,

@@ -96,6 +96,17 @@ def test_large_lookups_are_combined_before_their_shuffles(spark, source_dir):
     assert "collect_list" not in plan
 
 
+def test_large_lookups_do_not_sort_the_checks(spark, source_dir):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    try:
+        plan = plan_text(sales_fact_from(SourceTables(spark, source_dir)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    joins = [line for line in plan.splitlines() if "Join" in line and "orderno" in line.split("], [")[0]]
+    assert len(joins) == 2 and all("ShuffledHashJoin" in line for line in joins)
+
+
 def test_time_buckets_do_not_depend_on_the_session_time_zone(spark, source_dir):
     from tallyhouse.sources import read_source
     from tallyhouse.streaming.feedback import store_feedback_hourly
