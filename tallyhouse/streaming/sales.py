@@ -20,13 +20,21 @@ def fact_of_checks(checks: DataFrame, src: SourceTables,
                    since: str = DEFAULT_SALES_SINCE) -> DataFrame:
     """Sales fact rows of one micro-batch of checks.
 
-    A check delivered twice keeps its latest version. The large lookups
-    (item lines, order lines) are read only for the business dates present
-    in the batch: the short list of dates becomes a pushed-down filter, so
-    a micro-batch costs in proportion to its days, not to the whole history.
+    A check delivered twice keeps its latest version; only the days that hold
+    such a check are searched for it, so that other rows are not shuffled
+    whole. The large lookups (item lines, order lines) are read only for the
+    business dates present in the batch: the short list of dates becomes a
+    pushed-down filter, so a micro-batch costs in proportion to its days, not
+    to the whole history.
     """
-    batch = latest_per_key(sales_since(checks, since), CHECK_KEY, ["update"])
-    days = [r[0] for r in batch.select("date").distinct().collect()]
+    recent = sales_since(checks, since)
+    copies = recent.groupBy(*CHECK_KEY).count().groupBy("date").agg(F.max("count")).collect()
+    days, repeated = [r[0] for r in copies], [r[0] for r in copies if r[1] > 1]
+    batch = recent
+    if repeated:
+        has_copies = F.col("date").isin(repeated)
+        batch = recent.where(~has_copies).unionByName(
+            latest_per_key(recent.where(has_copies), CHECK_KEY, ["update"]))
 
     def same_days(df: DataFrame) -> DataFrame:
         return df.where(F.col("date").isin(days))

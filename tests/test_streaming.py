@@ -164,3 +164,27 @@ def test_sales_fact_stream_with_late_checks(spark, data_root, tmp_path):
     assert query.exception() is None
     expected = sales_fact_from(SourceTables(spark, raw))
     assert bag(sales_fact_table(spark, table).read()) == bag(expected)
+
+
+def test_only_days_with_repeated_checks_are_searched_for_the_latest(spark):
+    import datetime as dt
+
+    from tallyhouse.sources import SourceTables
+    from tallyhouse.streaming.sales import fact_of_checks
+    from tests.builders import table
+
+    def check(number, date, hour, guest):
+        return {"storecode": "001001", "date": date, "checkno": number, "guest": guest,
+                "update": dt.datetime(2024, 5, 3, hour)}
+
+    src = SourceTables(spark, "unused")
+    for name in ("check_lines", "order_lines", "stores", "guest_attributes", "seats"):
+        setattr(src, name, table(spark, name, []))
+    once = [check("1", "20240501", 9, 1), check("2", "20240501", 9, 2)]
+    fact = fact_of_checks(table(spark, "pos_checks", once), src)
+    assert "max_by" not in fact._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.checkno, r.guest) for r in fact.collect()) == [("1", 1), ("2", 2)]
+    again = [check("1", "20240502", 9, 3), check("1", "20240502", 11, 4), check("1", "20240502", 10, 5)]
+    fact = fact_of_checks(table(spark, "pos_checks", once + again), src)
+    assert sorted((str(r.date), r.checkno, r.guest) for r in fact.collect()) == [
+        ("2024-05-01", "1", 1), ("2024-05-01", "2", 2), ("2024-05-02", "1", 4)]
