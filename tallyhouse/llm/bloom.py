@@ -24,11 +24,11 @@ class BlockedBloom:
         self.words = words
 
     @staticmethod
-    def _bits(keys: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each key, the places of its words and their bits: two arrays of ``KEY_BITS`` columns."""
+    def _bits(keys: np.ndarray, blocks: int, count: int = KEY_BITS) -> tuple[np.ndarray, np.ndarray]:
+        """For each key, the places of its words and their bits: two arrays of ``count`` columns."""
         mixed = mix(np.asarray(keys).astype(np.int64).view(np.uint64))
         block = mixed & np.uint64(blocks - 1)
-        inside = mix(mixed)[:, None] >> (np.arange(KEY_BITS, dtype=np.uint64) * np.uint64(9))[None, :]
+        inside = mix(mixed)[:, None] >> (np.arange(count, dtype=np.uint64) * np.uint64(9))[None, :]
         inside &= np.uint64(511)
         return (block[:, None] * np.uint64(8) + (inside >> np.uint64(6)),
                 np.uint64(1) << (inside & np.uint64(63)))
@@ -53,5 +53,10 @@ class BlockedBloom:
 
     def passes(self, keys: np.ndarray) -> np.ndarray:
         """True for every key of the list, and for few others."""
-        places, bits = self._bits(keys, len(self.words) // 8)
+        passed = self._have(keys, 1)  # one bit rules out most keys
+        passed[passed] = self._have(np.asarray(keys)[passed], KEY_BITS)
+        return passed
+
+    def _have(self, keys: np.ndarray, count: int) -> np.ndarray:
+        places, bits = self._bits(keys, len(self.words) // 8, count)
         return ((self.words[places.astype(np.int64)] & bits) != 0).all(axis=1)

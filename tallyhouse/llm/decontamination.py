@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.bloom import BlockedBloom
-from tallyhouse.llm.words import RunHashes, WordNumbers, split_words
+from tallyhouse.llm.words import REMEMBERED_WORDS, RunHashes, WordNumbers, split_words
 
 UNITS = frozenset("""
 mm cm m km in ft yd mi inch inches foot feet yard yards mile miles meter meters metre metres kilometer
@@ -27,6 +28,8 @@ degrees mph kmh kph watt watts kw volt volts""".split())
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 _NUMBER = re.compile(r"\d+(?:[.,:/]\d+)*(?:st|nd|rd|th)?")
 _QUANTITY = re.compile(r"(\d+(?:[.,]\d+)*)(\D+)")
+#: Words hashed at a time; texts are not divided, so a longer one is hashed alone.
+_BLOCK = 100_000
 
 
 def template_word(word: str, names: bool = True) -> tuple[str, str | None]:
@@ -38,14 +41,17 @@ def template_word(word: str, names: bool = True) -> tuple[str, str | None]:
     """
     if word.islower() and word.isalpha():
         return ("<unit>", word) if word in UNITS else (word, None)
-    bare = _EDGES.sub("", word)
+    bare = word.strip(punctuation)
+    if not bare.isalnum():
+        bare = _EDGES.sub("", bare)
     low = bare.lower()
-    if _NUMBER.fullmatch(low):
-        return "<number>", low
     if low in UNITS:
         return "<unit>", low
-    if (found := _QUANTITY.fullmatch(low)) and found[2] in UNITS:
-        return "<quantity>", low
+    if not low.isalpha():
+        if _NUMBER.fullmatch(low):
+            return "<number>", low
+        if (found := _QUANTITY.fullmatch(low)) and found[2] in UNITS:
+            return "<quantity>", low
     if names and bare[:1].isupper() and (len(bare) == 1 or bare[1:].islower()):
         return "<name>", low
     return low, None
@@ -54,15 +60,30 @@ def template_word(word: str, names: bool = True) -> tuple[str, str | None]:
 class _Templates(WordNumbers):
     """Numbers of template words, by the word as it stands in the text."""
 
-    def __init__(self, names: bool) -> None:
-        self.names = names
+    def __init__(self, names: bool, numbers: WordNumbers) -> None:
+        self.names, self.numbers = names, numbers
 
     def __missing__(self, word: bytes) -> int:
-        number = WordNumbers.__missing__(self, template_word(word.decode(), self.names)[0].encode())
-        self[word] = number
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        number = self[word] = self.numbers[template_word(word.decode(), self.names)[0].encode()]
         return number
 
 
+def _blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
+    """The words of consecutive texts in one list, with each word's text and its place there."""
+    words, rows, sizes = [], [], []
+    for row, text in enumerate(texts):
+        found = split_words(text.as_py())
+        words += found
+        rows.append(row)
+        sizes.append(len(found))
+        if len(words) >= _BLOCK or row == len(texts) - 1:
+            starts = np.cumsum(sizes) - sizes
+            yield np.repeat(rows, sizes), np.arange(len(words)) - np.repeat(starts, sizes), words
+            words, rows, sizes = [], [], []
+
+
 def template_windows(docs: DataFrame, key: str, text: str, window: int,
                      listed: BlockedBloom | None = None) -> DataFrame:
     """Windows of ``window`` template words: ``id, place, hash`` and the placeholders' ``values``.
@@ -74,33 +95,30 @@ def template_windows(docs: DataFrame, key: str, text: str, window: int,
     sent = docs.sparkSession.sparkContext.broadcast(listed)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, plain, runs = _Templates(names=True), _Templates(names=False), RunHashes()
-        name, passes = np.uint64(numbers[b"Name"]), sent.value and sent.value.passes
+        known, runs = WordNumbers(), RunHashes()
+        numbers, plain = _Templates(True, known), _Templates(False, known)
+        name, passes = np.uint64(known[b"<name>"]), sent.value and sent.value.passes
         for batch in batches:
-            ids, places, hashes, values = [], [], [], []
-            for doc, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                words = split_words(content.as_py())
+            for rows, places, words in _blocks(batch.column(1)):
                 row = numbers.of(words)
                 found = runs.of(row, window)
-                kinds = [(True, np.arange(len(found)), found)]
+                whole = np.flatnonzero(rows[:len(found)] == rows[window - 1:])
+                kinds = [(True, whole, found[whole])]
                 if len(named := np.flatnonzero(row == name)):
                     row[named] = plain.of([words[k] for k in named.tolist()])
                     other = runs.of(row, window)
-                    differ = np.flatnonzero(other != found)
+                    differ = whole[other[whole] != found[whole]]
                     kinds.append((False, differ, other[differ]))
                 for names, at, found in kinds:
                     found = found.view(np.int64)
                     if passes:
                         passed = passes(found)
                         at, found = at[passed], found[passed]
-                    ids += [doc] * len(at)
-                    places += at.tolist()
-                    hashes += found.tolist()
-                    values += [[template_word(word.decode(), names)[1] for word in words[k:k + window]]
-                               for k in at.tolist()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(places, pa.int64()), pa.array(hashes, pa.int64()),
-                 pa.array(values, pa.list_(pa.string()))], ["id", "place", "hash", "values"])
+                    values = [[template_word(word.decode(), names)[1] for word in words[k:k + window]]
+                              for k in at.tolist()]
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(pa.array(rows[at])), pa.array(places[at]), pa.array(found),
+                         pa.array(values, pa.list_(pa.string()))], ["id", "place", "hash", "values"])
 
     return docs.select(F.col(key).cast("long"), text).mapInArrow(
         cut, "id long, place long, hash long, values array<string>")

@@ -6,12 +6,13 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpus_pipeline import drop_near_duplicates, mix
 from tallyhouse.llm.bloom import BlockedBloom
 from tallyhouse.llm.components import components
-from tallyhouse.llm.decontamination import find_leaks, template_word
+from tallyhouse.llm.decontamination import _blocks, find_leaks, template_windows, template_word
 from tallyhouse.llm.fm_index import repeated_stretches
 from tallyhouse.llm.html_extraction import main_text, minimum_cut, page_blocks
 from tallyhouse.llm.line_dedup import CuckooFilter, LineIndex, dedup_lines
@@ -173,6 +174,19 @@ def test_decontamination_judges_each_occurrence(spark):
         0: False, 1: False, 2: False}
 
 
+def test_template_windows_of_many_texts_at_once(spark):
+    texts = ["one two", None, "Anna buys one pen today", "", "three four five", "<name> buys one pen today Anna"]
+    blocks = list(_blocks(pa.array(texts * 100)))
+    assert len(blocks) == 1 and len(blocks[0][2]) == 1600
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = {(row["id"], row["place"], tuple(row["values"])): row["hash"]
+             for row in template_windows(rows, "doc_id", "text", 5).collect()}
+    none = (None,) * 4
+    assert set(found) == {(2, 0, ("anna", *none)), (2, 0, (None, *none)), (5, 0, (None, *none)),
+                          (5, 1, (*none, "anna")), (5, 1, (*none, None))}
+    assert len(set(found.values())) == 5  # a word written like a placeholder is a word
+
+
 def test_minimum_cut_is_least():
     rng = np.random.default_rng(3)
     for _ in range(40):
