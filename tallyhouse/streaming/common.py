@@ -12,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.operators.upsert import KeyedTable
 
 EPOCH_DAY = "1970-01-01"
+# Tasks that read a micro-batch, for each core of the cluster.
+TASKS_PER_CORE = 3
 
 
 def utc_instant(local: Column) -> Column:
@@ -73,8 +75,12 @@ def start_upsert_stream(stream: DataFrame, table: KeyedTable, name: str,
         # The load reads the rows several times (key check, touched
         # partitions, merge); keep them for the duration of this load.
         rows = rows.persist()
+        # State has a partition for each shuffle partition, however few rows
+        # changed. Every shuffle of the load would write a file from each of
+        # them to each of the next, so a task takes several at once.
+        tasks = TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
         try:
-            report = table.upsert(rows, load_id=f"{name}-{query.id}-{batch_id}")
+            report = table.upsert(rows.coalesce(tasks), load_id=f"{name}-{query.id}-{batch_id}")
             if report.resumed:
                 # The rows had landed before a crash. Run the batch all the
                 # same: a stateful query commits its state only that way.

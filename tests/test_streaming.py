@@ -119,6 +119,27 @@ def test_stream_recovers_from_a_crash_in_the_middle_of_a_load(spark, data_root,
     assert bag(windows_table(spark, path).read()) == bag(check_windows(checks))
 
 
+def test_load_reads_a_micro_batch_in_few_tasks(spark, data_root, tmp_path):
+    from tallyhouse.operators.upsert import KeyedTable
+    from tallyhouse.streaming.common import TASKS_PER_CORE, start_upsert_stream
+    tasks = []
+
+    class Counting(KeyedTable):
+        def upsert(self, batch, load_id=None):
+            tasks.append(batch.rdd.getNumPartitions())
+            return super().upsert(batch, load_id)
+
+    checks = read_source(spark, f"{data_root}/sf0.001", "pos_checks")
+    landing, path, checkpoint = (str(tmp_path / n) for n in ("landing", "table", "ck"))
+    checks.write.parquet(landing)
+    few = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    stream = spark.readStream.schema(POS_CHECKS).parquet(landing)
+    start_upsert_stream(check_windows(stream), windows_table(spark, path, Counting), "windows", checkpoint,
+                        prepare=lambda rows: rows.repartition(4 * few)).awaitTermination()
+    assert tasks == [few]
+    assert bag(windows_table(spark, path).read()) == bag(check_windows(checks))
+
+
 def test_new_checkpoint_loads_all_rows_into_an_existing_table(spark, data_root, tmp_path):
     checks = read_source(spark, f"{data_root}/sf0.001", "pos_checks")
     path = str(tmp_path / "table")
